@@ -1,17 +1,12 @@
-"""Forecasting features of one month of a series.
+"""Forecasting features of one month of a series, as SQL expressions by column name.
 
 The expressions read three columns: `history` (the series' monthly quantities, oldest first), `position`
 (the month's index in it) and `date`. They only look at entries before `position`, so one definition serves
 both a training month inside the history and the month to forecast just past its end.
 """
 
-import math
 from collections.abc import Collection
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from demandloom.functions.dates import months_from
 from demandloom.settings import SALE_PROBABILITY_MONTHS, ZERO_COUNT_MONTHS
 
 # Momentum features: a recent level over a longer-term one, with a small offset against division by zero.
@@ -19,61 +14,59 @@ MOMENTUM_RATIOS = {"lag_ratio_1_3": ("lag_1", "lag_3"), "roll_ratio_3_12": ("rol
 RATIO_OFFSET = 1e-9
 
 
-def _earlier(months: int) -> str:
-    return f"coalesce(get(history, position - {months}), 0D)"
-
-
-def _sum_over_window(months: int, term: str) -> str:
-    """SQL that adds `term` up over the previous months. Unlike `aggregate`, it stays in generated code."""
-    return "(" + " + ".join(term.format(_earlier(back)) for back in range(1, months + 1)) + ")"
-
-
-def lag_features(lags: Collection[int]) -> dict[str, Column]:
+def lag_features(lags: Collection[int]) -> dict[str, str]:
     """The quantity some months earlier; 0 before the history begins."""
-    return {f"lag_{months}": F.expr(_earlier(months)) for months in lags}
+    return {f"lag_{months}": _earlier(months) for months in lags}
 
 
-def rolling_means(windows: Collection[int]) -> dict[str, Column]:
+def rolling_means(windows: Collection[int]) -> dict[str, str]:
     """The mean of the previous months, or of as many as exist; 0 in the first month."""
     return {
-        f"roll_mean_{months}": F.expr(f"{_sum_over_window(months, '{}')} / greatest(least(position, {months}), 1)")
-        for months in windows
+        f"roll_mean_{months}": f"{_window_sum(months)} / greatest(least(position, {months}), 1)" for months in windows
     }
 
 
-def zero_sale_history() -> dict[str, Column]:
-    """How often the series was idle lately, and how often it sold. Both are 0 until their window is full."""
-    idle = _sum_over_window(ZERO_COUNT_MONTHS, "int({} = 0)")
-    selling = _sum_over_window(SALE_PROBABILITY_MONTHS, "int({} != 0)")
-    return {
-        f"rolling_zero_count_{ZERO_COUNT_MONTHS}": F.expr(f"if(position < {ZERO_COUNT_MONTHS}, 0, {idle})"),
-        f"sale_probability_{SALE_PROBABILITY_MONTHS}": F.expr(
-            f"if(position < {SALE_PROBABILITY_MONTHS}, 0D, {selling} / {SALE_PROBABILITY_MONTHS})"
-        ),
-    }
+def zero_count(months: int = ZERO_COUNT_MONTHS) -> dict[str, str]:
+    """How many of the previous months had no demand; 0 until that many exist."""
+    return {f"rolling_zero_count_{months}": f"if(position < {months}, 0, {_window_sum(months, 'int({} = 0)')})"}
 
 
-def season_features() -> dict[str, Column]:
+def sale_probability(months: int = SALE_PROBABILITY_MONTHS) -> dict[str, str]:
+    """The share of the previous months that had demand; 0 until that many exist."""
+    selling = _window_sum(months, "int({} != 0)")
+    return {f"sale_probability_{months}": f"if(position < {months}, 0D, {selling} / {months})"}
+
+
+def season_features() -> dict[str, str]:
     """Calendar parts, and the month as a point on a circle so that December lies next to January."""
-    angle = F.month("date") * (2 * math.pi) / 12
     return {
-        "month": F.month("date"),
-        "year": F.year("date"),
-        "quarter": F.quarter("date"),
-        "month_sin": F.sin(angle),
-        "month_cos": F.cos(angle),
+        "month": "month(date)",
+        "year": "year(date)",
+        "quarter": "quarter(date)",
+        "month_sin": "sin(2 * pi() * month(date) / 12)",
+        "month_cos": "cos(2 * pi() * month(date) / 12)",
     }
 
 
-def momentum_ratios(available: Collection[str]) -> dict[str, Column]:
+def momentum_ratios(available: Collection[str]) -> dict[str, str]:
     """The ratios whose two inputs are among the `available` columns."""
     return {
-        name: F.col(recent) / (F.col(longer) + RATIO_OFFSET)
+        name: f"{recent} / ({longer} + {RATIO_OFFSET})"
         for name, (recent, longer) in MOMENTUM_RATIOS.items()
         if recent in available and longer in available
     }
 
 
-def months_since_launch() -> Column:
-    """Negative before the launch, and 0 if the launch date is unknown."""
-    return F.coalesce(months_from("start_production_date", "date"), F.lit(0))
+def months_since_launch() -> dict[str, str]:
+    """Calendar months since `start_production_date`: negative before it, and 0 if it is unknown."""
+    months = "12 * (year(date) - year(start_production_date)) + month(date) - month(start_production_date)"
+    return {"start_prod_months": f"coalesce({months}, 0)"}
+
+
+def _earlier(months: int) -> str:
+    return f"coalesce(get(history, position - {months}), 0D)"
+
+
+def _window_sum(months: int, term: str = "{}") -> str:
+    """Adds `term` up over the previous months. Unlike `aggregate`, a spelled-out sum stays in generated code."""
+    return "(" + " + ".join(term.format(_earlier(back)) for back in range(1, months + 1)) + ")"

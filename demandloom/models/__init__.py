@@ -1,8 +1 @@
 """Demand models that train across the cluster, and the ensembles built from them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive the few functions they run by value, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])

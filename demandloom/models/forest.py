@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +124,7 @@ class RandomForest(Member):
             bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1).T.copy()
             random = _generator(trial, np.array([leaf]))
             subtrees = [
-                tuple(self._grow_subtree(bins, rows["target"].to_numpy(), levels_left[leaf], random))
+                self._grow_subtree(bins, rows["target"].to_numpy(), levels_left[leaf], random)
                 for _ in range(self.trees_per_trunk)
             ]
             return pa.table({"leaf": [leaf], "subtrees": pack([subtrees])})
@@ -132,7 +133,7 @@ class RandomForest(Member):
         # The number of tasks is fixed, because adaptive execution would merge them by size and not by work.
         by_leaf = rows.repartition(4 * blocks.partitions, "leaf").groupBy("leaf")
         grown = by_leaf.applyInArrow(grow, "leaf long, subtrees binary").toArrow()
-        subtrees, starts = Trees.joined([trunks, *(Trees(*tree) for trees in unpack(grown["subtrees"]) for tree in trees)])
+        subtrees, starts = Trees.joined([trunks, *chain.from_iterable(unpack(grown["subtrees"]))])
         entries = np.repeat(np.arange(len(trunks.left))[:, None], self.trees_per_trunk, axis=1)
         entries[grown["leaf"].to_numpy()] = starts[1:].reshape(-1, self.trees_per_trunk)
         return entries, subtrees

@@ -1,0 +1,43 @@
+"""Makes this package importable in tasks, so that executors need not have it installed."""
+
+import io
+import threading
+import uuid
+import weakref
+import zipfile
+from collections.abc import Iterator
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+import demandloom
+from demandloom.sources.filesystem import SharedPath
+from demandloom.workspace import scratch_folder
+
+_lock = threading.Lock()
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add the package's sources to the application's Python files, once."""
+    with _lock:
+        if spark.sparkContext in _supplied:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, source in _sources(files(demandloom), demandloom.__name__):
+                archive.writestr(name, source.read_bytes())
+        target = SharedPath(spark, f"{scratch_folder(spark, 'package')}/demandloom-{uuid.uuid4().hex}.zip")
+        target.create(content.getvalue())
+        spark.sparkContext.addPyFile(target.uri())
+        _supplied.add(spark.sparkContext)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry

@@ -104,9 +104,11 @@ class Scaling:
 def _with_features(months: DataFrame, settings: FeatureSettings) -> DataFrame:
     direct = features.lag_features(settings.lags) | features.rolling_means(settings.windows)
     if TARGET in months.columns:
-        direct[ZERO_FLAG] = (F.col(TARGET) == 0).cast("int")
-    direct |= features.zero_sale_history() | features.season_features()
+        direct[ZERO_FLAG] = f"int({TARGET} = 0)"
+    direct |= features.zero_count() | features.sale_probability() | features.season_features()
     derived = features.momentum_ratios(direct)
     if "start_production_date" in months.columns:
-        derived["start_prod_months"] = features.months_since_launch()
-    return months.withColumns(direct).select("*", *(column.alias(name) for name, column in derived.items()))
+        derived |= features.months_since_launch()
+    for expressions in (direct, derived):
+        months = months.selectExpr("*", *(f"{sql} AS {name}" for name, sql in expressions.items()))
+    return months

@@ -4,7 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.models.presets import RULE_MEMBERS, TRAINED_MEMBERS, boosted_only, with_round_limit
+from demandloom.models.presets import QUICK_MEMBERS, RULE_MEMBERS, TRAINED_MEMBERS, boosted_only
 from demandloom.operators import template
 from demandloom.operators.scoring import horizon_accuracy
 from demandloom.operators.series import CATEGORY, PRODUCT, Level
@@ -15,11 +15,9 @@ from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, TEMPLATE
 from demandloom.sources.tables import load, table_path
 from demandloom.workspace import scratch_folder
 
-# The ensemble queries are for answers while you wait: all members keep their sizes and rates, but boosting
-# ends after this many rounds. `run_forecast` with its default configuration has the full limits.
-QUERY_ROUND_LIMIT = 80
-
-ENSEMBLE = ForecastConfig(members=with_round_limit(TRAINED_MEMBERS, QUERY_ROUND_LIMIT))
+# The ensemble queries fit 32 models while the caller waits, so they use the quick preset. The single-model
+# queries, and `run_forecast` by default, use the full settings.
+ENSEMBLE = ForecastConfig(members=QUICK_MEMBERS)
 BASELINE = ForecastConfig(members=RULE_MEMBERS)
 
 

@@ -17,6 +17,10 @@ class SharedPath:
     def __truediv__(self, child: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{child}")
 
+    def uri(self) -> str:
+        """The path with its file system's scheme, for interfaces that would take a bare one as local."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -37,13 +41,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str, draft: "SharedPath") -> None:
-        """Create this file by writing `draft` and renaming it, so that readers see all of it or nothing."""
-        stream = self._files.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Write a new file; it is an error if one exists."""
+        stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, text: str, draft: "SharedPath") -> None:
+        """Create this file by writing `draft` and renaming it, so that readers see all of it or nothing."""
+        draft.create(text.encode())
         self._files.mkdirs(self._path.getParent())
         if self._files.exists(self._path) or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by someone else")
