@@ -1,8 +1,8 @@
 """Forecasting features of one month of a series, as SQL expressions by column name.
 
-The expressions read three columns: `history` (the series' monthly quantities, oldest first), `position`
-(the month's index in it) and `date`. They only look at entries before `position`, so one definition serves
-both a training month inside the history and the month to forecast just past its end.
+`earlier_months` picks the months before `position` out of a `history` array, and the features are stated on
+those and on `date`. So one definition serves both a training month inside the history and the month to forecast
+just past its end.
 """
 
 from collections.abc import Collection
@@ -14,6 +14,14 @@ MOMENTUM_RATIOS = {"lag_ratio_1_3": ("lag_1", "lag_3"), "roll_ratio_3_12": ("rol
 RATIO_OFFSET = 1e-9
 
 
+def earlier_months(lookback: int) -> dict[str, str]:
+    """Helper columns with the quantities of the previous months; 0 before the history begins.
+
+    Reading each entry once keeps the generated code small enough for the JVM to compile it.
+    """
+    return {_earlier(back): f"coalesce(get(history, position - {back}), 0D)" for back in range(1, lookback + 1)}
+
+
 def lag_features(lags: Collection[int]) -> dict[str, str]:
     """The quantity some months earlier; 0 before the history begins."""
     return {f"lag_{months}": _earlier(months) for months in lags}
@@ -21,9 +29,7 @@ def lag_features(lags: Collection[int]) -> dict[str, str]:
 
 def rolling_means(windows: Collection[int]) -> dict[str, str]:
     """The mean of the previous months, or of as many as exist; 0 in the first month."""
-    return {
-        f"roll_mean_{months}": f"{_window_sum(months)} / greatest(least(position, {months}), 1)" for months in windows
-    }
+    return {f"roll_mean_{n}": _quotient(_window_sum(n), f"least(position, {n})") for n in windows}
 
 
 def zero_count(months: int = ZERO_COUNT_MONTHS) -> dict[str, str]:
@@ -34,7 +40,7 @@ def zero_count(months: int = ZERO_COUNT_MONTHS) -> dict[str, str]:
 def sale_probability(months: int = SALE_PROBABILITY_MONTHS) -> dict[str, str]:
     """The share of the previous months that had demand; 0 until that many exist."""
     selling = _window_sum(months, "int({} != 0)")
-    return {f"sale_probability_{months}": f"if(position < {months}, 0D, {selling} / {months})"}
+    return {f"sale_probability_{months}": f"if(position < {months}, 0D, {_quotient(selling, months)})"}
 
 
 def season_features() -> dict[str, str]:
@@ -51,7 +57,7 @@ def season_features() -> dict[str, str]:
 def momentum_ratios(available: Collection[str]) -> dict[str, str]:
     """The ratios whose two inputs are among the `available` columns."""
     return {
-        name: f"{recent} / ({longer} + {RATIO_OFFSET})"
+        name: _quotient(recent, f"{longer} + {RATIO_OFFSET}")
         for name, (recent, longer) in MOMENTUM_RATIOS.items()
         if recent in available and longer in available
     }
@@ -64,7 +70,11 @@ def months_since_launch() -> dict[str, str]:
 
 
 def _earlier(months: int) -> str:
-    return f"coalesce(get(history, position - {months}), 0D)"
+    return f"_earlier_{months}"
+
+
+def _quotient(dividend: str, divisor: str | int) -> str:
+    return f"coalesce(try_divide({dividend}, {divisor}), 0D)"
 
 
 def _window_sum(months: int, term: str = "{}") -> str:

@@ -112,8 +112,8 @@ class RandomForest(Member):
             for block in partition:
                 training = trial.training_rows(block)
                 bins = np.ascontiguousarray(block["features"][:, training])
-                packed = pa.Array.from_buffers(pa.binary(len(bins)), bins.shape[1], [None, pa.py_buffer(bins.T.tobytes())])
-                columns = {name: block[name][training] for name in ("row_hash", "target")} | {"bins": packed.cast(pa.binary())}
+                columns = {name: block[name][training] for name in ("row_hash", "target")}
+                columns["bins"] = _bytes_per_row(bins)
                 for root in range(self.trunk_count):
                     leaves = trunks.descend(bins, root)
                     yield pa.record_batch({"leaf": leaves, **columns}).filter(levels_left[leaves] > 0)
@@ -159,6 +159,11 @@ class RandomForest(Member):
         return tree
 
 
+def _bytes_per_row(bins: np.ndarray) -> pa.Array:
+    features, rows = bins.shape
+    return pa.Array.from_buffers(pa.binary(features), rows, [None, pa.py_buffer(bins.T.tobytes())]).cast(pa.binary())
+
+
 def _generator(trial: Trial, identity: np.ndarray) -> np.random.Generator:
     """Random numbers that are the same in every pass and on every retry of a task."""
     return np.random.default_rng([trial.seed, *identity[:1].view(np.uint64).tolist()])

@@ -10,7 +10,8 @@ from demandloom.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024**2
 HOT_KEYS = 10_000
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 32
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -42,14 +43,10 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 
 
 def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether a table is small enough to send to every executor.
-
-    Planner estimates are far off after a filter or an aggregation. The measurement stops as soon as the
-    number of rows alone exceeds the limit.
-    """
-    head = table.select(F.octet_length(F.to_json(F.struct(*table.columns))).alias("bytes"))
-    head = head.limit(limit_bytes // _ROW_OVERHEAD_BYTES + 1)
-    size = head.agg(F.sum(F.col("bytes") + _ROW_OVERHEAD_BYTES)).first()[0]
+    """Measure whether a table is small enough to send to every executor; planner estimates can be far off."""
+    variable = [f"octet_length(string(`{name}`))" for name, kind in table.dtypes if kind not in _FIXED_WIDTH_TYPES]
+    row_bytes = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)), *(f"coalesce({size}, 0)" for size in variable)]
+    size = table.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0]
     return (size or 0) <= limit_bytes
 
 

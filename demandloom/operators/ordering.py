@@ -24,20 +24,26 @@ def running_totals(
     """
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    within_slice = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    one_slice = Window.partitionBy(*by, "_slice")
+    up_to_row = one_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"running_{name}": F.sum(amount).over(up_to_row) for name, amount in amounts.items()}
+    if sliced.rdd.getNumPartitions() == 1:
+        # Spark measured the rows and found that they fit a single slice, which has no offset.
+        overall = {f"overall_{name}": F.sum(amount).over(one_slice) for name, amount in amounts.items()}
+        return sliced.withColumns(running | overall).drop("_slice")
 
-    slice_totals = sliced.groupBy(*by, "_slice").agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
-    offsets = slice_totals.select(
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*by, "_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    offsets = totals.select(
         *by,
         "_slice",
-        *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_offset_{name}") for name in amounts),
+        *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_before_running_{name}") for name in amounts),
         *(F.sum(name).over(group).alias(f"overall_{name}") for name in amounts),
     )
-    local = sliced.withColumns({f"_local_{name}": F.sum(x).over(within_slice) for name, x in amounts.items()})
-    return local.join(offsets, [*by, "_slice"], "left").select(
+    placed = sliced.withColumns(running).join(offsets, [*by, "_slice"], "left")
+    return placed.select(
         *rows.columns,
-        *((F.col(f"_offset_{name}") + F.col(f"_local_{name}")).alias(f"running_{name}") for name in amounts),
+        *((F.col(f"_before_{name}") + F.col(name)).alias(name) for name in running),
         *(f"overall_{name}" for name in amounts),
     )
 

@@ -11,14 +11,19 @@ from pyspark.sql.types import NumericType
 
 from demandloom.functions import features
 from demandloom.functions.codes import unique_code
-from demandloom.operators.series import SERIES_ATTRIBUTES, Level
+from demandloom.operators.series import PRODUCT, SERIES_ATTRIBUTES, Level, demand_series
+from demandloom.operators.statistics import complete_correlations
 from demandloom.settings import Calendar, FeatureSettings, Fold
+from demandloom.workspace import materialize
 
 TARGET = "quantity"
 
 # Derived from the same month's quantity: useful to analysts, but it would hand a model its own target.
 ZERO_FLAG = "is_zero_sale"
 
+# A deviation below this share of the mean comes from merging partial results of a constant column.
+_ROUNDING_NOISE = 1e-13
+
 
 def unfold_months(series: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per series and month, adding its `position`, `quantity` and `date`."""
@@ -61,6 +66,14 @@ def history_features(panel: DataFrame) -> list[str]:
     return [name for name in panel.columns if name.startswith(("lag", "roll"))]
 
 
+def feature_correlations(
+    sales: DataFrame, calendar: Calendar = Calendar(), settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
+    """How monthly product demand and its lag and rolling features correlate, over the whole panel."""
+    panel = feature_panel(materialize(demand_series(sales, calendar)), PRODUCT, calendar, settings)
+    return complete_correlations(panel, [TARGET, *history_features(panel)])
+
+
 def assign_folds(panel: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Repeat each row for the folds that use it, adding `fold`, `train_end`, `val_end` and its `role`."""
     bounds = (
@@ -89,10 +102,13 @@ class Scaling:
 
     @classmethod
     def fit(cls, training_rows: DataFrame, columns: Sequence[str]) -> Self:
-        statistics = ", ".join(
-            f"array(coalesce(avg(`{name}`), 0D), if(min(`{name}`) < max(`{name}`), stddev_pop(`{name}`), 1D))"
-            for name in columns
-        )
+        """Take the statistics in one pass. The columns must not hold nulls."""
+
+        def scale(name: str) -> str:
+            mean, deviation = f"try_divide(sum(double(`{name}`)), count(*))", f"stddev_pop(`{name}`)"
+            return f"array(coalesce({mean}, 0D), if({deviation} > {_ROUNDING_NOISE} * abs({mean}), {deviation}, 1D))"
+
+        statistics = ", ".join(map(scale, columns))
         means, deviations = zip(*training_rows.agg(F.expr(f"array({statistics})")).first()[0], strict=True)
         return cls(tuple(columns), means, deviations)
 
@@ -109,6 +125,7 @@ def _with_features(months: DataFrame, settings: FeatureSettings) -> DataFrame:
     derived = features.momentum_ratios(direct)
     if "start_production_date" in months.columns:
         derived |= features.months_since_launch()
-    for expressions in (direct, derived):
-        months = months.selectExpr("*", *(f"{sql} AS {name}" for name, sql in expressions.items()))
-    return months
+    featured = months
+    for expressions in (features.earlier_months(settings.lookback), direct, derived):
+        featured = featured.selectExpr("*", *(f"{sql} AS {name}" for name, sql in expressions.items()))
+    return featured.selectExpr(*months.columns, *direct, *derived)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.operators.combining import stack_labelled
+from demandloom.operators.combining import stack
 from demandloom.reports import demand, dimensions, inference, lifecycle, overview, quality, quantities, temporal
 from demandloom.reports.rollups import SalesRollups
 from demandloom.session import run_concurrently
@@ -43,6 +43,7 @@ SECTIONS: dict[str, dict[str, Report]] = {
         "seasonal_spread": temporal.seasonal_spread,
         "seasonal_extremes": temporal.seasonal_extremes,
         "total_sales_decomposition": temporal.total_sales_decomposition,
+        "seasonal_indices": temporal.seasonal_indices,
         "total_sales_autocorrelation": temporal.total_sales_autocorrelation,
     },
     "market": {
@@ -78,6 +79,7 @@ SECTIONS: dict[str, dict[str, Report]] = {
         "sku_features": demand.sku_features,
         "demand_variability": demand.demand_variability,
         "abc_classes": demand.abc_classes,
+        "pareto_top_skus": demand.pareto_top_skus,
         "abc_summary": demand.abc_summary,
         "class_mix": demand.class_mix,
         "product_measure_histograms": demand.product_measure_histograms,
@@ -122,9 +124,12 @@ def run_analysis(
     output = OutputFolder(output_dir)
     reports = {name: report for section in sections for name, report in SECTIONS[section].items()}
     written = write_reports(_read(spark, sales_path, products_path).share(), reports, output.write_parquet)
-    sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in written.items()}
-    contents = {section: stack_labelled("report", {name: sizes[name] for name in SECTIONS[section]}) for section in sections}
-    return output.write_csv("contents", stack_labelled("section", contents).coalesce(1))
+    contents = stack(
+        written[name].select(F.lit(section).alias("section"), F.lit(name).alias("report"), F.count("*"))
+        for section in sections
+        for name in SECTIONS[section]
+    )
+    return output.write_csv("contents", contents.toDF("section", "report", "row_count").coalesce(1))
 
 
 def export_summaries(spark: SparkSession, sales_path: str, products_path: str, output_dir: str) -> dict[str, DataFrame]:

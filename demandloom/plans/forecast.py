@@ -17,9 +17,8 @@ from demandloom.models.presets import TRAINED_MEMBERS, MembersByLevel
 from demandloom.models.recursion import recursive_forecast
 from demandloom.models.training import Member, TrainingData
 from demandloom.operators.combining import stack_labelled
-from demandloom.operators.panels import TARGET, feature_panel, history_features, upcoming_features
-from demandloom.operators.series import LEVELS, PRODUCT, Level, demand_series, level_series
-from demandloom.operators.statistics import correlation_matrix
+from demandloom.operators.panels import feature_correlations, feature_panel, upcoming_features
+from demandloom.operators.series import LEVELS, Level, demand_series, level_series
 from demandloom.operators.template import fill_template, requested_series, route_template
 from demandloom.plans.analysis import write_reports
 from demandloom.reports import dimensions, quantities, temporal
@@ -144,7 +143,7 @@ def require_levels(template: DataFrame, config: ForecastConfig) -> None:
     """Raise `LevelSwitchedOffError` if the template holds a cell that no configured level would forecast."""
     switched_off = [level.name for level in LEVELS if level not in config.levels]
     if switched_off and (cell := route_template(template).where(F.col("level").isin(switched_off)).first()):
-        raise LevelSwitchedOffError(f"The template asks for {cell.unique_code}, but the {cell.level} level is switched off")
+        raise LevelSwitchedOffError(f"The template asks for {cell.unique_code}, but level {cell.level} is switched off")
 
 
 def run_forecast(
@@ -174,20 +173,17 @@ def run_forecast(
 
 
 def _training_data(series: DataFrame, level: Level, config: ForecastConfig) -> TrainingData:
-    return TrainingData(feature_panel(series, level, config.calendar, config.features), level.keys, level.categorical_features)
+    panel = feature_panel(series, level, config.calendar, config.features)
+    return TrainingData(panel, level.keys, level.categorical_features)
 
 
 def _write_input_review(data: SalesRollups, config: ForecastConfig, output: OutputFolder) -> None:
-    def feature_correlations(inputs: SalesRollups) -> DataFrame:
-        panel = feature_panel(demand_series(inputs.sales, config.calendar), PRODUCT, config.calendar, config.features)
-        return correlation_matrix(panel, [TARGET, *history_features(panel)])
-
     reports = {
         "monthly_sales_trend": temporal.monthly_sales_trend,
         "top_demand_segments": dimensions.top_demand_segments,
         "seasonal_spread": temporal.seasonal_spread,
         "quantity_histograms": quantities.quantity_histograms,
         "quantity_density_curve": quantities.quantity_density_curve,
-        "feature_correlations": feature_correlations,
+        "feature_correlations": lambda inputs: feature_correlations(inputs.sales, config.calendar, config.features),
     }
     write_reports(data.share(["market_months", "market_quantities"]), reports, output.write_csv)

@@ -51,7 +51,7 @@ class DeliveredDemand:
         """Store the monthly demand of the history, unless the table already exists."""
         if not self.table.progress:
             history = monthly_demand(sales).withColumnRenamed("row_count", "history_rows")
-            self.table.replace_partitions(history.withColumn("delivered_rows", F.lit(0).cast("long")), {"receipts": []})
+            self.table.replace_partitions(history.withColumn("delivered_rows", F.lit(0)), {"receipts": []})
 
     def merge(self, files: DataFrame) -> None:
         """Add the valid records of those sales files (`file_name`, `content`) that were not merged before."""

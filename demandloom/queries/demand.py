@@ -70,6 +70,15 @@ ABC_CLASSES_SQL = f"""
     FROM {SKU_TOTALS_SQL} WINDOW w AS (ORDER BY total_qty DESC, product_code)"""
 
 
+def pareto_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the hundred best sellers and the running share of all sales that they make up."""
+    return demand.pareto_top_skus(rollups(spark, data_dir))
+
+
+PARETO_TOP_SKUS_SQL = f"""
+    SELECT product_code, rank::INT AS rank, quantity, cumsum_pct FROM ({ABC_CLASSES_SQL}) WHERE rank <= 100"""
+
+
 def abc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how concentrated sales are across the ABC classes."""
     return demand.abc_summary(rollups(spark, data_dir))

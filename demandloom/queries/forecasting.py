@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.models.presets import QUICK_MEMBERS, RULE_MEMBERS, TRAINED_MEMBERS, boosted_only
 from demandloom.operators import template
-from demandloom.operators.scoring import horizon_accuracy
-from demandloom.operators.series import CATEGORY, PRODUCT, Level
+from demandloom.operators.scoring import horizon_accuracy, score_forecast
+from demandloom.operators.series import CATEGORY, PRODUCT, SERIES_ATTRIBUTES, Level
 from demandloom.plans.forecast import ForecastConfig, Forecaster, backtested, run_forecast, try_member
-from demandloom.queries.panels import SERIES_MONTHS_SQL
-from demandloom.queries.scoring import ERROR_SQL
+from demandloom.queries.panels import PRODUCT_MONTH_GRID_SQL, SERIES_MONTHS_SQL, load_series
+from demandloom.queries.scoring import ERROR_SQL, SERIES_ERROR_SQL
 from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, TEMPLATE
 from demandloom.sources.tables import load, table_path
 from demandloom.workspace import scratch_folder
@@ -59,10 +59,27 @@ TEMPLATE_COVERAGE_SQL = f"""
                 ELSE 'outside_horizon' END AS status,
            count(*) AS cells, count(DISTINCT unique_code) AS codes
     FROM ({ROUTE_TEMPLATE_SQL})
-    LEFT JOIN (SELECT DISTINCT level, market, item, true AS known FROM ({SERIES_MONTHS_SQL})) USING (level, market, item)
+    LEFT JOIN (SELECT DISTINCT level, market, item, true AS known FROM ({SERIES_MONTHS_SQL}))
+    USING (level, market, item)
     GROUP BY 1, 2, 3"""
 
 
+def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the twelve months to plan for every requested product series, with its attributes carried forward."""
+    series, routed = load_series(spark, data_dir, PRODUCT), route_template(spark, data_dir)
+    frame = template.future_frame(template.requested_series(series, routed, PRODUCT))
+    return frame.select(*PRODUCT.keys, "date", "quantity", *SERIES_ATTRIBUTES, *PRODUCT.static_features)
+
+
+FUTURE_FRAME_SQL = f"""
+    SELECT market, product_code,
+           unnest(generate_series(DATE '2024-11-01', DATE '2025-10-01', INTERVAL 1 MONTH))::DATE AS date,
+           NULL::DOUBLE AS quantity, * EXCLUDE (market, product_code, date, quantity, unique_code)
+    FROM (SELECT * FROM ({PRODUCT_MONTH_GRID_SQL}) WHERE date = DATE '2024-10-01')
+    SEMI JOIN (SELECT market, item AS product_code FROM ({ROUTE_TEMPLATE_SQL}) WHERE level = 'product')
+    USING (market, product_code)"""
+
+
 def baseline_backtest_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest and weight three rules (last month, last year, mean of three months) as a yardstick."""
     with _backtested(spark, data_dir, BASELINE) as forecaster:
@@ -106,6 +123,20 @@ BASELINE_RECURSIVE_FORECAST_SQL = f"""
     LEFT JOIN (SELECT * FROM steps WHERE date >= DATE '2024-11-01') USING (level, market, item, date)"""
 
 
+def baseline_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the rule-based forecast like a submission: the mark that planners and models have to beat."""
+    return score_forecast(load(spark, data_dir, ACTUALS), baseline_recursive_forecast(spark, data_dir))
+
+
+BASELINE_FORECAST_SCORE_SQL = f"""
+    SELECT coalesce(sum(cells), 0)::BIGINT AS pairs, count(error) AS scored_groups,
+           coalesce(avg(error), 0) AS group_error, 0.8775865632406377 / (group_error + 1e-9) AS score
+    FROM (SELECT count(*) AS cells, {SERIES_ERROR_SQL} AS error
+          FROM (SELECT a.unique_code, coalesce(a.quantity, 0) AS y, f.quantity AS p
+                FROM forecast_actuals a JOIN ({BASELINE_RECURSIVE_FORECAST_SQL}) f USING (id))
+          GROUP BY unique_code)"""
+
+
 def tweedie_boost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost trees under Tweedie loss on product demand, stop early on the last month and predict it."""
     return _try(spark, data_dir, PRODUCT, "tweedie_shallow")

@@ -85,7 +85,12 @@ def sales_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 _EXPORT_DIGESTS = {
     "market_summary": {"market": "member", "total_qty": "amount", "pct_of_total": "pct"},
     "category_summary": {"category": "member", "total_qty": "amount", "pct_of_total": "pct"},
-    "sku_abc_classification": {"product_code": "member", "quantity": "amount", "cumsum_pct": "pct", "abc_class": "label"},
+    "sku_abc_classification": {
+        "product_code": "member",
+        "quantity": "amount",
+        "cumsum_pct": "pct",
+        "abc_class": "label",
+    },
     "product_lifecycle": {"product_code": "member", "product_age_years": "amount", "lifecycle_stage": "label"},
 }
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from demandloom.operators import panels, preparation, timeseries
 from demandloom.operators.ordering import sample_rows
-from demandloom.operators.series import CATEGORY, PRODUCT, Level, all_series, demand_series, level_series
-from demandloom.operators.statistics import correlation_matrix
+from demandloom.operators.series import CATEGORY, PRODUCT, Level, all_series, demand_series, label_codes, level_series
 from demandloom.queries.common import (
     ENRICHED_SQL,
     MONTH_SQL,
@@ -72,6 +71,19 @@ PRODUCT_MONTH_GRID_SQL = f"""
           FROM {_grid_sql("product_code")} LEFT JOIN {PRODUCTS_SQL} USING (product_code))"""
 
 
+def brand_and_factory_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the integer code that the product panel gives each brand and factory."""
+    sold = load(spark, data_dir, SALES).select("product_code").distinct()
+    products = preparation.distinct_products(load(spark, data_dir, PRODUCTS))
+    return label_codes(sold.join(products, "product_code", "left"), ["brand", "factory"])
+
+
+BRAND_AND_FACTORY_CODES_SQL = f"""
+    WITH grid AS ({PRODUCT_MONTH_GRID_SQL})
+    SELECT 'brand' AS attribute, brand AS label, brand_le AS code FROM grid
+    UNION SELECT 'factory', factory, factory_le FROM grid"""
+
+
 def category_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gap-free monthly demand of every market and category, with its breadth in products and brands."""
     return panels.month_grid(load_series(spark, data_dir, CATEGORY), CATEGORY)
@@ -162,8 +174,7 @@ def sample_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate monthly product demand with its lag and rolling features, over the whole panel."""
-    panel = panels.feature_panel(demand_series(load(spark, data_dir, SALES)), PRODUCT)
-    return correlation_matrix(panel, ["quantity", *panels.history_features(panel)])
+    return panels.feature_correlations(load(spark, data_dir, SALES))
 
 
 FEATURE_CORRELATIONS_SQL = correlation_sql(

@@ -19,6 +19,8 @@ VOLUMES_SQL = "count(*) AS pairs, sum(y) AS actual_qty, sum(p) AS forecast_qty"
 
 ERROR_SQL = "(sum(abs(y - p)) + 0.2 * abs(sum(y) - sum(p))) / (sum(abs(y)) + 0.8 * sum(abs(p)) + 1e-9)"
 
+SERIES_ERROR_SQL = f"CASE WHEN sum(abs(y)) > 0 THEN {ERROR_SQL} WHEN sum(abs(p)) > 0 THEN 1 END"
+
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.pair_with_actuals(load(spark, data_dir, ACTUALS), load(spark, data_dir, SUBMISSIONS))
@@ -41,8 +43,7 @@ def series_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERIES_FORECAST_ERROR_SQL = f"""
-    SELECT submission_name, unique_code, {VOLUMES_SQL},
-           CASE WHEN sum(abs(y)) > 0 THEN {ERROR_SQL} WHEN sum(abs(p)) > 0 THEN 1 END AS error
+    SELECT submission_name, unique_code, {VOLUMES_SQL}, {SERIES_ERROR_SQL} AS error
     FROM {PAIRS_SQL} GROUP BY 1, 2"""
 
 

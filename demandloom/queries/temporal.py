@@ -154,6 +154,16 @@ def total_sales_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTAL_SALES_DECOMPOSITION_SQL = f"SELECT * EXCLUDE scope FROM ({decomposition_sql(_TOTAL_SERIES_SQL, 'scope')})"
 
 
+def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the seasonal index of total sales for each month of the year."""
+    return temporal.seasonal_indices(rollups(spark, data_dir))
+
+
+SEASONAL_INDICES_SQL = f"""
+    SELECT DISTINCT month(date)::INT AS month, seasonal
+    FROM ({TOTAL_SALES_DECOMPOSITION_SQL}) WHERE seasonal IS NOT NULL"""
+
+
 def total_sales_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the autocorrelation and partial autocorrelation of total monthly sales up to lag 12."""
     return temporal.total_sales_autocorrelation(rollups(spark, data_dir))

@@ -8,7 +8,7 @@ from demandloom.functions.dates import DAYS_PER_MONTH, DAYS_PER_YEAR
 from demandloom.functions.numeric import percent, total, two_places
 from demandloom.operators.combining import stack, stack_labelled
 from demandloom.operators.distributions import histogram, quantiles, value_counts
-from demandloom.operators.ordering import running_totals
+from demandloom.operators.ordering import running_totals, top_k
 from demandloom.reports.lifecycle import aged_products, lifespans
 from demandloom.reports.rollups import SalesRollups, largest_first, mean_quantity
 from demandloom.sources.schemas import PRODUCT_ATTRIBUTES
@@ -79,9 +79,18 @@ def abc_classes(data: SalesRollups, limits: tuple[float, float] = ABC_LIMITS) ->
     )
 
 
+def pareto_top_skus(data: SalesRollups, k: int = 100) -> DataFrame:
+    """The head of the Pareto curve, which needs no ranking of the other products."""
+    totals = data.skus.select("product_code", F.col("total_qty").alias("quantity"))
+    head = top_k(totals, k, largest_first("product_code", "quantity"))
+    running_pct = percent(F.sum("quantity").over(Window.orderBy("rank")), totals.agg(F.sum("quantity")).scalar())
+    return head.select("product_code", "rank", "quantity", running_pct.alias("cumsum_pct"))
+
+
 def abc_summary(data: SalesRollups) -> DataFrame:
     """How concentrated sales are: the number and share of products and of volume in each ABC class."""
-    classes = abc_classes(data).groupBy("abc_class").agg(F.count("*").alias("skus"), F.sum("quantity").alias("total_qty"))
+    products = abc_classes(data).groupBy("abc_class")
+    classes = products.agg(F.count("*").alias("skus"), F.sum("quantity").alias("total_qty"))
     all_three = Window.partitionBy()
     shares = {"pct_skus": "skus", "pct_qty": "total_qty"}
     return classes.withColumns(
@@ -99,7 +108,8 @@ def class_mix(data: SalesRollups) -> DataFrame:
     """Products and their volume per demand class, activity flag and lifecycle stage."""
     flags = activity_flags(F.col("activity_rate"), F.col("zero_rate"))
     schemes = [F.array("demand_class").alias("demand"), flags.alias("activity")]
-    sold = sku_demand_classes(data).unpivot("total_qty", schemes, "scheme", "label").withColumn("label", F.explode("label"))
+    sold = sku_demand_classes(data).unpivot("total_qty", schemes, "scheme", "labels")
+    sold = sold.select("scheme", F.explode("labels").alias("label"), "total_qty")
     listed = aged_products(data).join(data.skus, "product_code", "left")
     listed = listed.select(F.lit("lifecycle").alias("scheme"), F.col("lifecycle_stage").alias("label"), "total_qty")
     labels = sold.unionByName(listed).groupBy("scheme", "label")
@@ -121,7 +131,8 @@ def product_measure_histograms(data: SalesRollups) -> DataFrame:
         ]
     )
     bins = F.when(F.col("measure") == "lifespan_years", 30).otherwise(50)
-    return histogram(value_counts(values, "value", ["measure"]), bins, ["measure"]).withColumnRenamed("frequency", "products")
+    histograms = histogram(value_counts(values, "value", ["measure"]), bins, ["measure"])
+    return histograms.withColumnRenamed("frequency", "products")
 
 
 def _variation() -> Column:

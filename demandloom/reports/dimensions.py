@@ -56,7 +56,8 @@ def hierarchy_rollup(data: SalesRollups) -> DataFrame:
     leaves = regroup(data.with_attributes(data.skus).dropna(subset=list(HIERARCHY)), *HIERARCHY)
     depth = len(HIERARCHY) - F.bit_count(F.grouping_id())
     nodes = leaves.where(F.col("total_qty") > 0).rollup(*HIERARCHY)
-    return nodes.agg(depth.alias("depth"), F.sum("total_qty").alias("total_qty")).select("depth", *HIERARCHY, "total_qty")
+    totals = nodes.agg(depth.alias("depth"), F.sum("total_qty").alias("total_qty"))
+    return totals.select("depth", *HIERARCHY, "total_qty")
 
 
 def top_crosstabs(data: SalesRollups) -> DataFrame:
@@ -102,7 +103,8 @@ def top_members_with_other(data: SalesRollups, sizes: Mapping[str, int] = SHARE_
 
 def top_demand_segments(data: SalesRollups, categories: int = 10) -> DataFrame:
     """All markets and the largest categories, ranked by the demand that the forecast learns from."""
-    members = data.by_member(["market", "category"]).select("dimension", "member", F.col("demand_qty").alias("total_qty"))
+    demand = F.col("demand_qty").alias("total_qty")
+    members = data.by_member(["market", "category"]).select("dimension", "member", demand)
     ranked = with_rank(members, largest_first(), by=["dimension"]).select("dimension", "member", "rank", "total_qty")
     return ranked.where((F.col("dimension") == "market") | (F.col("rank") <= categories))
 

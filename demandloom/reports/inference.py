@@ -18,7 +18,7 @@ SKU_MEASURES = ("total_qty", "mean_qty", "std_qty", "n_markets", "n_months", "pr
 
 def sku_correlations(data: SalesRollups) -> DataFrame:
     """Correlations between the products' volume, variability, market reach, activity and age."""
-    return statistics.correlation_matrix(sku_features(data), SKU_MEASURES)
+    return statistics.pairwise_correlations(sku_features(data), SKU_MEASURES)
 
 
 def sales_age_trend(data: SalesRollups) -> DataFrame:

@@ -36,10 +36,9 @@ def product_lifecycle(data: SalesRollups) -> DataFrame:
     return aged_products(data).drop("business_line_code", "business_line", "sector", "structure_code")
 
 
-def portfolio_status(data: SalesRollups) -> DataFrame:
-    """One row: active and discontinued products, their age and the launches of the last year."""
-    products = aged_products(data)
-    counts = products.agg(
+def portfolio_counts(data: SalesRollups) -> DataFrame:
+    """One row: active and discontinued products, their mean age and the launches of the last year."""
+    return aged_products(data).agg(
         F.count("*").alias("products"),
         F.count_if("is_active").alias("active_products"),
         F.count_if("is_discontinued").alias("discontinued_products"),
@@ -47,7 +46,12 @@ def portfolio_status(data: SalesRollups) -> DataFrame:
         F.avg("product_age_years").alias("mean_age_years"),
         F.count_if(F.col("product_age_years") < 1).alias("under_one_year"),
     )
-    median = quantiles(value_counts(products, "product_age_years"), {"median_age_years": 50})
+
+
+def portfolio_status(data: SalesRollups) -> DataFrame:
+    """`portfolio_counts` with the products' exact median age."""
+    counts = portfolio_counts(data)
+    median = quantiles(value_counts(aged_products(data), "product_age_years"), {"median_age_years": 50})
     return attach(counts, median).select(*counts.columns[:-1], "median_age_years", "under_one_year")
 
 
@@ -127,9 +131,9 @@ def age_band_sales(data: SalesRollups) -> DataFrame:
     """Box statistics of the products' totals per age band."""
     band = age_band(F.col("product_age_years"))
     sold = data.skus.join(aged_products(data), "product_code").select(band.alias("age_band"), "total_qty").dropna()
-    boxes = box_stats(value_counts(sold, "total_qty", ["age_band"]), ["age_band"]).withColumnRenamed("value_count", "skus")
+    boxes = box_stats(value_counts(sold, "total_qty", ["age_band"]), ["age_band"])
     order = F.array_position(F.lit(list(AGE_BANDS)), F.col("age_band")).cast("int")
-    return boxes.select("age_band", order.alias("band_order"), *boxes.columns[1:])
+    return boxes.select("age_band", order.alias("band_order"), F.col("value_count").alias("skus"), *boxes.columns[2:])
 
 
 def _new_products(data: SalesRollups, days: int) -> DataFrame:

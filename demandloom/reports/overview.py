@@ -10,7 +10,7 @@ from demandloom.operators.combining import attach, stack_labelled
 from demandloom.operators.distributions import histogram
 from demandloom.reports.demand import abc_classes, sku_demand_classes
 from demandloom.reports.dimensions import top_members_with_other
-from demandloom.reports.lifecycle import aged_products, portfolio_status
+from demandloom.reports.lifecycle import aged_products, portfolio_counts
 from demandloom.reports.quantities import log_quantity_counts
 from demandloom.reports.rollups import SalesRollups, largest_first, mean_quantity, regroup
 from demandloom.reports.temporal import seasonal_extremes
@@ -38,7 +38,7 @@ def executive_summary(data: SalesRollups) -> DataFrame:
         *(column for dimension in ("market", "category", "brand") for column in _leader(dimension)),
     )
     season = seasonal_extremes(data).where(F.col("scope") == "all").drop("scope", "member")
-    portfolio = portfolio_status(data).select("active_products", "discontinued_products", "mean_age_years", "under_one_year")
+    portfolio = portfolio_counts(data).drop("products", "discontinued_pct")
     concentration = abc_classes(data).agg(
         F.count("*").alias("skus"),
         *(F.count_if(F.col("abc_class") == name).alias(f"{name.lower()}_skus") for name in "ABC"),
@@ -67,7 +67,8 @@ def sales_dashboard(data: SalesRollups) -> DataFrame:
     pies = materialize(top_members_with_other(data, dict.fromkeys(("category", "factory", "brand"), _PIE_SLICES)))
 
     def over_time(pattern: str, value: Column | str) -> DataFrame:
-        return _panel(regroup(data.market_months, F.date_format("month_start", pattern).alias("period")), "period", value)
+        periods = regroup(data.market_months, F.date_format("month_start", pattern).alias("period"))
+        return _panel(periods, "period", value)
 
     def bars(dimension: str) -> DataFrame:
         return _panel(data.by_member([dimension]).orderBy(*largest_first()).limit(_BARS), "member", "total_qty")

@@ -64,8 +64,8 @@ def product_code_overlap(data: SalesRollups) -> DataFrame:
     sold = data.skus.select("product_code", F.col("row_count").alias("sales_rows"))
     listed = data.master.groupBy("product_code").agg(F.count("*").alias("master_rows"))
     presence = F.when(F.isnull("master_rows"), "sales_only").when(F.isnull("sales_rows"), "master_only")
-    codes = sold.join(listed, "product_code", "full")
-    return codes.select("product_code", presence.otherwise("both").alias("presence"), "sales_rows", "master_rows").fillna(0)
+    codes = sold.join(listed, "product_code", "full").withColumn("presence", presence.otherwise("both"))
+    return codes.select("product_code", "presence", "sales_rows", "master_rows").fillna(0)
 
 
 def coverage_summary(data: SalesRollups) -> DataFrame:
@@ -84,16 +84,24 @@ def coverage_summary(data: SalesRollups) -> DataFrame:
 
 
 def panel_sparsity(data: SalesRollups) -> DataFrame:
-    """Per level, how many market-by-month cells lack a sales record. The full grid is counted, not built."""
-    days = data.with_attributes(data.sales.select("market", "product_code", "date").distinct())
+    """Per level, how many market-by-month cells lack a sales record. The full grid is counted, not built.
+
+    Distinct dates are counted as bits: the same day of 64 consecutive months shares one integer. Since sales
+    are mostly dated on the first, about one row per series is shuffled instead of one per series and month.
+    """
+    dated = data.sales.selectExpr("*", "day(date) AS day", "year(date) * 12 + month(date) AS month")
+    calendars = dated.groupBy("market", "product_code", "day", F.shiftright("month", 6).alias("era")).agg(
+        F.expr("bit_or(shiftleft(1L, month & 63))").alias("months")
+    )
     members = [F.col(column).alias(level) for level, column in SPARSITY_LEVELS.items()]
     observed = (
-        days.unpivot(["market", "date"], members, "level", "member")
+        data.with_attributes(calendars)
+        .unpivot(["market", "day", "era", "months"], members, "level", "member")
         .dropna(subset="member")
-        .groupBy("level", "market", "member")
-        .agg(F.count_distinct("date").alias("cells"))
+        .groupBy("level", "market", "member", "day", "era")
+        .agg(F.bit_count(F.bit_or("months")).alias("cells"))
         .groupBy("level")
-        .agg(F.count("*").alias("combinations"), F.sum("cells").alias("actual_cells"))
+        .agg(F.count_distinct("market", "member").alias("combinations"), F.sum("cells").alias("actual_cells"))
     )
     month_starts = months_from("first_date", "last_date") + (F.dayofmonth("first_date") == 1).cast("long")
     levels = data.span.select(F.explode(F.lit(list(SPARSITY_LEVELS))).alias("level"), month_starts.alias("periods"))

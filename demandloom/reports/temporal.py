@@ -69,7 +69,8 @@ def seasonal_extremes(data: SalesRollups) -> DataFrame:
 
 def seasonality_strength(data: SalesRollups, dimension: str = "category") -> DataFrame:
     """Members from most to least seasonal, by the coefficient of variation of their month-of-year means."""
-    months = regroup(data.by_member([dimension], monthly=True), F.col("member").alias(dimension), F.month("month_start"))
+    members = data.by_member([dimension], monthly=True).withColumnRenamed("member", dimension)
+    months = regroup(members, dimension, F.month("month_start"))
     strengths = months.withColumn("mean", mean_quantity()).groupBy(dimension).agg(
         F.count("mean").cast("int").alias("months"),
         F.when(F.avg("mean") > 0, F.stddev_samp("mean") / F.avg("mean")).alias("strength"),
@@ -114,6 +115,11 @@ def total_sales_decomposition(data: SalesRollups) -> DataFrame:
     return timeseries.seasonal_decompose(_total_series(data))
 
 
+def seasonal_indices(data: SalesRollups) -> DataFrame:
+    """Each month of the year as a factor on the trend of total sales; no rows if sales cannot be decomposed."""
+    return total_sales_decomposition(data).select(F.month("date").alias("month"), "seasonal").dropna().distinct()
+
+
 def total_sales_autocorrelation(data: SalesRollups) -> DataFrame:
     """Autocorrelation and partial autocorrelation of total monthly sales."""
     return timeseries.autocorrelation(_total_series(data))

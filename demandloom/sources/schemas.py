@@ -59,9 +59,11 @@ FORECAST = Table(
     headings=TEMPLATE.headings,
 )
 ACTUALS = Table("forecast_actuals", FORECAST.columns, required=("id", "date"), headings=TEMPLATE.headings)
+# Planners type their quantities, so they stay text until they are scored.
+SUBMISSION = Table("submission", {"id": ID, "quantity": TEXT}, required=(), headings=TEMPLATE.headings)
 SUBMISSIONS = Table(
     "forecast_submissions",
-    {"submission_name": TEXT, "id": ID, "quantity": TEXT},
+    {"submission_name": TEXT, **SUBMISSION.columns},
     required=("submission_name",),
     headings=TEMPLATE.headings,
 )

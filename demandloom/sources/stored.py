@@ -49,21 +49,22 @@ class StoredTable:
             return self._spark.read.schema(self._schema).parquet(*folders)
         return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self._schema))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row.part for row in rows.select(self._partition).distinct().collect()}
-
-    def add(self, increments: DataFrame, progress: Mapping[str, Any]) -> set[str]:
-        """Add amounts to the stored row of the same key, or insert them. Returns the changed partitions."""
-        increments = materialize(increments)
-        changed = self.partitions_of(increments)
-        sums = (F.sum(name).alias(name) for name in self._schema.names if name not in self._keys)
-        self.replace_partitions(self.read(changed).unionByName(increments).groupBy(*self._keys).agg(*sums), progress)
-        return changed
+    def read_last_changed(self) -> DataFrame:
+        """The rows of the partitions that the last update wrote."""
+        return self.read(self._manifest()["changed"])
+
+    def add(self, increments: DataFrame, progress: Mapping[str, Any]) -> None:
+        """Add amounts to the stored row of the same key, or insert them. `increments` has one row per key."""
+        rows = increments
+        if self._manifest()["partitions"]:
+            sums = (F.sum(name).alias(name) for name in self._schema.names if name not in self._keys)
+            rows = self.read(self._partitions_of(increments)).unionByName(increments).groupBy(*self._keys).agg(*sums)
+        self.replace_partitions(rows, progress)
 
     def upsert(self, rows: DataFrame, progress: Mapping[str, Any]) -> None:
         """Replace the stored row of the same key, or insert."""
         rows = materialize(rows)
-        untouched = self.read(self.partitions_of(rows)).join(rows, self._keys, "left_anti")
+        untouched = self.read(self._partitions_of(rows)).join(rows, self._keys, "left_anti")
         self.replace_partitions(untouched.unionByName(rows), progress)
 
     def replace_partitions(self, rows: DataFrame, progress: Mapping[str, Any]) -> None:
@@ -71,15 +72,20 @@ class StoredTable:
         before = self._manifest()
         version = before["version"] + 1
         folder = f"data/{version:010d}-{uuid.uuid4().hex}"
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema), self._partition)
         # Rebalancing gives a large partition many files and lets small ones share a task.
-        placed = rows.select(*self._schema.names, self._partition).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(str(self._root / folder))
+        typed.hint("rebalance", "part").write.partitionBy("part").parquet(str(self._root / folder))
         written = {
             name.removeprefix(_PARTITION_PREFIX): f"{folder}/{name}"
             for name in (self._root / folder).children()
             if name.startswith(_PARTITION_PREFIX)
         }
-        manifest = {"version": version, "partitions": before["partitions"] | written, "progress": dict(progress)}
+        manifest = {
+            "version": version,
+            "partitions": before["partitions"] | written,
+            "changed": list(written),
+            "progress": dict(progress),
+        }
         draft = self._root / folder / "_manifest.json"
         (self._root / f"manifests/{version:010d}.json").publish_text(json.dumps(manifest), draft)
 
@@ -90,8 +96,11 @@ class StoredTable:
         finished = (name for name in (self._root / "data").children() if int(name.split("-")[0]) <= manifest["version"])
         return [f"{self._root}/data/{name}" for name in finished if name not in current]
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {row.part for row in rows.select(self._partition).distinct().collect()}
+
     def _manifest(self) -> dict[str, Any]:
         manifests = self._root / "manifests"
         if names := [name for name in manifests.children() if name.endswith(".json")]:
             return json.loads((manifests / names[-1]).read_text())
-        return {"version": 0, "partitions": {}, "progress": {}}
+        return {"version": 0, "partitions": {}, "changed": [], "progress": {}}

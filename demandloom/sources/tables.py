@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.parsing import parse_as
 from demandloom.sources.filesystem import SharedPath
-from demandloom.sources.schemas import Table
+from demandloom.sources.schemas import DAY, Table
 
 # Inner quotes are doubled, and blanks around a field are part of its text.
 CSV_DIALECT = {
@@ -15,6 +15,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+_TIME_OF_DAY = r"[ T]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -32,7 +33,7 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     CSV is read strictly, one record per line: the job fails on an unreadable value, an empty key or files
     whose headers disagree. Files of unknown quality belong in `sources.deliveries`, which sets such
-    records aside.
+    records aside. A time of day after a date is ignored.
     """
     if not _is_csv(spark, path):
         stored = spark.read.parquet(path)
@@ -61,6 +62,8 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
 
 def _strictly_parsed(table: Table, name: str) -> Column:
     text = F.col(table.heading(name))
+    if table.columns[name] == DAY:
+        text = F.regexp_replace(text, _TIME_OF_DAY, "")
     problem = F.concat(F.lit(f"Cannot read {table.name}.{name}: "), F.coalesce(text, F.lit("it is empty")))
     expected = F.lit(True) if name in table.required else text.isNotNull()
     return F.coalesce(parse_as(text, table.columns[name]), F.when(expected, F.raise_error(problem))).alias(name)

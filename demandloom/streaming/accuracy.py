@@ -19,7 +19,8 @@ class ForecastErrorStream(StreamingJob):
     def __init__(
         self, spark: SparkSession, folder: str, submissions: DataFrame, metric: ErrorMetric = ErrorMetric()
     ) -> None:
-        schema = "submission_name string, market string, pairs long, actual_qty double, forecast_qty double, error double"
+        figures = "pairs long, actual_qty double, forecast_qty double, error double"
+        schema = f"submission_name string, market string, {figures}"
         super().__init__(folder, StoredTable(spark, f"{folder}/errors", schema, _KEYS, hash_bucket("market")))
         self._submissions = submissions
         self._metric = metric

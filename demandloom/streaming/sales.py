@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import month_start
 from demandloom.functions.features import lag_features, rolling_means
 from demandloom.functions.numeric import total
+from demandloom.operators.combining import lookup_join
 from demandloom.operators.panels import upcoming_features
 from demandloom.operators.preparation import distinct_products, monthly_demand
 from demandloom.operators.profiling import count_copies
@@ -17,7 +18,7 @@ from demandloom.sources.schemas import SALES
 from demandloom.sources.stored import StoredTable, hash_bucket
 from demandloom.streaming.job import StreamingJob, is_pending
 
-_QUALITY_COUNTS = ("row_count", "duplicate_rows", "null_rows", "negative_rows", "zero_rows")
+_QUALITY_COUNTS = ("row_count", "duplicate_rows", "null_rows", "negative_rows", "zero_rows", "unlisted_rows")
 
 
 class MonthlyDemandStream(StreamingJob):
@@ -61,8 +62,7 @@ class CategoryFeatureStream(StreamingJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._demand.apply_batch(batch, batch_id)
         if is_pending(self.result, batch_id):
-            changed = hash_bucket("market").cast("string").isin(self.result.partitions_of(batch))
-            products = demand_series(self._demand.result.read().where(changed), self._calendar)
+            products = demand_series(self._demand.result.read(), self._calendar)
             categories = category_series(products, self._master, self._calendar)
             features = upcoming_features(categories, self._calendar.forecast_start, self._settings)
             self.result.replace_partitions(features, {"batch": batch_id})
@@ -75,7 +75,7 @@ class SalesQualityStream(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame) -> None:
-        counts = ", ".join(f"{name} long" for name in (*_QUALITY_COUNTS, "unlisted_rows"))
+        counts = ", ".join(f"{name} long" for name in _QUALITY_COUNTS)
         keys = ["market", "month_start"]
         schema = f"market string, month_start date, {counts}"
         super().__init__(folder, StoredTable(spark, f"{folder}/quality", schema, keys, F.col("month_start")))
@@ -88,19 +88,16 @@ class SalesQualityStream(StreamingJob):
         if is_pending(self._rows, batch_id):
             self._rows.add(count_copies(batch), {"batch": batch_id})
         if is_pending(self.result, batch_id):
-            changed_months = self._rows.read(self._rows.partitions_of(batch))
-            self.result.replace_partitions(self._audit(changed_months), {"batch": batch_id})
+            self.result.replace_partitions(self._audit(self._rows.read_last_changed()), {"batch": batch_id})
 
     def _audit(self, rows: DataFrame) -> DataFrame:
         quantity, copies = F.col("quantity"), F.col("copies")
-        products = rows.groupBy("market", month_start("date").alias("month_start"), "product_code").agg(
+        checked = lookup_join(rows, self._listed, ["product_code"])
+        return checked.groupBy("market", month_start("date").alias("month_start")).agg(
             F.sum(copies).alias("row_count"),
             F.sum(copies - 1).alias("duplicate_rows"),
             total(F.when(quantity.isNull(), copies)).alias("null_rows"),
             total(F.when(quantity < 0, copies)).alias("negative_rows"),
             total(F.when(quantity == 0, copies)).alias("zero_rows"),
-        )
-        return products.join(self._listed, "product_code", "left").groupBy("market", "month_start").agg(
-            *(F.sum(name).alias(name) for name in _QUALITY_COUNTS),
-            total(F.when(F.isnull("is_listed"), F.col("row_count"))).alias("unlisted_rows"),
+            total(F.when(F.isnull("is_listed"), copies)).alias("unlisted_rows"),
         )

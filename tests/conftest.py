@@ -14,6 +14,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("demandloom-tests", local)
@@ -22,15 +23,13 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small tables like huge ones: no automatic broadcast, and partitions are never merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+@pytest.fixture(scope="session")
+def spread_spark(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables like huge ones: no automatic broadcast, and no merging of partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")

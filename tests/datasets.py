@@ -40,8 +40,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     """Nulls, repeats, ties, returns, stray dates, awkward text and one row that makes up a third of sales."""
     draw = random.Random(7)
     template = _odd_template()
+    reported = [None, -2.0, 0.0, 4.0, 9.5]
     actuals = [
-        (cell, None if cell % 17 == 0 else code, day, 0.0 if "ZERO" in code else draw.choice([None, -2.0, 0.0, 4.0, 9.5]))
+        (cell, None if cell % 17 == 0 else code, day, 0.0 if "ZERO" in code else draw.choice(reported))
         for cell, code, day in template
         if cell % 11
     ]
@@ -61,7 +62,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 def _odd_products(draw: random.Random) -> list[tuple]:
     brands = [None, "NA", "", " Acme", "acme", 'Big "B", Ltd', "Ünï", "Other", "\U0001f600", "Ａ", "two\nlines"]
-    starts = [None, date(1900, 1, 1), date(2010, 5, 31), date(2019, 2, 3), date(2023, 1, 15), date(2024, 6, 1), date(2026, 1, 1)]
+    starts = [None, date(1900, 1, 1), *(date(year, 5, 31) for year in (2010, 2019, 2023, 2024, 2026))]
     listed = [
         product(
             f"P{number}",
@@ -117,21 +118,45 @@ def _odd_sales(draw: random.Random) -> list[tuple]:
 
 
 def _odd_template() -> list[tuple]:
-    codes = ["M1-A-B", "M1-FLAT", "M0-P0", "M2-ZERO", "M1-CAT_0", "M3-XCATX", "M3-LATE", "M9-NEW", "m0-p0", "M1", "M1-", ""]
+    known = ["M1-A-B", "M1-FLAT", "M0-P0", "M2-ZERO", "M1-CAT_0", "M3-LATE"]
+    codes = [*known, "M3-XCATX", "M9-NEW", "m0-p0", "M1", "M1-", ""]
     days = [month(n) for n in range(33, 47)] + [date(2025, 1, 15)]
     cells = [(code, day) for code in codes for day in days]
     return [(number, *cell) for number, cell in enumerate(cells + cells[:4], start=1)]
 
 
 def _odd_files() -> list[tuple]:
+    header = "market,product_code,date,quantity"
     long_text = '""long"", ' * 3000
-    return [
-        ("plain.csv", "sales", "market,product_code,date,quantity\nM0,P0,2023-01-09,4\nM0,P0,2023-01-09,4\nM7,NEW,2020-02-29,-1\n"),
-        ("marked.csv", "sales", '﻿"quantity",note,date,product_code,market\r\n\r\n1e2,"a, ""b""",2024-11-01, P1 ,"M,1"\r\n,,2024-11-01,P1,M1,more'),
-        ("broken.csv", "sales", 'market,product_code,date,quantity\nM1,P1,2023-02-29,1\nM1,P1,2024-1-1,1\nM1,"",2024-01-01,1\nM1,P1\n \nM1,P1,2024-01-01,12 pcs\nM1,P1,2024-01-01,NaN\nM1,P1,2024-01-01, 5\nM1,P1,2024-01-01,1e999'),
-        ("narrow.csv", "sales", "market,product_code,date\nM1,P1,2024-01-01"),
-        ("header.csv", "sales", "market,product_code,date,quantity\n"),
-        ("empty.csv", "sales", ""),
-        ("master.csv", "products", f'brand,product_code,structure_code,start_production_date\nNA,P1,"{long_text}",\n"",P2,,01/02/2020\nÜ,,x,2020-01-02'),
-        ("cells.csv", "template", "date,ID,unique_code\n2025-01-01,+7,M1-P1\n2025-01-01,7.0,M1-P1\n2025-01-01,9223372036854775808,M1\n2025-13-01,-8,"),
-    ]
+    lines_by_file = {
+        ("plain.csv", "sales"): [header, "M0,P0,2023-01-09,4", "M0,P0,2023-01-09,4", "M7,NEW,2020-02-29,-1", ""],
+        ("marked.csv", "sales"): [
+            '\ufeff"quantity",note,date,product_code,market\r',
+            "\r",
+            '1e2,"a, ""b""",2024-11-01, P1 ,"M,1"\r',
+            ",,2024-11-01,P1,M1,more",
+        ],
+        ("broken.csv", "sales"): [
+            header,
+            *(f"M1,P1,{day},1" for day in ("2023-02-29", "2024-1-1", "20240101", "0000-01-01")),
+            *(f"M1,P1,2024-01-01,{quantity}" for quantity in ("12 pcs", "NaN", " 5", "1e999", "1d")),
+            'M1,"",2024-01-01,1',
+            "M1,P1",
+            " ",
+        ],
+        ("narrow.csv", "sales"): ["market,product_code,date", "M1,P1,2024-01-01"],
+        ("header.csv", "sales"): [header, ""],
+        ("empty.csv", "sales"): [],
+        ("master.csv", "products"): [
+            "brand,product_code,structure_code,start_production_date",
+            f'NA,P1,"{long_text}",',
+            '"",P2,,01/02/2020',
+            '5" Ü,,x,2020-01-02',
+        ],
+        ("cells.csv", "template"): [
+            "date,ID,unique_code",
+            *(f"2025-01-01,{cell},M1-P1" for cell in ("+7", "7.0", 2**63)),
+            "2025-13-01,-8,",
+        ],
+    }
+    return [(name, kind, "\n".join(lines)) for (name, kind), lines in lines_by_file.items()]

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB's."""
+"""Helpers to check Spark results against DuckDB and NumPy."""
 
 import duckdb
 import numpy as np
@@ -16,13 +16,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def pooled_error(actual: np.ndarray, forecast: np.ndarray | float) -> float:
+    actual, forecast = np.broadcast_arrays(actual, forecast)
+    miss = np.abs(actual - forecast).sum() + 0.2 * abs((actual - forecast).sum())
+    return miss / (np.abs(actual).sum() + 0.8 * np.abs(forecast).sum() + 1e-9)
+
+
 def sorted_rows(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Floats may differ by rounding error."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     floats_last = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,19 +19,25 @@ def _stated_queries():
                 yield pytest.param(query, sql, id=name)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+@pytest.fixture(
+    scope="module",
+    params=[("spark", "sample_dir"), ("spread_spark", "odd_dir"), ("spark", "empty_dir")],
+    ids=["sample", "odd", "empty"],
+)
+def results(request):
+    """A data folder and the pending result of each selected query on it. Running them side by side saves minutes."""
+    session, data_dir = map(request.getfixturevalue, request.param)
+    selected = (test.callspec.params["query"] for test in request.session.items if test.module is request.module)
 
+    def run(query):
+        return query(session, data_dir).toArrow()
 
-@each_query
-def test_on_sample_data(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir), run_sql(sql, sample_dir))
+    with ThreadPoolExecutor(5) as pool:
+        yield data_dir, {query: pool.submit(run, query) for query in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_rows_spread_over_partitions(spark, as_if_large, odd_dir, query, sql):
-    assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
+@pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+def test_query_agrees_with_its_sql(results, query, sql):
+    data_dir, pending = results
+    assert_same_rows(pending[query].result(), run_sql(sql, data_dir))
