@@ -73,7 +73,7 @@ class Forecaster:
 
     def weights(self) -> DataFrame:
         """Every member's errors in the backtest and its weight in the blend."""
-        return self._for_each_level(lambda tested: tested.backtest.weights())
+        return self._for_each_level(lambda tested: tested.backtest.weights)
 
     def boosting_rounds(self) -> DataFrame:
         """The early-stopping curves of the boosted members, and the round counts chosen from them."""
