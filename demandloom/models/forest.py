@@ -14,9 +14,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
+from demandloom.models.binning import Binning
 from demandloom.models.blocks import Block, Blocks, pack, unpack
 from demandloom.models.training import MatrixModel, Member, TrainingData, Trial
-from demandloom.models.trees import Binning, Trees, add_to_histograms, best_splits, empty_histograms
+from demandloom.models.trees import Trees, add_to_histograms, best_splits, empty_histograms
 
 # Bounds the histograms that a task holds and sends.
 NODES_PER_PASS = 1024

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from demandloom.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024**2
+
+# A key is hot if it has more than one in this many rows, so this also bounds the number of hot keys.
 HOT_KEYS = 10_000
+
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date")
 
@@ -55,13 +58,14 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join a lookup table with unique keys onto rows in which any key may be very frequent.
 
-    A small lookup is broadcast. Of a large one only the entries for the `HOT_KEYS` most frequent keys are:
-    their rows never move, and the others, now free of skew, go through a shuffle join.
+    A small lookup is broadcast. Of a large one only the entries of hot keys are: their rows never move, and
+    the others, now free of skew, go through a shuffle join.
     """
     keys = list(keys)
     if fits_broadcast(lookup, limit_bytes):
         return rows.join(F.broadcast(lookup), keys, "left")
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys)
+    counts = rows.groupBy(*keys).count()
+    frequent = counts.where(F.col("count") > counts.agg(F.sum("count")).scalar() / HOT_KEYS).select(*keys)
     hot = F.broadcast(materialize(frequent))
     hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
     in_place = rows.join(hot, keys, "left_semi").join(hot_entries, keys, "left")

@@ -108,6 +108,13 @@ def density_curve(counts: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in few, long tasks. Each task sends one sketch per group, and a group's sketches meet in one place."""
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_width))
+
+
 def _cumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_totals(counts, ["value"], {"frequency": F.col("frequency")}, by)
 

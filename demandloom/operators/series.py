@@ -41,17 +41,17 @@ CATEGORY = Level("category", "category", ("cat_product_count", "cat_brand_divers
 LEVELS = (PRODUCT, CATEGORY)
 
 
-def demand_series(sales: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
-    """`market`, `product_code` and `history` for every pair that has a sales row.
+def demand_series(sales: DataFrame, calendar: Calendar = Calendar(), level: Level = PRODUCT) -> DataFrame:
+    """The level's keys and `history` for every series that has a row, given rows with those keys.
 
     Returns and nulls count 0 row by row. Sales outside the calendar add a series but no quantity.
     """
     rows = sales.select(
-        *PRODUCT.keys,
+        *level.keys,
         months_from(F.lit(calendar.start), "date").alias("position"),
         F.greatest("quantity", F.lit(0.0)).alias("demand"),
     )
-    return rows.groupBy(*PRODUCT.keys).agg(_sum_by_month("if(position = {}, demand, 0D)", calendar))
+    return rows.groupBy(*level.keys).agg(_sum_by_month("if(position = {}, demand, 0D)", calendar))
 
 
 def product_series(demand: DataFrame, master: DataFrame) -> DataFrame:
@@ -62,12 +62,18 @@ def product_series(demand: DataFrame, master: DataFrame) -> DataFrame:
 
 def category_series(demand: DataFrame, master: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Demand series summed per market and category, with the number of products and brands behind each."""
-    products = distinct_products(master, ["category", "brand"]).dropna(subset="category")
-    return demand.join(products, "product_code").groupBy(*CATEGORY.keys).agg(
-        _sum_by_month("history[{}]", calendar),
-        F.count("*").alias("cat_product_count"),
-        F.count_distinct("brand").alias("cat_brand_diversity"),
-    )
+    categories = categorized(demand, master).groupBy(*CATEGORY.keys)
+    return categories.agg(_sum_by_month("history[{}]", calendar), *category_breadth())
+
+
+def categorized(rows: DataFrame, master: DataFrame) -> DataFrame:
+    """Aggregated rows of the products that have a category, with that `category` and their `brand`."""
+    return rows.join(distinct_products(master, ["category", "brand"]).dropna(subset="category"), "product_code")
+
+
+def category_breadth() -> list[Column]:
+    """Aggregates over one row per market and product: the number of products and of brands."""
+    return [F.count("*").alias("cat_product_count"), F.count_distinct("brand").alias("cat_brand_diversity")]
 
 
 def level_series(level: Level, demand: DataFrame, master: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.numeric import percent, two_places
 from demandloom.operators.combining import overall_and_by, stack_labelled
+from demandloom.operators.distributions import for_sketching
 from demandloom.operators.matrices import complete_matrix
 from demandloom.operators.ordering import running_totals, top_k, with_rank
 from demandloom.reports.rollups import SalesRollups, largest_first, regroup
@@ -115,7 +116,7 @@ def approx_distinct_skus(data: SalesRollups, log2_registers: int = 14) -> DataFr
     Markets use HyperLogLog sketches, with a standard error of 0.8 percent by default, which spares a shuffle
     of every market and product. A product has one category, brand and factory, so those counts come exact.
     """
-    sketches = data.sales.groupBy("market").agg(
+    sketches = for_sketching(data.sales).groupBy("market").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("product_code"), log2_registers).alias("skus")
     )
     markets = overall_and_by(sketches, "market").groupBy(F.col("scope").alias("dimension"), "member").agg(

@@ -35,6 +35,8 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._partition = partition.cast("string").alias("part")
+        published = (name for name in (self._root / "manifests").children() if name.endswith(".json"))
+        self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -87,7 +89,7 @@ class StoredTable:
             "progress": dict(progress),
         }
         draft = self._root / folder / "_manifest.json"
-        (self._root / f"manifests/{version:010d}.json").publish_text(json.dumps(manifest), draft)
+        self._manifest_path(version).publish_text(json.dumps(manifest), draft)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, for a retention policy to remove once no reader needs them."""
@@ -99,8 +101,13 @@ class StoredTable:
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {row.part for row in rows.select(self._partition).distinct().collect()}
 
+    def _manifest_path(self, version: int) -> SharedPath:
+        return self._root / f"manifests/{version:010d}.json"
+
     def _manifest(self) -> dict[str, Any]:
-        manifests = self._root / "manifests"
-        if names := [name for name in manifests.children() if name.endswith(".json")]:
-            return json.loads((manifests / names[-1]).read_text())
+        """The latest manifest, found by probing onward from the last one seen instead of listing them all."""
+        while self._manifest_path(self._version + 1).is_file():
+            self._version += 1
+        if self._version:
+            return json.loads(self._manifest_path(self._version).read_text())
         return {"version": 0, "partitions": {}, "changed": [], "progress": {}}

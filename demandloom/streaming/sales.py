@@ -10,9 +10,9 @@ from demandloom.functions.features import lag_features, rolling_means
 from demandloom.functions.numeric import total
 from demandloom.operators.combining import lookup_join
 from demandloom.operators.panels import upcoming_features
-from demandloom.operators.preparation import distinct_products, monthly_demand
+from demandloom.operators.preparation import clean_sales, distinct_products, enrich_sales, monthly_demand
 from demandloom.operators.profiling import count_copies
-from demandloom.operators.series import CATEGORY, category_series, demand_series
+from demandloom.operators.series import CATEGORY, PRODUCT, categorized, category_breadth, demand_series
 from demandloom.settings import Calendar, FeatureSettings, shift_month
 from demandloom.sources.schemas import SALES
 from demandloom.sources.stored import StoredTable, hash_bucket
@@ -37,8 +37,9 @@ class MonthlyDemandStream(StreamingJob):
 class CategoryFeatureStream(StreamingJob):
     """Each market and category's breadth, lags and rolling means for the first month to forecast.
 
-    They are derived from stored monthly demand by the operators that build the training panel, so the
-    features that are served cannot drift from those that were learned.
+    Batches add to the categories' monthly demand and to the list of products seen in each market. Features
+    are derived from these by the operators that build the training panel, so those that are served cannot
+    drift from those that were learned. The calendar may move on between runs.
     """
 
     def __init__(
@@ -53,17 +54,35 @@ class CategoryFeatureStream(StreamingJob):
         recent = [f"{name} double" for name in lag_features(settings.lags) | rolling_means(settings.windows)]
         schema = ", ".join(["market string, category string", *breadth, *recent])
         super().__init__(folder, StoredTable(spark, f"{folder}/features", schema, CATEGORY.keys, hash_bucket("market")))
-        self._demand = MonthlyDemandStream(spark, folder)
+        self._products = StoredTable(
+            spark,
+            f"{folder}/products",
+            "market string, product_code string, count long",
+            keys=PRODUCT.keys,
+            partition=hash_bucket("market"),
+        )
+        self._months = StoredTable(
+            spark,
+            f"{folder}/months",
+            "market string, category string, date date, quantity double",
+            keys=[*CATEGORY.keys, "date"],
+            partition=F.year("date"),
+        )
         self._master = master
         self._settings = settings
         first_needed = shift_month(calendar.forecast_start, -settings.lookback)
         self._calendar = replace(calendar, start=max(calendar.start, first_needed))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._demand.apply_batch(batch, batch_id)
+        if is_pending(self._products, batch_id):
+            self._products.add(batch.groupBy(*PRODUCT.keys).count(), {"batch": batch_id})
+        if is_pending(self._months, batch_id):
+            sales = enrich_sales(clean_sales(batch), self._master, ["category"]).dropna(subset="category")
+            months = sales.groupBy(*CATEGORY.keys, "date").agg(total("quantity").alias("quantity"))
+            self._months.add(months, {"batch": batch_id})
         if is_pending(self.result, batch_id):
-            products = demand_series(self._demand.result.read(), self._calendar)
-            categories = category_series(products, self._master, self._calendar)
+            breadth = categorized(self._products.read(), self._master).groupBy(*CATEGORY.keys).agg(*category_breadth())
+            categories = demand_series(self._months.read(), self._calendar, CATEGORY).join(breadth, CATEGORY.keys)
             features = upcoming_features(categories, self._calendar.forecast_start, self._settings)
             self.result.replace_partitions(features, {"batch": batch_id})
 

@@ -69,7 +69,7 @@ def test_sample_of_a_small_table_is_the_table(spark, size):
 
 @pytest.mark.parametrize("limit_bytes", [0, 10**9], ids=["hot keys apart", "broadcast"])
 def test_lookup_join_equals_a_left_join(spread_spark, monkeypatch, limit_bytes):
-    monkeypatch.setattr("demandloom.operators.combining.HOT_KEYS", 3)
+    monkeypatch.setattr("demandloom.operators.combining.HOT_KEYS", 10)
     rows = spread_spark.range(900).selectExpr("case id % 3 when 0 then 7 when 1 then id end as key", "id % 2 as odd")
     lookup = spread_spark.range(0, 600).selectExpr("id as key", "concat('name ', id) as name")
     assert sorted_rows(lookup_join(rows, lookup, ["key"], limit_bytes)) == sorted_rows(rows.join(lookup, "key", "left"))

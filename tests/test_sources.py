@@ -43,7 +43,7 @@ def test_unreadable_input_fails_the_job(spark, tmp_path, record, complaint):
 
 def test_text_survives_csv_unchanged(spark, tmp_path):
     texts = [None, "", " ", " outer blanks ", 'a "b", c', '"', "Ünï\U0001f600", "back\\", "#x", "NA"]
-    texts += ["two\nlines", "two\r\nlines"]
+    texts += ["two\nlines", "two\r\nlines", "return\r", "\ttab"]
     rows = spark.createDataFrame([(text, n / 3) for n, text in enumerate(texts)], "text string, number double")
     assert sorted_rows(OutputFolder(str(tmp_path)).write_csv("texts", rows)) == sorted_rows(rows)
 
