@@ -9,6 +9,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def sample_std(value: str) -> Column:
+    """Aggregate: the sample standard deviation, exactly 0 for equal values despite rounding in partial results."""
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import month_start
-from demandloom.functions.numeric import total, without_returns
+from demandloom.functions.numeric import sample_std, total, without_returns
 from demandloom.operators.combining import stack
 from demandloom.operators.preparation import distinct_products
 from demandloom.session import run_concurrently
@@ -85,7 +85,7 @@ class SalesRollups:
     def skus(self) -> DataFrame:
         return self._roll_up(
             ["product_code"],
-            F.stddev_samp("quantity").alias("std_qty"),
+            sample_std("quantity").alias("std_qty"),
             F.min("quantity").alias("min_qty"),
             F.max("quantity").alias("max_qty"),
             F.min("date").alias("first_sale"),

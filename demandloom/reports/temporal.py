@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.numeric import growth_percent, percent
+from demandloom.functions.numeric import growth_percent, percent, sample_std
 from demandloom.operators import timeseries
 from demandloom.operators.combining import attach, overall_and_by
 from demandloom.operators.distributions import box_stats, value_counts
@@ -73,7 +73,7 @@ def seasonality_strength(data: SalesRollups, dimension: str = "category") -> Dat
     months = regroup(members, dimension, F.month("month_start"))
     strengths = months.withColumn("mean", mean_quantity()).groupBy(dimension).agg(
         F.count("mean").cast("int").alias("months"),
-        F.when(F.avg("mean") > 0, F.stddev_samp("mean") / F.avg("mean")).alias("strength"),
+        F.when(F.avg("mean") > 0, sample_std("mean") / F.avg("mean")).alias("strength"),
     )
     return with_rank(strengths, largest_first(dimension, "strength"))
 

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.sources.stored import StoredTable
@@ -39,6 +39,13 @@ class StreamingJob(ABC):
         return self.result.read()
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session for a stream with little state. Every shuffle partition commits a state store in every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def is_pending(table: StoredTable, batch_id: int) -> bool:
     """Whether a table has yet to take in a batch."""
     last = table.progress.get("batch", -1)
