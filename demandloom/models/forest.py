@@ -61,12 +61,13 @@ class RandomForest(Member):
     def fit(self, data: TrainingData, trials: Sequence[Trial]) -> list[ForestModel]:
         binning, blocks = data.binned_blocks(trials)
         task_rows = max(min(self.task_rows, data.size // data.partitions), self.min_split_rows)
-        models = []
-        for trial in trials:
+
+        def fit_trial(trial: Trial) -> ForestModel:
             trunks, levels_left = self._grow_trunks(blocks, len(data.features), trial, task_rows)
             entries, subtrees = self._grow_subtrees(blocks, trial, trunks, levels_left)
-            models.append(ForestModel(data.features, binning, self.trees, self.trunk_count, trunks, entries, subtrees))
-        return models
+            return ForestModel(data.features, binning, self.trees, self.trunk_count, trunks, entries, subtrees)
+
+        return data.fit_side_by_side(trials, fit_trial)
 
     def _grow_trunks(self, blocks: Blocks, features: int, trial: Trial, task_rows: int) -> tuple[Trees, np.ndarray]:
         """Split all nodes above `task_rows`. Also returns the levels that a task may still grow below each node.
@@ -109,6 +110,8 @@ class RandomForest(Member):
     def _grow_subtrees(
         self, blocks: Blocks, trial: Trial, trunks: Trees, levels_left: np.ndarray
     ) -> tuple[np.ndarray, Trees]:
+        """Shuffle the rows to their leaf of every trunk and grow subtrees there. Other leaves lead to themselves."""
+
         def rows_by_leaf(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in partition:
                 training = trial.training_rows(block)
@@ -140,6 +143,7 @@ class RandomForest(Member):
         return entries, subtrees
 
     def _grow_subtree(self, bins: np.ndarray, target: np.ndarray, levels: int, random: np.random.Generator) -> Trees:
+        """One tree on a bootstrap sample of a leaf's rows. Rows drop out as soon as their node is final."""
         rows, draws = np.unique(random.integers(len(target), size=len(target)), return_counts=True)
         bins, statistics = bins.take(rows, axis=1), draws * (target[rows] + 1j)
         tree, node_of_row = Trees.seedlings(), np.zeros(len(rows), int)
