@@ -120,7 +120,7 @@ def backtested(sales: DataFrame, master: DataFrame, config: ForecastConfig = For
     with ExitStack() as caches:
 
         def test(level: Level) -> _TestedLevel:
-            series = materialize(level_series(level, demand, master, config.calendar))
+            series = _model_series(level, demand, master, config)
             data = caches.enter_context(_training_data(series, level, config))
             return _TestedLevel(level, series, cross_validate(data, config.members[level.name], folds), config)
 
@@ -133,7 +133,7 @@ def try_member(
 ) -> DataFrame:
     """Train a single member on the latest fold and predict the months that the fold holds out."""
     fold = config.folds.over(config.calendar)[-1]
-    series = materialize(level_series(level, demand_series(sales, config.calendar), master, config.calendar))
+    series = _model_series(level, demand_series(sales, config.calendar), master, config)
     with _training_data(series, level, config) as data:
         (model,) = member.fit(data, [fold_trial(fold)])
         return predict_held_out(data, fold, model)
@@ -172,6 +172,13 @@ def run_forecast(
         return output.write_forecast(forecaster.fill(template))
 
 
+def _model_series(level: Level, demand: DataFrame, master: DataFrame, config: ForecastConfig) -> DataFrame:
+    """A level's series without the attributes that no feature reads, which every forecast step would carry along."""
+    series = level_series(level, demand, master, config.calendar)
+    needed = {*level.keys, *level.static_features, "history", "start_production_date"}
+    return materialize(series.select(*(name for name in series.columns if name in needed)))
+
+
 def _training_data(series: DataFrame, level: Level, config: ForecastConfig) -> TrainingData:
     panel = feature_panel(series, level, config.calendar, config.features)
     return TrainingData(panel, level.keys, level.categorical_features)

@@ -7,11 +7,13 @@ import pytest
 
 from demandloom.cli import main
 from demandloom.plans.analysis import SECTIONS
+from demandloom.plans.ingest import DeliveredDemand
 from demandloom.queries import demand, dimensions, lifecycle, overview, quality, quantities, temporal
 from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, TEMPLATE
 from demandloom.sources.sinks import OutputFolder
-from demandloom.sources.tables import load, table_path
-from tests.datasets import month, write_rows
+from demandloom.sources.tables import load, read_table, table_path
+from demandloom.streaming.sales import CategoryFeatureStream, MonthlyDemandStream
+from tests.datasets import month, product, write_rows
 from tests.support import assert_same_rows, run_sql
 
 
@@ -84,5 +86,23 @@ def test_deliveries_are_loaded_and_merged_from_a_folder(spark, tmp_path):
     run("load", "--kind=sales", files=tmp_path / "in", output=tmp_path / "loaded")
     run("merge", sales=tmp_path / "history.parquet", files=tmp_path / "in", output=tmp_path / "merged")
     run("stream-monthly-demand", source=tmp_path / "loaded" / SALES.name, output=tmp_path / "streamed")
-    assert spark.read.parquet(str(tmp_path / "merged" / "data" / "*2-*")).first().quantity == 7
-    assert spark.read.parquet(str(tmp_path / "streamed" / "demand" / "data" / "*1-*")).first().quantity == 3
+    assert DeliveredDemand(spark, str(tmp_path / "merged")).table.read().first().quantity == 7
+    assert MonthlyDemandStream(spark, str(tmp_path / "streamed")).result.read().first().quantity == 3
+
+
+def test_category_features_move_on_with_the_forecast_month(spark, tmp_path):
+    paths = {"source": tmp_path / "in", "products": tmp_path / "master.parquet", "output": tmp_path / "features"}
+    write_rows(paths["products"], PRODUCTS, [product("P", category="CAT_1")])
+    for position, forecast_start in ((33, "2024-11"), (34, "2024-12")):
+        write_rows(paths["source"] / f"{position}.parquet", SALES, [("M", "P", month(position), float(position))])
+        run("stream-category-features", f"--forecast-start={forecast_start}", **paths)
+    job = CategoryFeatureStream(spark, str(paths["output"]), read_table(spark, str(paths["products"]), PRODUCTS))
+    assert tuple(job.result.read().select("lag_1", "lag_2", "lag_3").first()) == (34, 33, 0)
+
+
+def test_a_refused_job_ends_with_its_reason(inputs, tmp_path, capsys):
+    paths = {name: inputs / name for name in ("sales", "products", "template")}
+    with pytest.raises(SystemExit, match="1"):
+        run("forecast", "--levels=product", **paths, output=tmp_path)
+    assert "level category is switched off" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
