@@ -1,27 +1,44 @@
 """Intermediate results. They live in the shared folder `spark.checkpoint.dir`, so they outlast executors."""
 
+import atexit
+import logging
+import shutil
 import tempfile
 import uuid
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.sources.filesystem import SharedPath
 
+log = logging.getLogger(__name__)
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back to a temporary one, which goes at exit."""
     context = spark.sparkContext
+    manager = context.master.partition("[")[0]
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if manager != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="demandloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    elif not manager.startswith("local") and SharedPath(spark, folder).uri().startswith("file:"):
+        _warn_of_local_path(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+@cache
+def _warn_of_local_path(folder: str) -> None:
+    log.warning("spark.checkpoint.dir is the local path %s: it must be a mount that all executors share", folder)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -33,6 +50,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize`, and free the shuffle files that led there, which would otherwise pile up in an iteration."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # A DataFrame reads the setting when it is made.
+        self_cleaning = rows.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(self_cleaning)
+
+
 class RollingCheckpoint:
     """The latest state of a long iteration: written to the shared folder and cached.
 
