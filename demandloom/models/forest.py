@@ -1,174 +1,87 @@
-"""A random forest of deep regression trees, after Gieseke and Igel's top trees (KDD 2018).
+"""MLlib's random forest as an ensemble member."""
 
-Histograms suit the upper levels of a tree, where a few nodes hold many rows. Further down they outgrow the
-data, which is what makes MLlib's forest slow at depth 15. So a few trunks are grown from histograms until
-their leaves fit a task; the rows are then shuffled by leaf, and each task grows that leaf's subtrees.
-"""
-
-import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressor
 
-from demandloom.models.binning import Binning
-from demandloom.models.blocks import Block, Blocks, pack, unpack
+from demandloom.models.simple import MLlibMember
 from demandloom.models.training import MatrixModel, Member, TrainingData, Trial
-from demandloom.models.trees import Trees, add_to_histograms, best_splits, empty_histograms
 
-# Bounds the histograms that a task holds and sends.
-NODES_PER_PASS = 1024
+_DESCRIBED_STEP = re.compile(r"If \(feature (\d+) <= (\S+)\)|Else |Predict: (\S+)")
+
+
+class TreeArrays(NamedTuple):
+    """Node 0 is the root. A node sends a row to `low` up to its threshold, else to `high`; a leaf, to itself."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def parse(cls, description: str) -> "TreeArrays":
+        """Read an MLlib tree's `toDebugString`, which lists each node before its low and then its high side."""
+        nodes, unfinished = [], []
+        for feature, threshold, value in _DESCRIBED_STEP.findall(description):
+            place = len(nodes)
+            if feature:
+                nodes.append([int(feature), float(threshold), place + 1, None, 0.0])
+                unfinished.append(nodes[-1])
+            elif value:
+                nodes.append([0, 0.0, place, place, float(value)])
+            else:
+                unfinished.pop()[cls._fields.index("high")] = place
+        return cls(*map(np.array, zip(*nodes, strict=True)))
 
 
 @dataclass(frozen=True)
 class ForestModel(MatrixModel):
-    """Tree t follows trunk t % `trunk_count` to a leaf, and goes on at `entries[leaf, t // trunk_count]`."""
+    """The fitted trees as arrays, so that one task can blend them with other members month after month."""
 
-    binning: Binning
-    tree_count: int
-    trunk_count: int
-    trunks: Trees
-    entries: np.ndarray
-    subtrees: Trees
+    trees: Sequence[TreeArrays]
+    depth: int
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        bins = self.binning.apply(matrix)
-        leaves = [self.trunks.descend(bins, root) for root in range(self.trunk_count)]
-        summed = np.zeros(bins.shape[1])
-        for tree in range(self.tree_count):
-            subtree, trunk = divmod(tree, self.trunk_count)
-            summed += self.subtrees.value.take(self.subtrees.descend(bins, self.entries[leaves[trunk], subtree]))
-        return summed / self.tree_count
+        rows, summed = np.arange(matrix.shape[1]), np.zeros(matrix.shape[1])
+        for tree in self.trees:
+            node = np.zeros_like(rows)
+            for _ in range(self.depth):
+                is_low = matrix[tree.feature[node], rows] <= tree.threshold[node]
+                node = np.where(is_low, tree.low[node], tree.high[node])
+            summed += tree.value[node]
+        return summed / max(len(self.trees), 1)
 
 
 @dataclass(frozen=True)
 class RandomForest(Member):
-    """Bagged trees under squared error. Every trunk and every subtree has a bootstrap sample of its own."""
+    """Trees under squared error, each grown on a bootstrap sample of its own.
+
+    Each split chooses among the `features_per_split`, as MLlib names them. MLlib bounds the size of the children
+    rather than of the node, so each child must get half of `min_split_rows`, rounded up.
+    """
 
     trees: int = 100
     max_depth: int = 15
     min_split_rows: int = 5
-    trees_per_trunk: int = 10
-    task_rows: int = 50_000
-
-    @property
-    def trunk_count(self) -> int:
-        return math.ceil(self.trees / self.trees_per_trunk)
+    features_per_split: str = "onethird"
 
     def fit(self, data: TrainingData, trials: Sequence[Trial]) -> list[ForestModel]:
-        binning, blocks = data.binned_blocks(trials)
-        task_rows = max(min(self.task_rows, data.size // data.partitions), self.min_split_rows)
-
-        def fit_trial(trial: Trial) -> ForestModel:
-            trunks, levels_left = self._grow_trunks(blocks, len(data.features), trial, task_rows)
-            entries, subtrees = self._grow_subtrees(blocks, trial, trunks, levels_left)
-            return ForestModel(data.features, binning, self.trees, self.trunk_count, trunks, entries, subtrees)
-
-        return data.fit_side_by_side(trials, fit_trial)
-
-    def _grow_trunks(self, blocks: Blocks, features: int, trial: Trial, task_rows: int) -> tuple[Trees, np.ndarray]:
-        """Split all nodes above `task_rows`. Also returns the levels that a task may still grow below each node.
-
-        A large node that cannot be split, because its rows are alike, stays a leaf and is never gathered.
-        """
-        trunks = Trees.seedlings(self.trunk_count)
-        levels_left = np.full(self.trunk_count, self.max_depth)
-        waiting = trunks.leaves()
-        while len(waiting):
-            nodes, waiting = waiting[:NODES_PER_PASS], waiting[NODES_PER_PASS:]
-            (histograms,) = blocks.sum(partial(self._trunk_histograms, features, trial, trunks, nodes))
-            splits = best_splits(histograms)
-            chosen = np.flatnonzero(splits.gain)
-            children = len(trunks.left) + np.arange(2 * len(chosen))
-            trunks = trunks.grown(nodes, splits, chosen)
-            trunks = trunks._replace(depth=min(trunks.depth, self.max_depth))
-            levels_left = np.append(levels_left, np.repeat(levels_left[nodes[chosen]] - 1, 2))
-            levels_left[nodes] = 0
-            too_large = splits.take(chosen).child_sums().imag > task_rows
-            waiting = np.append(waiting, children[too_large & (levels_left[children] > 0)])
-        return trunks, levels_left
-
-    def _trunk_histograms(
-        self, features: int, trial: Trial, trunks: Trees, nodes: np.ndarray, blocks: Iterator[Block]
-    ) -> list[np.ndarray]:
-        histograms = empty_histograms(features, len(nodes))
-        slot_of_node = np.full(len(trunks.left), -1)
-        slot_of_node[nodes] = np.arange(len(nodes))
-        for block in blocks:
-            training = trial.training_rows(block)
-            bins, target = np.ascontiguousarray(block["features"][:, training]), block["target"][training]
-            random = _generator(trial, block["row_hash"])
-            for root in range(self.trunk_count):
-                draws, slots = random.poisson(size=len(target)), slot_of_node.take(trunks.descend(bins, root))
-                used = np.flatnonzero((draws > 0) & (slots >= 0))
-                add_to_histograms(histograms, bins.take(used, axis=1), slots[used], draws[used] * (target[used] + 1j))
-        return [histograms]
-
-    def _grow_subtrees(
-        self, blocks: Blocks, trial: Trial, trunks: Trees, levels_left: np.ndarray
-    ) -> tuple[np.ndarray, Trees]:
-        """Shuffle the rows to their leaf of every trunk and grow subtrees there. Other leaves lead to themselves."""
-
-        def rows_by_leaf(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            for block in partition:
-                training = trial.training_rows(block)
-                bins = np.ascontiguousarray(block["features"][:, training])
-                columns = {name: block[name][training] for name in ("row_hash", "target")}
-                columns["bins"] = _bytes_per_row(bins)
-                for root in range(self.trunk_count):
-                    leaves = trunks.descend(bins, root)
-                    yield pa.record_batch({"leaf": leaves, **columns}).filter(levels_left[leaves] > 0)
-
-        def grow(unsorted: pa.Table) -> pa.Table:
-            rows = unsorted.sort_by("row_hash")
-            leaf = rows["leaf"][0].as_py()
-            bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1).T.copy()
-            random = _generator(trial, np.array([leaf]))
-            subtrees = [
-                self._grow_subtree(bins, rows["target"].to_numpy(), levels_left[leaf], random)
-                for _ in range(self.trees_per_trunk)
-            ]
-            return pa.table({"leaf": [leaf], "subtrees": pack([subtrees])})
-
-        rows = blocks.to_rows(rows_by_leaf, "leaf long, row_hash long, target double, bins binary")
-        # The number of tasks is fixed, because adaptive execution would merge them by size and not by work.
-        by_leaf = rows.repartition(4 * blocks.partitions, "leaf").groupBy("leaf")
-        grown = by_leaf.applyInArrow(grow, "leaf long, subtrees binary").toArrow()
-        subtrees, starts = Trees.joined([trunks, *chain.from_iterable(unpack(grown["subtrees"]))])
-        entries = np.repeat(np.arange(len(trunks.left))[:, None], self.trees_per_trunk, axis=1)
-        entries[grown["leaf"].to_numpy()] = starts[1:].reshape(-1, self.trees_per_trunk)
-        return entries, subtrees
-
-    def _grow_subtree(self, bins: np.ndarray, target: np.ndarray, levels: int, random: np.random.Generator) -> Trees:
-        """One tree on a bootstrap sample of a leaf's rows. Rows drop out as soon as their node is final."""
-        rows, draws = np.unique(random.integers(len(target), size=len(target)), return_counts=True)
-        bins, statistics = bins.take(rows, axis=1), draws * (target[rows] + 1j)
-        tree, node_of_row = Trees.seedlings(), np.zeros(len(rows), int)
-        tree.value[0] = statistics.real.sum() / draws.sum()
-        for _ in range(levels):
-            is_open = np.bincount(node_of_row) >= self.min_split_rows
-            nodes, used = np.flatnonzero(is_open), np.flatnonzero(is_open[node_of_row])
-            if not len(nodes):
-                break
-            bins, statistics, node_of_row = bins.take(used, axis=1), statistics[used], node_of_row[used]
-            histograms = empty_histograms(len(bins), len(nodes))
-            add_to_histograms(histograms, bins, (np.cumsum(is_open) - 1).take(node_of_row), statistics)
-            splits = best_splits(histograms)
-            tree = tree.grown(nodes, splits, np.flatnonzero(splits.gain))
-            below = tree.descend(bins, node_of_row, levels=1)
-            moved = np.flatnonzero(below != node_of_row)
-            bins, statistics, node_of_row = bins.take(moved, axis=1), statistics[moved], below[moved]
-        return tree
-
-
-def _bytes_per_row(bins: np.ndarray) -> pa.Array:
-    features, rows = bins.shape
-    return pa.Array.from_buffers(pa.binary(features), rows, [None, pa.py_buffer(bins.T.tobytes())]).cast(pa.binary())
-
-
-def _generator(trial: Trial, identity: np.ndarray) -> np.random.Generator:
-    """Random numbers that are the same in every pass and on every retry of a task."""
-    return np.random.default_rng([trial.seed, *identity[:1].view(np.uint64).tolist()])
+        if not data.size:
+            return [ForestModel(data.features, [], 0)] * len(trials)
+        regressor = RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=(self.min_split_rows + 1) // 2,
+            featureSubsetStrategy=self.features_per_split,
+            # Otherwise every task of every level receives all trees so far.
+            cacheNodeIds=True,
+            maxMemoryInMB=128,
+        )
+        forests = (fitted.regressor for fitted in MLlibMember(regressor).fit(data, trials))
+        described = ([TreeArrays.parse(tree.toDebugString) for tree in forest.trees] for forest in forests)
+        return [ForestModel(data.features, trees, self.max_depth) for trees in described]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from demandloom.models.ensemble import Backtest, Blend, Ensemble, cross_validate, fold_trial, predict_held_out
 from demandloom.models.presets import TRAINED_MEMBERS, MembersByLevel
 from demandloom.models.recursion import recursive_forecast
+from demandloom.models.store import ModelStore
 from demandloom.models.training import Member, TrainingData
 from demandloom.operators.combining import stack_labelled
 from demandloom.operators.panels import feature_correlations, feature_panel, upcoming_features
@@ -24,7 +25,7 @@ from demandloom.plans.analysis import write_reports
 from demandloom.reports import dimensions, quantities, temporal
 from demandloom.reports.rollups import SalesRollups
 from demandloom.session import run_concurrently
-from demandloom.settings import Calendar, FeatureSettings, FoldSettings
+from demandloom.settings import Calendar, FeatureSettings, FoldSettings, TrainingSettings
 from demandloom.sources.schemas import PRODUCTS, SALES, TEMPLATE
 from demandloom.sources.sinks import OutputFolder
 from demandloom.sources.tables import read_table
@@ -37,7 +38,10 @@ class LevelSwitchedOffError(ValueError):
 
 @dataclass(frozen=True)
 class ForecastConfig:
-    """Everything that shapes a forecast. Leave a level out of `levels` to switch it off."""
+    """Everything that shapes a forecast. Leave a level out of `levels` to switch it off.
+
+    Runs that share a `store` do not repeat each other's fits.
+    """
 
     calendar: Calendar = Calendar()
     features: FeatureSettings = FeatureSettings()
@@ -45,6 +49,8 @@ class ForecastConfig:
     strategy: Blend = Blend.WEIGHTED_AVERAGE
     levels: tuple[Level, ...] = LEVELS
     members: MembersByLevel = field(default_factory=lambda: TRAINED_MEMBERS)
+    training: TrainingSettings = TrainingSettings()
+    store: ModelStore | None = None
 
 
 @dataclass(frozen=True)
@@ -93,13 +99,17 @@ class Forecaster:
         """The template with the `quantity` of each cell. Only the series that it asks for are forecast."""
         require_levels(template, self._config)
         routed = route_template(template)
+        return fill_template(routed, materialize(self.forecasts(routed)), self._config.calendar)
+
+    def forecasts(self, routed: DataFrame | None = None) -> DataFrame:
+        """The horizon's months as a `forecast` array, for all series or those that a routed template asks for."""
 
         def forecast(tested: _TestedLevel) -> DataFrame:
-            wanted = requested_series(tested.series, routed, tested.level)
+            wanted = tested.series if routed is None else requested_series(tested.series, routed, tested.level)
             months = recursive_forecast(wanted, tested.ensemble, self._config.calendar, self._config.features)
             return months.select(*tested.level.keys, "forecast")
 
-        return fill_template(routed, self._for_each_level(forecast), self._config.calendar)
+        return self._for_each_level(forecast)
 
     def _for_each_level(self, step: Callable[[_TestedLevel], DataFrame]) -> DataFrame:
         def run(tested: _TestedLevel) -> DataFrame:
@@ -122,7 +132,8 @@ def backtested(sales: DataFrame, master: DataFrame, config: ForecastConfig = For
         def test(level: Level) -> _TestedLevel:
             series = _model_series(level, demand, master, config)
             data = caches.enter_context(_training_data(series, level, config))
-            return _TestedLevel(level, series, cross_validate(data, config.members[level.name], folds), config)
+            backtest = cross_validate(data, config.members[level.name], folds, config.store)
+            return _TestedLevel(level, series, backtest, config)
 
         levels = run_concurrently(sales.sparkSession, {level.name: partial(test, level) for level in config.levels})
         yield Forecaster(sales.sparkSession, levels, config)
@@ -181,7 +192,7 @@ def _model_series(level: Level, demand: DataFrame, master: DataFrame, config: Fo
 
 def _training_data(series: DataFrame, level: Level, config: ForecastConfig) -> TrainingData:
     panel = feature_panel(series, level, config.calendar, config.features)
-    return TrainingData(panel, level.keys, level.categorical_features)
+    return TrainingData(panel, level.keys, level.categorical_features, config.training)
 
 
 def _write_input_review(data: SalesRollups, config: ForecastConfig, output: OutputFolder) -> None:

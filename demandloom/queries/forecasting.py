@@ -1,10 +1,12 @@
 """Queries that train demand models and fill the forecast template."""
 
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.models.presets import QUICK_MEMBERS, RULE_MEMBERS, TRAINED_MEMBERS, boosted_only
+from demandloom.models.presets import RULE_MEMBERS, TRAINED_MEMBERS, boosted_only
+from demandloom.models.store import ModelStore
 from demandloom.operators import template
 from demandloom.operators.scoring import horizon_accuracy, score_forecast
 from demandloom.operators.series import CATEGORY, PRODUCT, SERIES_ATTRIBUTES, Level
@@ -15,9 +17,8 @@ from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, TEMPLATE
 from demandloom.sources.tables import load, table_path
 from demandloom.workspace import scratch_folder
 
-# The ensemble queries fit 32 models while the caller waits, so they use the quick preset. The single-model
-# queries, and `run_forecast` by default, use the full settings.
-ENSEMBLE = ForecastConfig(members=QUICK_MEMBERS)
+# The ensemble queries are views of one training run, so within a process they share its fitted models.
+ENSEMBLE = ForecastConfig(members=TRAINED_MEMBERS, store=ModelStore())
 BASELINE = ForecastConfig(members=RULE_MEMBERS)
 
 
@@ -107,7 +108,7 @@ def baseline_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return _forecast(spark, data_dir, BASELINE)
 
 
-BASELINE_RECURSIVE_FORECAST_SQL = f"""
+BASELINE_MONTHS_SQL = f"""
     WITH RECURSIVE weights AS (
         SELECT level, list(if(weight > 0.001, weight, 0) ORDER BY member) AS w
         FROM ({BASELINE_BACKTEST_WEIGHTS_SQL}) GROUP BY 1),
@@ -118,9 +119,11 @@ BASELINE_RECURSIVE_FORECAST_SQL = f"""
         SELECT level, market, item, (date + INTERVAL 1 MONTH)::DATE,
                q || [round_even(w[1] * q[-1] + w[2] * q[-12] + w[3] * ((q[-1] + q[-2] + q[-3]) / 3), 0)]
         FROM steps JOIN weights USING (level) WHERE date < DATE '2025-10-01')
-    SELECT id, unique_code, date, coalesce(q[-1], 0) AS quantity
-    FROM ({ROUTE_TEMPLATE_SQL})
-    LEFT JOIN (SELECT * FROM steps WHERE date >= DATE '2024-11-01') USING (level, market, item, date)"""
+    SELECT level, market, item, date, q[-1] AS quantity FROM steps WHERE date >= DATE '2024-11-01'"""
+
+BASELINE_RECURSIVE_FORECAST_SQL = f"""
+    SELECT id, unique_code, date, coalesce(quantity, 0) AS quantity
+    FROM ({ROUTE_TEMPLATE_SQL}) LEFT JOIN ({BASELINE_MONTHS_SQL}) USING (level, market, item, date)"""
 
 
 def baseline_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +168,7 @@ def ensemble_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each boosted member's best round per fold, and from those its round count for the refit."""
-    with _backtested(spark, data_dir, ForecastConfig(members=boosted_only(ENSEMBLE.members))) as forecaster:
+    with _backtested(spark, data_dir, replace(ENSEMBLE, members=boosted_only(ENSEMBLE.members))) as forecaster:
         return forecaster.boosting_rounds()
 
 

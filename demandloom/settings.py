@@ -1,6 +1,7 @@
-"""Calendar, feature and backtest settings."""
+"""Calendar, feature, training and backtest settings."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -56,6 +57,22 @@ class FeatureSettings:
         return max(*self.lags, *self.windows, ZERO_COUNT_MONTHS, SALE_PROBABILITY_MONTHS)
 
 
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How training rows are laid out. Both settings shape the models, so neither follows the cluster.
+
+    The net trains on each of the `shards` apart and averages the results. Boosted trees cut a numeric feature into
+    at most `numeric_bins`; a categorical one has a bin for each of its codes.
+    """
+
+    shards: int | None = None
+    numeric_bins: int = 64
+
+    def shards_for(self, rows: int) -> int:
+        """By default the number of shards grows with their size, until they hold a million rows each."""
+        return self.shards or max(2, math.ceil(math.sqrt(rows / 6000)), math.ceil(rows / 1_000_000))
+
+
 @dataclass(frozen=True)
 class Fold:
     """Train on all months up to `train_end`, validate on `val_start` to `val_end`."""
