@@ -24,10 +24,13 @@ class ErrorMetric:
 
     def pooled(self, actual: str, forecast: str) -> Column:
         """Aggregate: the error over all rows of the group."""
-        miss = F.sum(F.abs(F.col(actual) - F.col(forecast)))
-        bias = F.abs(F.sum(actual) - F.sum(forecast))
-        volume = F.sum(F.abs(actual)) + self.forecast_weight * F.sum(F.abs(forecast))
-        return (miss + self.bias_weight * bias) / (volume + self.epsilon)
+        miss, volumes = F.abs(F.col(actual) - F.col(forecast)), (F.abs(actual), F.abs(forecast))
+        return self.of_sums(*map(F.sum, (actual, forecast, miss, *volumes)))
+
+    def of_sums(self, actual: Column, forecast: Column, miss: Column, volume: Column, planned: Column) -> Column:
+        """The error from the sums of y, p, |y - p|, |y| and |p|."""
+        penalty = miss + self.bias_weight * F.abs(actual - forecast)
+        return penalty / (volume + self.forecast_weight * planned + self.epsilon)
 
     def of_series(self, actual: str, forecast: str) -> Column:
         """Aggregate: as `pooled`, but a series without sales has 1, or null if none were forecast either."""

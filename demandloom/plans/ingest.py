@@ -1,26 +1,44 @@
-"""Jobs that take in delivered CSV files."""
+"""Jobs that take in CSV files."""
 
 import uuid
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.operators.combining import lookup_join
 from demandloom.operators.preparation import monthly_demand
+from demandloom.session import run_concurrently
 from demandloom.sources.deliveries import parse_deliveries
-from demandloom.sources.schemas import SALES, Table
+from demandloom.sources.schemas import DELIVERY_KINDS, SALES, Table
 from demandloom.sources.sinks import OutputFolder
-from demandloom.sources.stored import StoredTable
+from demandloom.sources.stored import LatestTable, SummedTable
+from demandloom.sources.tables import read_table
 from demandloom.workspace import materialize
 
 
-def load_deliveries(files: DataFrame, table: Table, output_dir: str) -> DataFrame:
+def convert_inputs(spark: SparkSession, paths: Mapping[str, str], output_dir: str) -> dict[str, DataFrame]:
+    """Store the CSV at each kind's path ('sales', 'products', 'template') as its typed table, and return these.
+
+    Records stay whole when quoted fields hold line breaks, and any empty field becomes null. Nothing is replaced
+    unless all inputs can be read.
+    """
+    as_given = {kind: replace(DELIVERY_KINDS[kind], required=()) for kind in paths}
+    readers = {kind: partial(read_table, spark, paths[kind], table) for kind, table in as_given.items()}
+    tables, output = run_concurrently(spark, readers), OutputFolder(output_dir)
+    return {kind: output.write_parquet(f"{DELIVERY_KINDS[kind].name}.parquet", rows) for kind, rows in tables.items()}
+
+
+def load_deliveries(lines: DataFrame, table: Table, output_dir: str) -> DataFrame:
     """Write the valid records as the typed table `<table>`, and set the others aside in `<table>_rejected`.
 
     Both keep the `file_name`; rejected records also keep their text and the columns at fault. Returns all
     records as they read back, with `is_valid`.
     """
     output, columns = OutputFolder(output_dir), ["file_name", *table.columns]
-    records = parse_deliveries(files, table).persist()
+    records = parse_deliveries(lines, table).persist()
     try:
         valid = output.write_parquet(table.name, records.where("is_valid").select(*columns))
         rejected = output.write_parquet(f"{table.name}_rejected", records.where("not is_valid"))
@@ -32,43 +50,46 @@ def load_deliveries(files: DataFrame, table: Table, output_dir: str) -> DataFram
 class DeliveredDemand:
     """Stored monthly demand that starts from the sales history and takes in each delivered file exactly once.
 
-    A merge rewrites only the months that it touches. Its receipt, the names of its files and their rejected
-    records, is written first and counts from the moment the table's update is committed.
+    A merge writes only the sums of its own files. Its receipt, the names of those files and their rejected records,
+    is written first and counts from the moment the table's update is committed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._receipts = f"{path}/receipts"
-        self.table = StoredTable(
-            spark,
-            path,
-            "market string, product_code string, date date, quantity double, history_rows long, delivered_rows long",
-            keys=["market", "product_code", "date"],
-            partition=F.col("date"),
-        )
+        counts = "quantity double, history_rows long, delivered_rows long"
+        cells = f"market string, product_code string, date date, {counts}"
+        self.table = SummedTable(spark, path, cells, keys=["market", "product_code", "date"])
+        self._merged = LatestTable(spark, f"{path}/merged", "file_name string, receipt string", keys=["file_name"])
 
     def initialize(self, sales: DataFrame) -> None:
         """Store the monthly demand of the history, unless the table already exists."""
         if not self.table.progress:
             history = monthly_demand(sales).withColumnRenamed("row_count", "history_rows")
-            self.table.replace_partitions(history.withColumn("delivered_rows", F.lit(0)), {"receipts": []})
+            self.table.update(history.withColumn("delivered_rows", F.lit(0)), {"receipt": None})
 
-    def merge(self, files: DataFrame) -> None:
-        """Add the valid records of those sales files (`file_name`, `content`) that were not merged before."""
+    def merge(self, lines: DataFrame) -> None:
+        """Add the valid records among the lines of those sales files that were not merged before."""
         if not self.table.progress:
             raise RuntimeError("The demand table must be initialized before deliveries are merged into it")
-        receipts = self.table.progress["receipts"]
-        if receipts:
-            merged = self._spark.read.parquet(*(f"{self._receipts}/{receipt}/files" for receipt in receipts))
-            files = files.join(merged, "file_name", "left_anti")
-        new_files = materialize(files.select("file_name", "content").dropDuplicates(["file_name"]))
-        if new_files.isEmpty():
+        if self.table.progress["receipt"]:
+            offered_again = self.merged_files().join(lines.select("file_name").distinct(), "file_name", "left_semi")
+            lines = lookup_join(lines, materialize(offered_again), ["file_name"]).where(F.isnull("receipt"))
+        if lines.isEmpty():
             return
 
         receipt = uuid.uuid4().hex
         output = OutputFolder(f"{self._receipts}/{receipt}")
-        records = materialize(parse_deliveries(new_files, SALES))
-        output.write_parquet("files", new_files.select("file_name"))
+        records = materialize(parse_deliveries(lines, SALES))
+        output.write_parquet("files", lines.select("file_name").distinct())
         output.write_parquet("rejected", records.where("not is_valid"))
         delivered = monthly_demand(records.where("is_valid")).withColumnRenamed("row_count", "delivered_rows")
-        self.table.add(delivered.withColumn("history_rows", F.lit(0)), {"receipts": [*receipts, receipt]})
+        self.table.update(delivered.withColumn("history_rows", F.lit(0)), {"receipt": receipt})
+
+    def merged_files(self) -> DataFrame:
+        """Every merged `file_name` with its `receipt`. The table names only the latest, which is filed here first."""
+        latest = self.table.progress.get("receipt")
+        if latest != self._merged.progress.get("receipt"):
+            names = self._spark.read.parquet(f"{self._receipts}/{latest}/files")
+            self._merged.update(names.withColumn("receipt", F.lit(latest)), {"receipt": latest})
+        return self._merged.read()

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from demandloom.plans.ingest import DeliveredDemand, load_deliveries
 from demandloom.queries.common import ENRICHED_SQL, MONTH_SQL
 from demandloom.queries.scoring import ERROR_SQL, PAIRS_SQL, VOLUMES_SQL
+from demandloom.sources.deliveries import delivered_lines
 from demandloom.sources.schemas import ACTUALS, DELIVERED_FILES, DELIVERY_KINDS, PRODUCTS, SALES, SUBMISSIONS, Table
 from demandloom.sources.tables import load, stream_table, table_path
 from demandloom.streaming.accuracy import ForecastErrorStream
-from demandloom.streaming.job import small_state_session
 from demandloom.streaming.sales import CategoryFeatureStream, MonthlyDemandStream, SalesQualityStream
 from demandloom.workspace import scratch_folder
 
 
 def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return load(spark, data_dir, DELIVERED_FILES).where(F.col("kind") == kind)
+    return delivered_lines(load(spark, data_dir, DELIVERED_FILES).where(F.col("kind") == kind))
 
 
 def _load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -93,7 +93,7 @@ STREAM_SALES_QUALITY_SQL = f"""
 def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the actuals as a stream into each submission's pooled error per market."""
     job = ForecastErrorStream(spark, scratch_folder(spark, "forecast-error"), load(spark, data_dir, SUBMISSIONS))
-    return job.catch_up(_stream(small_state_session(spark), data_dir, ACTUALS))
+    return job.catch_up(_stream(spark, data_dir, ACTUALS))
 
 
 STREAM_FORECAST_ERROR_SQL = f"""

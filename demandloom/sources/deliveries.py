@@ -1,38 +1,74 @@
-"""Delivered CSV files, where every file has its own column order and any record may be broken."""
+"""Delivered CSV files, where every file has its own column order and any record may be broken.
 
-from pyspark.sql import DataFrame, SparkSession
+Deliveries travel as lines: a `file_name`, that file's `header` and a `record`. One line of each file has a null
+record, so that a file without records is still known.
+"""
+
+import re
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.parsing import csv_fields, csv_text, parse_as
+from demandloom.operators.combining import lookup_join
+from demandloom.sources.filesystem import SharedPath
 from demandloom.sources.schemas import Table
+from demandloom.workspace import materialize
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-BYTE_ORDER_MARK = "\ufeff"
+
+class ConflictingDeliveryError(ValueError):
+    """One file name comes with two contents, and taking either would lose the other."""
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file of a folder or pattern: `file_name` and its whole text as `content`."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_name"), F.col("value").alias("content"))
+    """The lines of a file, folder or pattern. A large file is read by many tasks.
+
+    A file is named by its path below the inbox, which is the folder before the first wildcard.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    record = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}|\r\z", "").alias("record")
+    lines = materialize(text.select(_name_in_inbox(spark, path), place, record).where("record != ''"))
+    first_lines = lines.groupBy("file_name").agg(
+        F.min("place").alias("top"), _header(F.min_by("record", "place")).alias("header")
+    )
+    below_header = F.when(F.col("place") != F.col("top"), F.col("record")).alias("record")
+    return lookup_join(lines, materialize(first_lines), ["file_name"]).select("file_name", "header", below_header)
+
+
+def delivered_lines(files: DataFrame) -> DataFrame:
+    """The lines of files that a table holds as `file_name` and `content`. A repeated file counts once."""
+    differ = F.expr("min(xxhash64(content)) < max(xxhash64(content)) AS differ")
+    repeated = files.groupBy("file_name").agg(F.count("*").alias("copies"), differ).where("copies > 1")
+    if worst := repeated.orderBy(F.desc("differ")).first():
+        if worst.differ:
+            raise ConflictingDeliveryError(f"{worst.file_name} was delivered with different contents")
+        once = files.join(repeated, "file_name", "left_semi").dropDuplicates(["file_name"])
+        files = files.join(repeated, "file_name", "left_anti").unionByName(once)
+    lines = F.array_remove(F.split(F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", ""), r"\r?\n"), "")
+    headed = files.select("file_name", lines.alias("lines")).withColumn("header", _header(F.get("lines", 0)))
+    numbered = headed.select("file_name", "header", F.posexplode_outer("lines").alias("place", "record"))
+    return numbered.select("file_name", "header", F.when(F.col("place") > 0, F.col("record")).alias("record"))
 
 
-def parse_deliveries(files: DataFrame, table: Table) -> DataFrame:
-    """Turn files (`file_name`, `content`) into typed records, taking columns by each file's own header.
+def parse_deliveries(lines: DataFrame, table: Table) -> DataFrame:
+    """Turn lines into typed records, taking columns by each file's own header.
 
     Beside `file_name` and the table's columns, a row has the `record` as delivered, its `problems` (the
     columns that are unreadable, or required and empty) and `is_valid`. Unreadable values are null.
     """
-    lines = F.array_remove(F.split(F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", ""), r"\r?\n"), "")
-    headed = files.select("file_name", lines.alias("lines")).withColumn(
-        "header", F.transform(csv_fields(F.get("lines", 0)), csv_text)
-    )
-    places = F.struct(
-        *((F.array_position("header", table.heading(name)).cast("int") - 1).alias(name) for name in table.columns)
-    )
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("header", table.heading(name)).cast("int") - 1)
+
     records = (
-        headed.select("file_name", "lines", places.alias("place"))
-        .select("file_name", "place", F.explode(F.slice("lines", 2, F.size("lines"))).alias("record"))
+        lines.dropna(subset="record")
         .withColumn("fields", csv_fields(F.col("record")))
-        .withColumns({f"{name}_text": csv_text(F.get("fields", f"place.{name}")) for name in table.columns})
+        .withColumns({f"{name}_field": field(name) for name in table.columns})
+        .withColumns({f"{name}_text": csv_text(F.col(f"{name}_field")) for name in table.columns})
         .withColumns({name: parse_as(F.col(f"{name}_text"), kind) for name, kind in table.columns.items()})
     )
     problems = (
@@ -41,3 +77,14 @@ def parse_deliveries(files: DataFrame, table: Table) -> DataFrame:
     )
     checked = records.select("file_name", *table.columns, "record", F.concat_ws(",", *problems).alias("problems"))
     return checked.withColumn("is_valid", F.col("problems") == "")
+
+
+def _header(line: Column) -> Column:
+    return F.transform(csv_fields(line), csv_text)
+
+
+def _name_in_inbox(spark: SparkSession, path: str) -> Column:
+    inbox = SharedPath(spark, "/".join(takewhile(lambda part: not re.search(r"[*?\[{]", part), path.split("/"))) or ".")
+    depth = len(re.findall("[^/]+", inbox.uri())) - inbox.is_file()
+    below = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")

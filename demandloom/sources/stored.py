@@ -1,7 +1,8 @@
-"""Parquet tables that incremental jobs update partition by partition, all or nothing."""
+"""Parquet tables that incremental jobs update at a cost that follows the update, all or nothing."""
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
@@ -9,97 +10,116 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandloom.operators.combining import stack
 from demandloom.sources.filesystem import SharedPath
-from demandloom.workspace import materialize
 
-_PARTITION_PREFIX = "part="
+BUCKETS = 16
 
+# A segment is merged with all newer ones once these hold this share of its size. So the number of segments, and
+# the number of times that a row is rewritten, grow with the logarithm of the table's size.
+MERGE_SHARE = 0.5
 
-def hash_bucket(*keys: str, buckets: int = 8) -> Column:
-    """A partition for tables that have no natural one."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
+class StoredTable(ABC):
+    """One row per key, kept as segments that are combined when they are read.
 
-class StoredTable:
-    """A table split by a `partition` expression with few values, such as the month.
-
-    An update writes the partitions that it changes to a new folder, then publishes a small manifest that names
-    the current folder of each partition. Overwriting in place would lose or double rows if the job stopped
-    halfway. The manifest also holds the writer's `progress`, so data and progress are committed together.
+    An update writes its own rows as a new segment, then publishes a small manifest that names the current
+    segments. The manifest also holds the writer's `progress`, so data and progress are committed together. With
+    `lookup_keys`, segments are split into `buckets` by their hash; an existing table keeps its own number of them.
     There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        lookup_keys: Sequence[str] = (),
+        buckets: int = BUCKETS,
+    ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
-        self._partition = partition.cast("string").alias("part")
+        self._lookup_keys = list(lookup_keys)
         published = (name for name in (self._root / "manifests").children() if name.endswith(".json"))
         self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
+        self._buckets = self._manifest().get("buckets", buckets)
 
     @property
     def progress(self) -> dict[str, Any]:
         """What the last update recorded; empty before the first."""
         return self._manifest()["progress"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some partitions."""
-        current = self._manifest()["partitions"].items()
-        folders = [f"{self._root}/{folder}" for name, folder in current if partitions is None or name in partitions]
-        if folders:
-            return self._spark.read.schema(self._schema).parquet(*folders)
-        return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self._schema))
-
-    def read_last_changed(self) -> DataFrame:
-        """The rows of the partitions that the last update wrote."""
-        return self.read(self._manifest()["changed"])
-
-    def add(self, increments: DataFrame, progress: Mapping[str, Any]) -> None:
-        """Add amounts to the stored row of the same key, or insert them. `increments` has one row per key."""
-        rows = increments
-        if self._manifest()["partitions"]:
-            sums = (F.sum(name).alias(name) for name in self._schema.names if name not in self._keys)
-            rows = self.read(self._partitions_of(increments)).unionByName(increments).groupBy(*self._keys).agg(*sums)
-        self.replace_partitions(rows, progress)
-
-    def upsert(self, rows: DataFrame, progress: Mapping[str, Any]) -> None:
-        """Replace the stored row of the same key, or insert."""
-        rows = materialize(rows)
-        untouched = self.read(self._partitions_of(rows)).join(rows, self._keys, "left_anti")
-        self.replace_partitions(untouched.unionByName(rows), progress)
-
-    def replace_partitions(self, rows: DataFrame, progress: Mapping[str, Any]) -> None:
-        """Make `rows` the whole content of the partitions that they fall in."""
+    def read(self) -> DataFrame:
+        """The current rows."""
+        segments = self._manifest()["segments"]
+        return self._combined(self._scan(segments), segments)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose lookup keys occur in `wanted`, nulls included. Only their buckets are read."""
+        if not (segments := self._manifest()["segments"]):
+            return self._scan(segments)
+        probes = wanted.select(*self._lookup_keys).distinct()
+        rows = self._scan(segments, [row.bucket for row in probes.select(self._bucket()).distinct().collect()])
+        probes = probes.toDF(*(f"wanted_{key}" for key in self._lookup_keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self._lookup_keys]
+        return self._combined(rows.join(probes, same_key, "left_semi"), segments)
+
+    def update(self, rows: DataFrame, progress: Mapping[str, Any]) -> None:
+        """Take in `rows`, which has one row per key."""
         before = self._manifest()
         version = before["version"] + 1
-        folder = f"data/{version:010d}-{uuid.uuid4().hex}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema), self._partition)
-        # Rebalancing gives a large partition many files and lets small ones share a task.
-        typed.hint("rebalance", "part").write.partitionBy("part").parquet(str(self._root / folder))
-        written = {
-            name.removeprefix(_PARTITION_PREFIX): f"{folder}/{name}"
-            for name in (self._root / folder).children()
-            if name.startswith(_PARTITION_PREFIX)
-        }
-        manifest = {
-            "version": version,
-            "partitions": before["partitions"] | written,
-            "changed": list(written),
-            "progress": dict(progress),
-        }
-        draft = self._root / folder / "_manifest.json"
+        segments = before["segments"] | self._write(rows, version)
+        sizes = list(segments.values())
+        due = [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= MERGE_SHARE * size]
+        if due:
+            merged = list(segments)[due[0] :]
+            kept = {name: size for name, size in segments.items() if name not in merged}
+            segments = kept | self._write(self._combined(self._scan(merged), merged), version)
+        manifest = {"version": version, "buckets": self._buckets, "segments": segments, "progress": dict(progress)}
+        draft = self._root / f"manifests/{uuid.uuid4().hex}.draft"
         self._manifest_path(version).publish_text(json.dumps(manifest), draft)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned updates, for a retention policy to remove once no reader needs them."""
+        """Folders of merged or abandoned segments, for a retention policy to remove once no reader needs them."""
         manifest = self._manifest()
-        current = {folder.split("/")[1] for folder in manifest["partitions"].values()}
         finished = (name for name in (self._root / "data").children() if int(name.split("-")[0]) <= manifest["version"])
-        return [f"{self._root}/data/{name}" for name in finished if name not in current]
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row.part for row in rows.select(self._partition).distinct().collect()}
+        return [f"{self._root}/data/{name}" for name in finished if name not in manifest["segments"]]
+
+    @abstractmethod
+    def _combine(self, column: str) -> Column:
+        """Aggregate: a key's value from those of its segments, whose `age` is 0 for the newest."""
+
+    def _combined(self, rows: DataFrame, segments: Collection[str]) -> DataFrame:
+        if len(segments) > 1:
+            values = (name for name in self._schema.names if name not in self._keys)
+            rows = rows.groupBy(*self._keys).agg(*(self._combine(name).alias(name) for name in values))
+        return rows.select(*self._schema.names)
+
+    def _scan(self, segments: Collection[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        if not segments:
+            return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self._schema))
+        tables = (self._spark.read.schema(self._schema).parquet(f"{self._root}/data/{name}") for name in segments)
+        rows = stack(table.withColumn("age", F.lit(len(segments) - place)) for place, table in enumerate(tables, 1))
+        return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, int]:
+        """The new segment's number of rows by its name; nothing if it has none."""
+        name = f"{version:010d}-{uuid.uuid4().hex}"
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        if self._lookup_keys:
+            # Rebalancing gives a large bucket many files and lets small ones share a task.
+            writer = typed.select("*", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket")
+        else:
+            writer = typed.write
+        writer.parquet(f"{self._root}/data/{name}")
+        size = self._scan([name]).count()
+        return {name: size} if size else {}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup_keys), F.lit(self._buckets)).alias("bucket")
 
     def _manifest_path(self, version: int) -> SharedPath:
         return self._root / f"manifests/{version:010d}.json"
@@ -110,4 +130,18 @@ class StoredTable:
             self._version += 1
         if self._version:
             return json.loads(self._manifest_path(self._version).read_text())
-        return {"version": 0, "partitions": {}, "changed": [], "progress": {}}
+        return {"version": 0, "segments": {}, "progress": {}}
+
+
+class SummedTable(StoredTable):
+    """An update adds its amounts to those of the same key."""
+
+    def _combine(self, column: str) -> Column:
+        return F.sum(column)
+
+
+class LatestTable(StoredTable):
+    """An update replaces the row of the same key."""
+
+    def _combine(self, column: str) -> Column:
+        return F.min_by(column, "age")

@@ -1,11 +1,16 @@
 """Read input tables from Parquet or from CSV with a header, into their declared types."""
 
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.parsing import parse_as
 from demandloom.sources.filesystem import SharedPath
 from demandloom.sources.schemas import DAY, Table
+from demandloom.workspace import scratch_folder
 
 # Inner quotes are doubled, and blanks around a field are part of its text.
 CSV_DIALECT = {
@@ -18,6 +23,10 @@ _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 _TIME_OF_DAY = r"[ T]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
+class MalformedRecordError(ValueError):
+    """A CSV record has more or fewer fields than its header."""
+
+
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
@@ -28,18 +37,32 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: Table, multi_line: bool | None = None) -> DataFrame:
     """Read a CSV or Parquet file or folder, taking columns by name.
 
-    CSV is read strictly, one record per line: the job fails on an unreadable value, an empty key or files
-    whose headers disagree. Files of unknown quality belong in `sources.deliveries`, which sets such
-    records aside. A time of day after a date is ignored.
+    CSV is parsed once, into Parquet in the shared folder, and strictly: the job fails on a wrong number of fields,
+    an unreadable value, an empty key or files whose headers disagree. Files of unknown quality belong in
+    `sources.deliveries`, which sets such records aside. A time of day after a date is ignored.
+
+    Quoted fields may hold line breaks. Such a file cannot be split between tasks, so unless `multi_line` says
+    which it is, the text is first searched for a line that ends inside quotes.
     """
     if not _is_csv(spark, path):
         stored = spark.read.parquet(path)
-        return stored.select(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
-    text = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)
-    return text.select(*(_strictly_parsed(table, name) for name in table.columns))
+        typed = (F.col(table.heading(name)).cast(kind).alias(name) for name, kind in table.columns.items())
+        return stored.select(*typed)
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    strictly = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
+    text = spark.read.options(**CSV_DIALECT, **strictly, multiLine=multi_line).csv(path)
+    converted = scratch_folder(spark, table.name)
+    try:
+        text.select(*(_strictly_parsed(table, name) for name in table.columns)).write.parquet(converted)
+    except (Py4JJavaError, PySparkException) as error:
+        if record := re.search("Malformed CSV record: (.*)", str(error)):
+            raise MalformedRecordError(f"{path} has a record with a wrong number of fields: {record[1]}") from error
+        raise
+    return spark.read.schema(table.schema).parquet(converted)
 
 
 def stream_table(

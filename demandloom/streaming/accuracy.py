@@ -6,40 +6,56 @@ from pyspark.sql import functions as F
 from demandloom.functions.codes import code_parts
 from demandloom.functions.errors import ErrorMetric
 from demandloom.operators.scoring import scored_quantity
-from demandloom.sources.stored import StoredTable, hash_bucket
-from demandloom.streaming.job import StreamingJob
-from demandloom.workspace import materialize
+from demandloom.sources.stored import BUCKETS, LatestTable, SummedTable
+from demandloom.streaming.job import StreamingJob, is_pending
 
 _KEYS = ["submission_name", "market"]
 
+# What each pair adds to the running sums.
+_TERMS = {
+    "actual_qty": "actual",
+    "forecast_qty": "forecast",
+    "miss": "abs(actual - forecast)",
+    "actual_volume": "abs(actual)",
+    "forecast_volume": "abs(forecast)",
+}
+
 
 class ForecastErrorStream(StreamingJob):
-    """Each submission's pooled error per market. The state is a few running sums for each, kept by Spark."""
+    """Each submission's pooled error per market, from a few running sums for each.
+
+    The submissions are stored by id with the first batch, and later ones look up only the cells that they report.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, submissions: DataFrame, metric: ErrorMetric = ErrorMetric()
+        self,
+        spark: SparkSession,
+        folder: str,
+        submissions: DataFrame,
+        metric: ErrorMetric = ErrorMetric(),
+        buckets: int = BUCKETS,
     ) -> None:
-        figures = "pairs long, actual_qty double, forecast_qty double, error double"
-        schema = f"submission_name string, market string, {figures}"
-        super().__init__(folder, StoredTable(spark, f"{folder}/errors", schema, _KEYS, hash_bucket("market")))
+        pairs = "submission_name string, market string, pairs long"
+        figures = f"{pairs}, actual_qty double, forecast_qty double, error double"
+        super().__init__(folder, LatestTable(spark, f"{folder}/errors", figures, _KEYS))
+        sums = ", ".join([pairs, *(f"{name} double" for name in _TERMS)])
+        self._sums = SummedTable(spark, f"{folder}/sums", sums, _KEYS)
+        cells, keys = "submission_name string, id long, forecast double", ["submission_name", "id", "forecast"]
+        self._cells = SummedTable(spark, f"{folder}/cells", f"{cells}, count long", keys, ["id"], buckets)
         self._submissions = submissions
         self._metric = metric
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Stateful queries run without adaptive skew handling, so repeated cells are collapsed before the join.
-        planned = scored_quantity(self._submissions).alias("planned")
-        cells = materialize(self._submissions.dropna(subset="id").groupBy("submission_name", "id", planned).count())
-        market = F.coalesce(code_parts()["market"], F.lit("")).alias("market")
-        actuals = stream.select("id", market, scored_quantity(stream).alias("sold"))
-        pairs = actuals.join(cells, "id").withColumns(
-            {"actual": F.col("sold") * F.col("count"), "forecast": F.col("planned") * F.col("count")}
-        )
-        return pairs.groupBy(*_KEYS).agg(
-            F.sum("count").alias("pairs"),
-            F.sum("actual").alias("actual_qty"),
-            F.sum("forecast").alias("forecast_qty"),
-            self._metric.pooled("actual", "forecast").alias("error"),
-        )
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.upsert(batch, {"batch": batch_id})
+        if not self._cells.progress:
+            planned = scored_quantity(self._submissions).alias("forecast")
+            cells = self._submissions.dropna(subset="id").groupBy("submission_name", "id", planned).count()
+            self._cells.update(cells, {"batch": batch_id})
+        if is_pending(self._sums, batch_id):
+            market = F.coalesce(code_parts()["market"], F.lit("")).alias("market")
+            actuals = batch.select("id", market, scored_quantity(batch).alias("actual"))
+            pairs = actuals.join(self._cells.matching(actuals), "id").groupBy(*_KEYS)
+            sums = (F.sum(F.expr(term) * F.col("count")).alias(name) for name, term in _TERMS.items())
+            self._sums.update(pairs.agg(F.sum("count").alias("pairs"), *sums), {"batch": batch_id})
+        if is_pending(self.result, batch_id):
+            error = self._metric.of_sums(*map(F.col, _TERMS))
+            self.result.update(self._sums.read().withColumn("error", error), {"batch": batch_id})

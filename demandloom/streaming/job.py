@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.sources.stored import StoredTable
@@ -19,10 +19,6 @@ class StreamingJob(ABC):
         self.folder = folder
         self.result = result
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, before batches reach `apply_batch`."""
-        return stream
-
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Update the stored tables. After a stop Spark offers the last batch again, which must change nothing."""
@@ -30,7 +26,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as '10 minutes'; without one, stop after what has arrived so far."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        writer = stream.writeStream.foreachBatch(self.apply_batch)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -39,13 +35,6 @@ class StreamingJob(ABC):
         return self.result.read()
 
 
-def small_state_session(spark: SparkSession) -> SparkSession:
-    """A session for a stream with little state. Every shuffle partition commits a state store in every batch."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return session
-
-
 def is_pending(table: StoredTable, batch_id: int) -> bool:
     """Whether a table has yet to take in a batch."""
     last = table.progress.get("batch", -1)

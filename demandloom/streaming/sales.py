@@ -1,4 +1,4 @@
-"""Tables that follow sales as they arrive."""
+"""Tables that follow sales as they arrive. A batch writes only the keys that it changes."""
 
 from dataclasses import replace
 
@@ -8,38 +8,38 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import month_start
 from demandloom.functions.features import lag_features, rolling_means
 from demandloom.functions.numeric import total
-from demandloom.operators.combining import lookup_join
+from demandloom.operators.combining import lookup_join, stack
 from demandloom.operators.panels import upcoming_features
-from demandloom.operators.preparation import clean_sales, distinct_products, enrich_sales, monthly_demand
+from demandloom.operators.preparation import distinct_products, monthly_demand
 from demandloom.operators.profiling import count_copies
-from demandloom.operators.series import CATEGORY, PRODUCT, categorized, category_breadth, demand_series
+from demandloom.operators.series import CATEGORY, PRODUCT, categorized, demand_series
 from demandloom.settings import Calendar, FeatureSettings, shift_month
 from demandloom.sources.schemas import SALES
-from demandloom.sources.stored import StoredTable, hash_bucket
+from demandloom.sources.stored import BUCKETS, LatestTable, SummedTable
 from demandloom.streaming.job import StreamingJob, is_pending
+from demandloom.workspace import materialize
 
 _QUALITY_COUNTS = ("row_count", "duplicate_rows", "null_rows", "negative_rows", "zero_rows", "unlisted_rows")
 
 
 class MonthlyDemandStream(StreamingJob):
-    """Demand per market, product and month. A batch rewrites only the months in which it has sales."""
+    """Demand per market, product and month. A batch adds its own sums without reading the stored ones."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "market string, product_code string, date date, quantity double, row_count long"
-        keys = ["market", "product_code", "date"]
-        super().__init__(folder, StoredTable(spark, f"{folder}/demand", schema, keys, F.col("date")))
+        super().__init__(folder, SummedTable(spark, f"{folder}/demand", schema, [*PRODUCT.keys, "date"]))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if is_pending(self.result, batch_id):
-            self.result.add(monthly_demand(batch), {"batch": batch_id})
+            self.result.update(monthly_demand(batch), {"batch": batch_id})
 
 
 class CategoryFeatureStream(StreamingJob):
     """Each market and category's breadth, lags and rolling means for the first month to forecast.
 
-    Batches add to the categories' monthly demand and to the list of products seen in each market. Features
+    Batches add to the categories' monthly demand and to the products and brands seen in each market. Features
     are derived from these by the operators that build the training panel, so those that are served cannot
-    drift from those that were learned. The calendar may move on between runs.
+    drift from those that were learned. If the calendar has moved on since the last run, all are derived anew.
     """
 
     def __init__(
@@ -49,42 +49,45 @@ class CategoryFeatureStream(StreamingJob):
         master: DataFrame,
         calendar: Calendar = Calendar(),
         settings: FeatureSettings = FeatureSettings(),
+        buckets: int = BUCKETS,
     ) -> None:
+        series, keys = "market string, category string", CATEGORY.keys
         breadth = [f"{name} long" for name in CATEGORY.static_features]
         recent = [f"{name} double" for name in lag_features(settings.lags) | rolling_means(settings.windows)]
-        schema = ", ".join(["market string, category string", *breadth, *recent])
-        super().__init__(folder, StoredTable(spark, f"{folder}/features", schema, CATEGORY.keys, hash_bucket("market")))
-        self._products = StoredTable(
-            spark,
-            f"{folder}/products",
-            "market string, product_code string, count long",
-            keys=PRODUCT.keys,
-            partition=hash_bucket("market"),
-        )
-        self._months = StoredTable(
-            spark,
-            f"{folder}/months",
-            "market string, category string, date date, quantity double",
-            keys=[*CATEGORY.keys, "date"],
-            partition=F.year("date"),
-        )
+        super().__init__(folder, LatestTable(spark, f"{folder}/features", ", ".join([series, *breadth, *recent]), keys))
+        sightings = "market string, product_code string, count long"
+        brands, months = f"{series}, brand string, count long", f"{series}, date date, quantity double"
+        self._products = SummedTable(spark, f"{folder}/products", sightings, PRODUCT.keys, PRODUCT.keys, buckets)
+        self._brands = SummedTable(spark, f"{folder}/brands", brands, [*keys, "brand"], keys, buckets)
+        self._months = SummedTable(spark, f"{folder}/months", months, [*keys, "date"], keys, buckets)
         self._master = master
         self._settings = settings
         first_needed = shift_month(calendar.forecast_start, -settings.lookback)
         self._calendar = replace(calendar, start=max(calendar.start, first_needed))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        sold, progress = materialize(categorized(monthly_demand(batch), self._master)), {"batch": batch_id}
         if is_pending(self._products, batch_id):
-            self._products.add(batch.groupBy(*PRODUCT.keys).count(), {"batch": batch_id})
+            seen = sold.select(*PRODUCT.keys, "category", "brand").distinct()
+            new = materialize(seen.join(self._products.matching(seen), PRODUCT.keys, "left_anti"))
+            # Brands go first: once the products are stored, they no longer look new.
+            if is_pending(self._brands, batch_id):
+                self._brands.update(new.groupBy(*CATEGORY.keys, "brand").count(), progress)
+            self._products.update(new.withColumn("count", F.lit(1)), progress)
         if is_pending(self._months, batch_id):
-            sales = enrich_sales(clean_sales(batch), self._master, ["category"]).dropna(subset="category")
-            months = sales.groupBy(*CATEGORY.keys, "date").agg(total("quantity").alias("quantity"))
-            self._months.add(months, {"batch": batch_id})
+            self._months.update(sold.groupBy(*CATEGORY.keys, "date").agg(total("quantity").alias("quantity")), progress)
         if is_pending(self.result, batch_id):
-            breadth = categorized(self._products.read(), self._master).groupBy(*CATEGORY.keys).agg(*category_breadth())
-            categories = demand_series(self._months.read(), self._calendar, CATEGORY).join(breadth, CATEGORY.keys)
-            features = upcoming_features(categories, self._calendar.forecast_start, self._settings)
-            self.result.replace_partitions(features, {"batch": batch_id})
+            is_current = self.result.progress.get("calendar") == repr(self._calendar)
+            features = self._features(sold if is_current else None)
+            self.result.update(features, progress | {"calendar": repr(self._calendar)})
+
+    def _features(self, changed: DataFrame | None) -> DataFrame:
+        brands, months = (t.read() if changed is None else t.matching(changed) for t in (self._brands, self._months))
+        breadth = brands.groupBy(*CATEGORY.keys).agg(
+            F.sum("count").alias("cat_product_count"), F.count("brand").alias("cat_brand_diversity")
+        )
+        categories = demand_series(months, self._calendar, CATEGORY).join(breadth, CATEGORY.keys)
+        return upcoming_features(categories, self._calendar.forecast_start, self._settings)
 
 
 class SalesQualityStream(StreamingJob):
@@ -93,30 +96,34 @@ class SalesQualityStream(StreamingJob):
     A copy may arrive any time after its original, so every distinct row is stored with its number of copies.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, master: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, master: DataFrame, buckets: int = BUCKETS) -> None:
         counts = ", ".join(f"{name} long" for name in _QUALITY_COUNTS)
-        keys = ["market", "month_start"]
-        schema = f"market string, month_start date, {counts}"
-        super().__init__(folder, StoredTable(spark, f"{folder}/quality", schema, keys, F.col("month_start")))
-        self._rows = StoredTable(
-            spark, f"{folder}/rows", f"{SALES.schema.toDDL()}, copies long", list(SALES.columns), month_start("date")
-        )
+        schema, row = f"market string, month_start date, {counts}", list(SALES.columns)
+        super().__init__(folder, SummedTable(spark, f"{folder}/quality", schema, ["market", "month_start"]))
+        self._rows = SummedTable(spark, f"{folder}/rows", f"{SALES.schema.toDDL()}, copies long", row, row, buckets)
         self._listed = distinct_products(master, []).withColumn("is_listed", F.lit(True))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if is_pending(self._rows, batch_id):
-            self._rows.add(count_copies(batch), {"batch": batch_id})
-        if is_pending(self.result, batch_id):
-            self.result.replace_partitions(self._audit(self._rows.read_last_changed()), {"batch": batch_id})
-
-    def _audit(self, rows: DataFrame) -> DataFrame:
+            arrived = materialize(count_copies(batch))
+            # The counts go first: once the rows are stored, they all look like copies.
+            if is_pending(self.result, batch_id):
+                self.result.update(self._audit(arrived), {"batch": batch_id})
+            self._rows.update(arrived, {"batch": batch_id})
+
+    def _audit(self, arrived: DataFrame) -> DataFrame:
+        """What distinct rows add to the counts. Of a row that was stored before, the first copy is a duplicate too."""
         quantity, copies = F.col("quantity"), F.col("copies")
-        checked = lookup_join(rows, self._listed, ["product_code"])
-        return checked.groupBy("market", month_start("date").alias("month_start")).agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(copies - 1).alias("duplicate_rows"),
-            total(F.when(quantity.isNull(), copies)).alias("null_rows"),
-            total(F.when(quantity < 0, copies)).alias("negative_rows"),
-            total(F.when(quantity == 0, copies)).alias("zero_rows"),
-            total(F.when(F.isnull("is_listed"), copies)).alias("unlisted_rows"),
+        counted = lookup_join(arrived, self._listed, ["product_code"]).withColumns(
+            {
+                "row_count": copies,
+                "duplicate_rows": copies - 1,
+                "null_rows": F.when(quantity.isNull(), copies),
+                "negative_rows": F.when(quantity < 0, copies),
+                "zero_rows": F.when(quantity == 0, copies),
+                "unlisted_rows": F.when(F.isnull("is_listed"), copies),
+            }
         )
+        repeated = self._rows.matching(arrived).withColumn("duplicate_rows", F.lit(1))
+        months = stack([counted, repeated]).groupBy("market", month_start("date").alias("month_start"))
+        return months.agg(*(total(name).alias(name) for name in _QUALITY_COUNTS))

@@ -6,7 +6,6 @@ import shutil
 import tempfile
 import uuid
 from functools import cache
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,37 +60,3 @@ def settle(rows: DataFrame) -> DataFrame:
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
     return materialize(self_cleaning)
-
-
-class RollingCheckpoint:
-    """The latest state of a long iteration: written to the shared folder and cached.
-
-    Unlike repeated `checkpoint()` calls it removes each state once the next is safe, so a thousand
-    iterations take no more space than two.
-    """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._held: tuple[DataFrame, SharedPath] | None = None
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._release()
-
-    def advance(self, state: DataFrame) -> DataFrame:
-        """Store `state`, which may derive from the previous one, and return it without lineage."""
-        folder = scratch_folder(self._spark, "iteration")
-        state.write.parquet(folder)
-        self._release()
-        stored = self._spark.read.schema(state.schema).parquet(folder).persist()
-        self._held = stored, SharedPath(self._spark, folder)
-        return stored
-
-    def _release(self) -> None:
-        if self._held:
-            stored, folder = self._held
-            stored.unpersist()
-            folder.remove()
-            self._held = None

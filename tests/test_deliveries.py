@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 
 from demandloom.plans.ingest import DeliveredDemand, load_deliveries
 from demandloom.queries import ingest
-from demandloom.sources.deliveries import parse_deliveries
+from demandloom.sources.deliveries import (
+    ConflictingDeliveryError,
+    delivered_lines,
+    parse_deliveries,
+    read_delivered_files,
+)
 from demandloom.sources.filesystem import SharedPath
 from demandloom.sources.schemas import DELIVERY_KINDS, PRODUCTS, SALES
 from tests.datasets import month
@@ -46,9 +51,9 @@ def read_one_by_one(data_dir, kind):
             yield file["file_name"], *values.values(), all(values[name] is not None for name in needed)
 
 
-def files(spark, **records):
-    contents = [(name, HEADER + text) for name, text in records.items()]
-    return spark.createDataFrame(contents, "file_name string, content string")
+def files(spark, *more, **records):
+    contents = [(name, HEADER + text) for name, text in [*more, *records.items()]]
+    return delivered_lines(spark.createDataFrame(contents, "file_name string, content string"))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -74,7 +79,7 @@ def test_any_written_text_is_read_back(spark, records, quoting):
     columns, content = ["factory", "product_code", "brand"], io.StringIO()
     csv.writer(content, quoting=quoting).writerows([columns, *records])
     delivered = spark.createDataFrame([("f", content.getvalue())], "file_name string, content string")
-    found = parse_deliveries(delivered, PRODUCTS).select(columns).fillna("")
+    found = parse_deliveries(delivered_lines(delivered), PRODUCTS).select(columns).fillna("")
     assert [tuple(row) for row in found.collect()] == records
 
 
@@ -108,20 +113,54 @@ def demand(spark, tmp_path):
     return stored
 
 
-def test_a_file_counts_once_and_untouched_months_are_not_rewritten(spark, demand, tmp_path):
-    february = demand.table.read(["2022-02-01"]).inputFiles()
+def test_a_file_counts_once_however_often_it_is_offered(spark, demand, tmp_path):
     demand.merge(files(spark, a="M,P,2022-01-09,1"))
     reopened = DeliveredDemand(spark, str(tmp_path))
     reopened.initialize(spark.createDataFrame([("M", "P", month(0), 99.0)], SALES.schema))
-    both = files(spark, b="M,P,2022-03-01,2", a="M,P,2022-01-09,1")
-    reopened.merge(both.union(both))
-    reopened.merge(both)
+    both = {"b": "M,P,2022-03-01,2", "a": "M,P,2022-01-09,1"}
+    reopened.merge(files(spark, *both.items(), **both))
+    reopened.merge(files(spark, **both))
     assert [row[2:] for row in sorted_rows(reopened.table.read())] == [
         (month(0), 6, 1, 1),
         (month(1), 7, 1, 0),
         (month(2), 2, 0, 1),
     ]
-    assert reopened.table.read(["2022-02-01"]).inputFiles() == february
+    assert sorted_rows(reopened.merged_files().select("file_name")) == [("a",), ("b",)]
+
+
+def test_a_merge_leaves_the_files_of_the_history_in_place(spark, tmp_path):
+    stored = DeliveredDemand(spark, str(tmp_path))
+    stored.initialize(spark.createDataFrame([("M", "P", month(n), 5.0) for n in range(30)], SALES.schema))
+    history = set(stored.table.read().inputFiles())
+    stored.merge(files(spark, a="M,P,2022-01-09,1"))
+    assert history < set(stored.table.read().inputFiles())
+
+
+def test_one_name_with_two_contents_is_refused(spark):
+    with pytest.raises(ConflictingDeliveryError, match="a was delivered with different contents"):
+        files(spark, ("a", "M,P,2022-01-09,1"), a="M,P,2022-01-09,2")
+
+
+def test_files_with_one_base_name_are_told_apart_by_their_folders(spark, demand, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("the inbox")
+    for folder, quantity in {"north": 1, "south + east": 20}.items():
+        (inbox / folder).mkdir()
+        (inbox / folder / "sales.csv").write_text(f"{HEADER}M,P,2022-01-09,{quantity}\n")
+    demand.merge(read_delivered_files(spark, f"{inbox}/*/sales.csv"))
+    assert sorted_rows(demand.table.read())[0][3:] == (26, 1, 2)
+    assert sorted_rows(demand.merged_files().select("file_name")) == [("north/sales.csv",), ("south + east/sales.csv",)]
+    assert read_delivered_files(spark, f"{inbox}/north/sales.csv").first().file_name == "sales.csv"
+
+
+def test_a_large_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    body = "".join(f"{n},2022-01-01,P,M\r\n" for n in range(1000))
+    (tmp_path / "large.csv").write_text(f"\r\nquantity,date,product_code,market\r\n{body}", encoding="utf-8-sig")
+    lines = read_delivered_files(session, str(tmp_path))
+    assert lines.rdd.getNumPartitions() > 5
+    records = parse_deliveries(lines, SALES)
+    assert sorted_rows(records.select("quantity", "is_valid")) == [(n, True) for n in range(1000)]
 
 
 def test_a_merge_that_stops_before_its_commit_leaves_no_trace(spark, demand, monkeypatch):
@@ -135,5 +174,5 @@ def test_a_merge_that_stops_before_its_commit_leaves_no_trace(spark, demand, mon
     assert sorted_rows(demand.table.read()) == before
     demand.merge(delivery)
     assert sorted_rows(demand.table.read())[0][3:] == (6, 1, 1)
-    (abandoned,) = demand.table.unused_folders()
-    assert not any(abandoned in file for file in demand.table.read().inputFiles())
+    unused = demand.table.unused_folders()
+    assert unused and not any(folder in file for folder in unused for file in demand.table.read().inputFiles())

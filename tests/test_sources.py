@@ -6,10 +6,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from demandloom.plans.ingest import convert_inputs
 from demandloom.sources.schemas import PRODUCTS, SALES, TEMPLATE
 from demandloom.sources.sinks import OutputFolder
-from demandloom.sources.tables import load, read_table
-from demandloom.workspace import RollingCheckpoint, shared_folder
+from demandloom.sources.tables import MalformedRecordError, load, read_table
+from demandloom.workspace import shared_folder
+from tests.datasets import product
 from tests.support import assert_same_rows, sorted_rows
 
 
@@ -41,6 +43,30 @@ def test_unreadable_input_fails_the_job(spark, tmp_path, record, complaint):
         read_table(spark, str(path), SALES).collect()
 
 
+@pytest.mark.parametrize("record", ["M,P,2024-01-01,1,250", "M,P,2024-01-01", '"M\nN",P,2024-01-01,1,250'])
+def test_a_wrong_number_of_fields_fails_the_job_whichever_columns_are_used(spark, tmp_path, record):
+    path = tmp_path / "sales.csv"
+    path.write_text(f"market,product_code,date,quantity\nM,P,2024-01-01,1\n{record}\n")
+    with pytest.raises(MalformedRecordError, match="wrong number of fields"):
+        read_table(spark, str(path), SALES).select("market").collect()
+
+
+def test_quoted_line_breaks_stay_inside_their_record(spark, tmp_path):
+    rows = [product("P1", brand="two\nlines", factory="F\r\n1"), product("P2", brand=' 5" \\', factory="NA")]
+    OutputFolder(str(tmp_path)).write_csv("master", spark.createDataFrame(rows, PRODUCTS.schema))
+    assert sorted_rows(read_table(spark, str(tmp_path / "master"), PRODUCTS)) == rows
+    convert_inputs(spark, {"products": str(tmp_path / "master")}, str(tmp_path / "tables"))
+    assert sorted_rows(load(spark, str(tmp_path / "tables"), PRODUCTS)) == rows
+
+
+def test_csv_is_parsed_only_once(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    path.write_text("market,product_code,date,quantity\nM,P,2024-01-01,1\n")
+    sales = read_table(spark, str(path), SALES)
+    path.write_text("")
+    assert sorted_rows(sales) == [("M", "P", date(2024, 1, 1), 1)]
+
+
 def test_text_survives_csv_unchanged(spark, tmp_path):
     texts = [None, "", " ", " outer blanks ", 'a "b", c', '"', "Ünï\U0001f600", "back\\", "#x", "NA"]
     texts += ["two\nlines", "two\r\nlines", "return\r", "\ttab"]
@@ -73,15 +99,3 @@ def test_a_local_session_may_use_a_temporary_folder():
     session = session_without_checkpoint_folder("local[2]")
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
-
-
-def test_a_rolling_checkpoint_outlives_its_cache_and_keeps_only_the_latest_state(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("demandloom.workspace.shared_folder", lambda _: str(tmp_path))
-    with RollingCheckpoint(spark) as checkpoint:
-        state = spark.range(3)
-        for _ in range(3):
-            state = checkpoint.advance(state.selectExpr("id + 1 as id"))
-            state.unpersist(blocking=True)
-        assert sorted_rows(state) == [(3,), (4,), (5,)]
-        assert len(list(tmp_path.glob("iteration-*"))) == 1
-    assert not list(tmp_path.glob("iteration-*"))

@@ -1,15 +1,17 @@
+import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from demandloom.queries import ingest
 from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, SUBMISSIONS
-from demandloom.sources.stored import StoredTable
+from demandloom.sources.stored import StoredTable, SummedTable
 from demandloom.sources.tables import load, stream_table
 from demandloom.streaming.accuracy import ForecastErrorStream
 from demandloom.streaming.sales import CategoryFeatureStream, MonthlyDemandStream, SalesQualityStream
-from tests.datasets import month, odd_tables, write_rows
+from tests.datasets import month, odd_tables, product, write_rows
 from tests.support import assert_same_rows, run_sql, sorted_rows
 
 JOBS = {
@@ -20,17 +22,19 @@ JOBS = {
 }
 
 
+@pytest.mark.parametrize("updates_before_crash", [1, 2])
 @pytest.mark.parametrize(("job_type", "followed", "static", "sql"), JOBS.values(), ids=JOBS)
 def test_shuffled_batches_a_crash_and_restarts_change_nothing(
-    spark, odd_dir, tmp_path, monkeypatch, job_type, followed, static, sql
+    spark, odd_dir, tmp_path, monkeypatch, job_type, followed, static, sql, updates_before_crash
 ):
     rows = odd_tables()[followed.name]
     random.Random(0).shuffle(rows)
-    commit = StoredTable.replace_partitions
+    commit, updates = StoredTable.update, itertools.count(1)
 
     def commit_and_crash(*arguments):
         commit(*arguments)
-        raise InterruptedError("stopped after a table was updated but before Spark recorded the batch")
+        if next(updates) == updates_before_crash or job_type is MonthlyDemandStream:
+            raise InterruptedError("stopped after a table was updated but before Spark recorded the batch")
 
     def deliver_and_run(part):
         write_rows(tmp_path / "arrivals" / f"{part}.parquet", followed, rows[part::3])
@@ -39,17 +43,36 @@ def test_shuffled_batches_a_crash_and_restarts_change_nothing(
 
     deliver_and_run(0)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped after"):
-        patched.setattr(StoredTable, "replace_partitions", commit_and_crash)
+        patched.setattr(StoredTable, "update", commit_and_crash)
         deliver_and_run(1)
     assert_same_rows(deliver_and_run(2), run_sql(sql, odd_dir))
 
 
-def test_a_late_sale_rewrites_only_its_month(spark, tmp_path):
-    job = MonthlyDemandStream(spark, str(tmp_path))
-    job.apply_batch(spark.createDataFrame([("M", "P", month(n), 1.0) for n in range(3)], SALES.schema), 0)
-    job.apply_batch(spark.createDataFrame([("M", "P", month(0), 2.0)], SALES.schema), 1)
-    assert sorted_rows(job.result.read_last_changed()) == [("M", "P", month(0), 3, 2)]
-    assert job.result.read().count() == 3
+def written_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("job_type", [MonthlyDemandStream, CategoryFeatureStream, SalesQualityStream])
+def test_a_late_row_in_every_month_does_not_rewrite_the_history(spark, tmp_path, job_type):
+    master = spark.createDataFrame([product(f"P{n}", category=f"CAT_{n}") for n in range(100)], PRODUCTS.schema)
+    job = job_type(spark, str(tmp_path), *([] if job_type is MonthlyDemandStream else [master]))
+    history = [("M", f"P{n}", month(position), 1.0) for n in range(100) for position in range(34)]
+    job.apply_batch(spark.createDataFrame(history, SALES.schema), 0)
+    before = written_rows(tmp_path)
+    job.apply_batch(spark.createDataFrame(history[:34], SALES.schema), 1)
+    assert before >= 3400
+    assert 34 <= written_rows(tmp_path) - before <= 3 * 34
+
+
+def test_many_small_updates_leave_few_segments(spark, tmp_path):
+    table = SummedTable(spark, str(tmp_path), "id long, n long", keys=["id"], lookup_keys=["id"], buckets=3)
+    for step in range(12):
+        table.update(spark.range(step * 9, step * 9 + 10).selectExpr("nullif(id, 9) AS id", "1 AS n"), {"step": step})
+    assert len({file.split("/data/")[1].split("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert written_rows(tmp_path) < 5 * 120
+    reopened = SummedTable(spark, str(tmp_path), "id long, n long", keys=["id"], lookup_keys=["id"], buckets=50)
+    wanted = spark.createDataFrame([(None,), (4,), (18,), (500,)], "id long")
+    assert sorted_rows(reopened.matching(wanted)) == [(None, 2), (4, 1), (18, 2)]
 
 
 def test_a_table_refuses_batches_of_another_checkpoint(spark, tmp_path):
