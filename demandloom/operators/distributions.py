@@ -34,6 +34,16 @@ def quantiles(counts: DataFrame, percents: Mapping[str, float], by: Sequence[str
     return _read_quantiles(_cumulate(counts, by), percents, by)
 
 
+def nearest_rank_quantiles(counts: DataFrame, percents: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Like `quantiles`, but each is the smallest value that at least its percent of the values do not exceed."""
+
+    def quantile(percent: float) -> Column:
+        return F.expr(f"min(value) FILTER (WHERE running_frequency * 100D >= {percent}D * overall_frequency)")
+
+    groups = _cumulate(counts, by).groupBy(*by)
+    return groups.agg(total("frequency").alias("value_count"), *(quantile(p).alias(n) for n, p in percents.items()))
+
+
 def describe(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `value_count`, `min`, the quartiles, `max`, `distinct_values`, `mean` and sample `std`."""
     cumulative = _cumulate(counts, by)
@@ -108,13 +118,6 @@ def density_curve(counts: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in few, long tasks. Each task sends one sketch per group, and a group's sketches meet in one place."""
-    spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_width))
-
-
 def _cumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_totals(counts, ["value"], {"frequency": F.col("frequency")}, by)
 

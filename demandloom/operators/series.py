@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import months_from
-from demandloom.operators.combining import lookup_join, stack_labelled
+from demandloom.operators.combining import fits_broadcast, stack_labelled
 from demandloom.operators.ordering import with_rank
 from demandloom.operators.preparation import distinct_products
 from demandloom.settings import Calendar
@@ -55,15 +55,20 @@ def demand_series(sales: DataFrame, calendar: Calendar = Calendar(), level: Leve
 
 
 def product_series(demand: DataFrame, master: DataFrame) -> DataFrame:
-    """Demand series with their product's attributes, and integer codes for brand and factory."""
-    described = demand.join(distinct_products(master, SERIES_ATTRIBUTES), "product_code", "left")
-    return label_encode(materialize(described), ["brand", "factory"])
+    """Demand series with their product's attributes, and integer codes for brand and factory.
+
+    The sold products are encoded on their own, so the series are joined once and never stored.
+    """
+    attributes = distinct_products(master, SERIES_ATTRIBUTES)
+    sold = materialize(demand.select("product_code").distinct().join(attributes, "product_code", "left"))
+    return demand.join(label_encode(sold, ["brand", "factory"]), "product_code", "left")
 
 
 def category_series(demand: DataFrame, master: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Demand series summed per market and category, with the number of products and brands behind each."""
     categories = categorized(demand, master).groupBy(*CATEGORY.keys)
-    return categories.agg(_sum_by_month("history[{}]", calendar), *category_breadth())
+    breadth = F.count("*").alias("cat_product_count"), F.count_distinct("brand").alias("cat_brand_diversity")
+    return categories.agg(_sum_by_month("history[{}]", calendar), *breadth)
 
 
 def categorized(rows: DataFrame, master: DataFrame) -> DataFrame:
@@ -71,11 +76,6 @@ def categorized(rows: DataFrame, master: DataFrame) -> DataFrame:
     return rows.join(distinct_products(master, ["category", "brand"]).dropna(subset="category"), "product_code")
 
 
-def category_breadth() -> list[Column]:
-    """Aggregates over one row per market and product: the number of products and of brands."""
-    return [F.count("*").alias("cat_product_count"), F.count_distinct("brand").alias("cat_brand_diversity")]
-
-
 def level_series(level: Level, demand: DataFrame, master: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The series of either level, with its static features."""
     return product_series(demand, master) if level == PRODUCT else category_series(demand, master, calendar)
@@ -105,10 +105,10 @@ def label_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def label_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace null labels by `MISSING_LABEL` and add each column's code as `<column>_le`."""
     codes = materialize(label_codes(rows, columns))
-    encoded = rows.fillna(MISSING_LABEL, subset=list(columns))
+    encoded, is_small = rows.fillna(MISSING_LABEL, subset=list(columns)), fits_broadcast(codes)
     for column in columns:
         own_codes = codes.where(F.col("attribute") == column).drop("attribute").toDF(column, f"{column}_le")
-        encoded = lookup_join(encoded, own_codes, [column])
+        encoded = encoded.join(F.broadcast(own_codes) if is_small else own_codes, column, "left")
     return encoded
 
 

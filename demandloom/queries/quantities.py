@@ -22,7 +22,7 @@ QUANTITY_PERCENTILES_SQL = " UNION ALL ".join(
 
 
 def approx_quantity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the percentile table overall and per category, in one pass."""
+    """Give the percentile table overall and per category, in one pass."""
     return quantities.approx_quantity_percentiles(rollups(spark, data_dir))
 
 

@@ -24,8 +24,9 @@ def sku_demand_classes(data: SalesRollups) -> DataFrame:
     Activity sets the product's distinct sale dates against the months between the first and the last sale
     overall, so a product that sells in every month scores a little over 100.
     """
+    data.share(["skus"])
     months_covered = data.span.select(F.datediff("last_date", "first_date") / DAYS_PER_MONTH).scalar()
-    activity = data.skus_with_reach.select(
+    activity = data.skus.select(
         "product_code",
         "total_qty",
         mean_quantity().alias("mean_qty"),
@@ -43,7 +44,8 @@ def sku_demand_classes(data: SalesRollups) -> DataFrame:
 
 def sku_features(data: SalesRollups) -> DataFrame:
     """Each sold product's sales statistics, coefficient of variation, attributes and age."""
-    return data.skus_with_reach.join(aged_products(data), "product_code", "left").select(
+    data.share(["skus"])
+    return data.skus.join(aged_products(data), "product_code", "left").select(
         "product_code",
         "total_qty",
         mean_quantity().alias("mean_qty"),
@@ -118,6 +120,7 @@ def class_mix(data: SalesRollups) -> DataFrame:
 
 def product_measure_histograms(data: SalesRollups) -> DataFrame:
     """The distributions of product age, lifespan, activity, zero rate, market coverage and variability."""
+    data.share(["skus"])
     activity = ["activity_rate", "zero_rate", "active_months", "markets"]
     others = {
         "product_age_years": aged_products(data).select("product_age_years"),

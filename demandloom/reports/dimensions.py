@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.numeric import percent, two_places
+from demandloom.functions.numeric import percent, total, two_places
 from demandloom.operators.combining import overall_and_by, stack_labelled
-from demandloom.operators.distributions import for_sketching
 from demandloom.operators.matrices import complete_matrix
 from demandloom.operators.ordering import running_totals, top_k, with_rank
 from demandloom.reports.rollups import SalesRollups, largest_first, regroup
@@ -29,13 +28,13 @@ SUMMARY_COUNTS = {
 SHARE_SIZES = {"market": 10, "category": 5, "factory": 5, "brand": 5}
 OTHER = "Other"
 
+# Tasks send their sketches to this many places, from where they are merged again.
+SKETCH_SHARDS = 64
+
 
 def dimension_summary(data: SalesRollups, dimension: str) -> DataFrame:
     """Every member of a dimension, ranked by volume, with its record count, variety and share of sales."""
     members = _summarize(data, dimension)
-    if dimension == "market":
-        spread = data.sales.groupBy("market").agg(two_places(F.stddev_samp("quantity")).alias("std_qty"))
-        members = members.join(spread, "market").select(*members.drop("skus").columns, "std_qty", "skus")
     ranked = running_totals(members, largest_first(dimension), {"rows": F.lit(1), "qty": F.col("total_qty")})
     return ranked.select(
         dimension,
@@ -116,7 +115,7 @@ def approx_distinct_skus(data: SalesRollups, log2_registers: int = 14) -> DataFr
     Markets use HyperLogLog sketches, with a standard error of 0.8 percent by default, which spares a shuffle
     of every market and product. A product has one category, brand and factory, so those counts come exact.
     """
-    sketches = for_sketching(data.sales).groupBy("market").agg(
+    sketches = data.sales.groupBy("market", F.spark_partition_id() % SKETCH_SHARDS).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("product_code"), log2_registers).alias("skus")
     )
     markets = overall_and_by(sketches, "market").groupBy(F.col("scope").alias("dimension"), "member").agg(
@@ -130,11 +129,16 @@ def approx_distinct_skus(data: SalesRollups, log2_registers: int = 14) -> DataFr
 
 
 def _summarize(data: SalesRollups, dimension: str) -> DataFrame:
-    counted = {"skus": "product_code", **SUMMARY_COUNTS[dimension]}
     if dimension == "market":
-        rollup = data.market_products
-    else:
-        rollup = data.with_attributes(data.market_products if "markets" in counted else data.skus)
+        return data.sales.groupBy("market").agg(
+            two_places(total("quantity")).alias("total_qty"),
+            two_places(F.avg("quantity")).alias("mean_qty"),
+            F.count("quantity").alias("transactions"),
+            two_places(F.stddev_samp("quantity")).alias("std_qty"),
+            F.count_distinct("product_code").alias("skus"),
+        )
+    counted = {"skus": "product_code", **SUMMARY_COUNTS[dimension]}
+    rollup = data.with_attributes(data.market_products if "markets" in counted else data.skus)
     return rollup.dropna(subset=dimension).groupBy(dimension).agg(
         two_places(F.sum("total_qty")).alias("total_qty"),
         two_places(F.try_divide(F.sum("total_qty"), F.sum("records"))).alias("mean_qty"),

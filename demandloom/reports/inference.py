@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.numeric import total
 from demandloom.operators import statistics
-from demandloom.operators.combining import stack_labelled
 from demandloom.operators.ordering import top_k
 from demandloom.operators.preparation import enrich_sales
 from demandloom.reports.demand import sku_features
@@ -29,19 +28,15 @@ def sales_age_trend(data: SalesRollups) -> DataFrame:
 
 def kruskal_wallis(data: SalesRollups, k: int = 10) -> DataFrame:
     """Whether record quantities differ among the largest markets, and among the largest categories."""
-    categorized = enrich_sales(data.sales.select("product_code", "quantity"), data.master, ["category"])
-    tables = {
-        "market": data.market_quantities,
-        "category": categorized.dropna(subset="category").groupBy("category", "quantity").count(),
-    }
-    counts = {name: table.toDF("member", "value", "frequency") for name, table in tables.items()}
-    counts = materialize(stack_labelled("dimension", counts))
-
-    keys = ["dimension", "member"]
+    compared_by, keys = ["market", "category"], ["dimension", "member"]
+    members = enrich_sales(data.sales, data.master, ["category"]).unpivot("quantity", compared_by, *keys)
+    counts = members.dropna(subset="member").groupBy(*keys, "quantity").count()
+    counts = materialize(counts.toDF(*keys, "value", "frequency"))
+
     totals = counts.groupBy(*keys).agg(total(F.col("value") * F.col("frequency")).alias("total_qty"))
     largest = top_k(totals, k, largest_first(), by=["dimension"])
     compared = counts.dropna(subset="value").join(F.broadcast(largest), keys, "left_semi")
     tests = statistics.kruskal_wallis(compared, "member", by=["dimension"])
 
-    dimensions = counts.sparkSession.tvf.explode(F.lit(list(tables))).toDF("dimension")
+    dimensions = counts.sparkSession.tvf.explode(F.lit(compared_by)).toDF("dimension")
     return dimensions.join(tests, "dimension", "left").fillna(0, ["group_count", "value_count"])

@@ -23,7 +23,7 @@ _LOG_BINS = 50
 
 def executive_summary(data: SalesRollups) -> DataFrame:
     """One row: coverage, top performers, seasonality, portfolio, concentration and data quality."""
-    data.share(["products", "span", "market_months", "skus"])
+    data.share(["products", "market_months", "skus"])
     rows = total("row_count")
     volume = data.market_months.agg(
         rows.alias("records"),
@@ -63,7 +63,7 @@ def executive_summary(data: SalesRollups) -> DataFrame:
 
 def sales_dashboard(data: SalesRollups) -> DataFrame:
     """The numbers behind the dashboard's twelve panels: `panel`, `label`, `is_other` and `value`."""
-    data.share(["products", "span", "market_months", "market_quantities", "skus"])
+    data.share(["products", "market_months", "market_quantities", "skus"])
     pies = materialize(top_members_with_other(data, dict.fromkeys(("category", "factory", "brand"), _PIE_SLICES)))
 
     def over_time(pattern: str, value: Column | str) -> DataFrame:

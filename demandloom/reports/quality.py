@@ -70,9 +70,10 @@ def product_code_overlap(data: SalesRollups) -> DataFrame:
 
 def coverage_summary(data: SalesRollups) -> DataFrame:
     """One row: the time that sales cover and the number of sold members at each level of the hierarchy."""
-    periods = data.market_months.select("month_start").distinct()
+    data.share(["product_months"])
+    periods = data.product_months.select("month_start").distinct()
     periods = periods.agg(F.count("*").alias("months"), F.count_distinct(F.year("month_start")).alias("years"))
-    members = data.with_attributes(data.skus).agg(
+    members = data.with_attributes(data.product_months.select("product_code").distinct()).agg(
         F.count_distinct("business_line_code").alias("business_line_codes"),
         F.count_distinct("sector").alias("sectors"),
         F.count_distinct("business_line").alias("business_lines"),

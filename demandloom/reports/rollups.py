@@ -16,7 +16,7 @@ from demandloom.workspace import materialize
 
 # Sums that every rollup carries, and that can be summed again to any coarser grain.
 MEASURES = ("row_count", "records", "zero_rows", "total_qty", "demand_qty")
-ROLLUPS = ("products", "span", "market_months", "market_quantities", "market_products", "product_months", "skus")
+ROLLUPS = ("products", "market_months", "market_quantities", "market_products", "product_months", "skus")
 
 
 def regroup(rollup: DataFrame, *keys: Column | str) -> DataFrame:
@@ -61,8 +61,12 @@ class SalesRollups:
     def products(self) -> DataFrame:
         return distinct_products(self.master)
 
-    @cached_property
+    @property
     def span(self) -> DataFrame:
+        """The `first_date` and `last_date` of sales, from the smallest shared rollup if there is one."""
+        for name in ("market_months", "skus", "market_products", "product_months"):
+            if name in self._shared:
+                return getattr(self, name).selectExpr("min(first_sale) AS first_date", "max(last_sale) AS last_date")
         return self.sales.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
     @cached_property
@@ -88,17 +92,10 @@ class SalesRollups:
             sample_std("quantity").alias("std_qty"),
             F.min("quantity").alias("min_qty"),
             F.max("quantity").alias("max_qty"),
-            F.min("date").alias("first_sale"),
-            F.max("date").alias("last_sale"),
             F.count_distinct("date").alias("sale_dates"),
+            F.count_distinct("market").alias("markets"),
         )
 
-    @property
-    def skus_with_reach(self) -> DataFrame:
-        """`skus` with the number of `markets` that each is sold in."""
-        reach = self.market_products.groupBy("product_code").agg(F.count("*").alias("markets"))
-        return self.skus.join(reach, "product_code", "left")
-
     @property
     def latest_date(self) -> Column:
         """The date of the latest sale, which the analysis treats as today."""
@@ -129,5 +126,7 @@ class SalesRollups:
             F.count_if(quantity == 0).alias("zero_rows"),
             total(quantity).alias("total_qty"),
             total(without_returns(quantity)).alias("demand_qty"),
+            F.min("date").alias("first_sale"),
+            F.max("date").alias("last_sale"),
             *more,
         )

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
 import re
+from collections import ChainMap
 
 import pytest
 
@@ -9,8 +10,9 @@ from demandloom.operators.series import PRODUCT, demand_series
 from demandloom.plans.analysis import SECTIONS
 from demandloom.queries import dimensions, lifecycle, temporal
 from demandloom.queries.common import rollups
+from demandloom.reports.rollups import SalesRollups
 from demandloom.session import run_concurrently
-from demandloom.sources.schemas import SALES
+from demandloom.sources.schemas import PRODUCTS, SALES
 from demandloom.sources.tables import load
 
 
@@ -46,3 +48,28 @@ def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, plan_of):
     tasks = {name: lambda report=report: report(data) for each in SECTIONS.values() for name, report in each.items()}
     for name, rows in run_concurrently(spark, tasks).items():
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(rows)), name
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "market_summary",
+        "coverage_summary",
+        "sku_demand_classes",
+        "sku_features",
+        "class_mix",
+        "product_measure_histograms",
+        "kruskal_wallis",
+    ],
+)
+def test_a_report_reads_sales_once_also_behind_its_checkpoints(spark, sample_dir, name):
+    sales, rows_read = load(spark, sample_dir, SALES), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    report = ChainMap(*SECTIONS.values())[name]
+    report(SalesRollups(sales.mapInArrow(counted, sales.schema), load(spark, sample_dir, PRODUCTS))).collect()
+    assert rows_read.value == sales.count()
