@@ -4,23 +4,35 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from demandloom.functions.errors import ErrorMetric
 from demandloom.models.ensemble import Blend
-from demandloom.models.presets import PRESETS
-from demandloom.operators.scoring import RepeatedIdError, score_forecast
+from demandloom.models.presets import PRESETS, RULE_MEMBERS
+from demandloom.operators.scoring import RepeatedIdError, score_forecast, value_added
 from demandloom.operators.series import LEVELS
 from demandloom.plans.analysis import SECTIONS, export_summaries, run_analysis
-from demandloom.plans.forecast import ForecastConfig, LevelSwitchedOffError, run_forecast
-from demandloom.plans.ingest import DeliveredDemand, load_deliveries
+from demandloom.plans.forecast import ForecastConfig, LevelSwitchedOffError, backtested, run_forecast
+from demandloom.plans.ingest import DeliveredDemand, convert_inputs, load_deliveries
 from demandloom.session import build_session
-from demandloom.settings import Calendar, FeatureSettings, FoldSettings, shift_month
+from demandloom.settings import Calendar, FeatureSettings, FoldSettings, TrainingSettings, shift_month
 from demandloom.sources.deliveries import read_delivered_files
-from demandloom.sources.schemas import ACTUALS, DELIVERY_KINDS, PRODUCTS, SALES, SUBMISSION, SUBMISSIONS
-from demandloom.sources.tables import read_table, stream_table
+from demandloom.sources.schemas import (
+    ACTUALS,
+    DELIVERY_KINDS,
+    PRODUCTS,
+    SALES,
+    SUBMISSION,
+    SUBMISSIONS,
+    TEMPLATE,
+    TEXT,
+    Table,
+)
+from demandloom.sources.sinks import OutputFolder
+from demandloom.sources.tables import MalformedRecordError, read_table, stream_table
 from demandloom.streaming.accuracy import ForecastErrorStream
 from demandloom.streaming.sales import CategoryFeatureStream, MonthlyDemandStream, SalesQualityStream
 
@@ -52,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (LevelSwitchedOffError, RepeatedIdError) as refusal:
+    except (LevelSwitchedOffError, MalformedRecordError, RepeatedIdError) as refusal:
         parser.exit(1, f"{refusal}\n")
 
 
@@ -73,14 +85,44 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
         strategy=options.strategy,
         levels=tuple(level for level in LEVELS if level.name in options.levels),
         members=PRESETS[options.members],
+        training=TrainingSettings(options.shards, options.numeric_bins),
     )
     run_forecast(spark, options.sales, options.products, options.template, options.output, config, options.review)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    actuals, submission = read_table(spark, options.actuals, ACTUALS), read_table(spark, options.submission, SUBMISSION)
-    metric = ErrorMetric(baseline=options.baseline)
-    print(json.dumps(score_forecast(actuals, submission, metric=metric).first().asDict()))
+    actuals = _read_actuals(spark, options, options.group_columns)
+    submission = read_table(spark, options.submission, _headed(SUBMISSION, options))
+    metric = replace(_metric(options), baseline=options.baseline)
+    score = score_forecast(actuals, submission, group_columns=options.group_columns, metric=metric)
+    print(json.dumps(score.first().asDict()))
+
+
+def _value_added(spark: SparkSession, options: argparse.Namespace) -> None:
+    sales, master = read_table(spark, options.sales, SALES), read_table(spark, options.products, PRODUCTS)
+    with backtested(sales, master, ForecastConfig(_calendar(options), members=RULE_MEMBERS)) as forecaster:
+        baseline = forecaster.fill(read_table(spark, options.template, _headed(TEMPLATE, options)))
+    actuals = _read_actuals(spark, options, [name for name in options.group_columns if name not in TEMPLATE.columns])
+    submissions = read_table(spark, options.submissions, _headed(SUBMISSIONS, options))
+    compared = value_added(actuals, submissions, baseline, options.group_columns, _metric(options))
+    OutputFolder(options.output).write_csv("value_added", compared)
+
+
+def _read_actuals(spark: SparkSession, options: argparse.Namespace, group_columns: Sequence[str]) -> DataFrame:
+    columns = {name: ACTUALS.columns.get(name, TEXT) for name in ("id", *group_columns, "quantity")}
+    return read_table(spark, options.actuals, _headed(replace(ACTUALS, columns=columns), options))
+
+
+def _headed(table: Table, options: argparse.Namespace) -> Table:
+    return replace(table, headings={"id": options.id_column, "quantity": options.target})
+
+
+def _metric(options: argparse.Namespace) -> ErrorMetric:
+    return ErrorMetric(options.forecast_weight, options.bias_weight, options.epsilon)
+
+
+def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    convert_inputs(spark, {kind: getattr(options, kind) for kind in DELIVERY_KINDS}, options.output)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,6 +159,15 @@ def _add_calendar(command: argparse.ArgumentParser) -> None:
     command.add_argument("--horizon", type=int, default=Calendar.horizon, help="months to forecast")
 
 
+def _add_scoring(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--id-column", default="ID", help="the column that pairs forecasts with actuals")
+    command.add_argument("--target", default="quantity", help="the column that is compared")
+    command.add_argument("--group-columns", nargs="+", default=["unique_code"], help="the columns that name a series")
+    command.add_argument("--forecast-weight", type=float, default=ErrorMetric.forecast_weight)
+    command.add_argument("--bias-weight", type=float, default=ErrorMetric.bias_weight)
+    command.add_argument("--epsilon", type=float, default=ErrorMetric.epsilon)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="demandloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -143,11 +194,19 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--strategy", type=Blend, choices=list(Blend), default=Blend.WEIGHTED_AVERAGE)
     forecast.add_argument("--levels", nargs="+", choices=levels, default=levels)
     forecast.add_argument("--members", choices=list(PRESETS), default="full", help="the preset of ensemble members")
+    forecast.add_argument("--shards", type=int, help="parts of the training rows; by default from their number")
+    forecast.add_argument("--numeric-bins", type=int, default=TrainingSettings.numeric_bins)
     forecast.add_argument("--review", action="store_true", help="also write reports on the training demand")
 
     score = command("score", _score, "Score a forecast against the actuals.", "actuals", "submission")
     score.add_argument("--baseline", type=float, default=ErrorMetric.baseline, help="the error that scores 1")
+    _add_scoring(score)
+    paths = (*DELIVERY_KINDS, "actuals", "submissions", "output")
+    compare = command("value-added", _value_added, "Compare submissions with the rule-based forecast.", *paths)
+    _add_calendar(compare)
+    _add_scoring(compare)
 
+    command("convert", _convert, "Store the three CSV inputs as typed Parquet tables.", *DELIVERY_KINDS, "output")
     load = command("load", _load, "Load delivered files into a typed table.", "files", "output")
     load.add_argument("--kind", required=True, choices=list(DELIVERY_KINDS))
     command("merge", _merge, "Merge delivered sales files into stored monthly demand.", "sales", "files", "output")

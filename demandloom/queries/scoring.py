@@ -10,7 +10,7 @@ from demandloom.sources.schemas import ACTUALS, SUBMISSIONS
 from demandloom.sources.tables import load
 
 PAIRS_SQL = """(
-    SELECT submission_name, unique_code, date, coalesce(a.quantity, 0) AS y,
+    SELECT id, submission_name, unique_code, date, coalesce(a.quantity, 0) AS y,
            if(trim(s.quantity, ' ') SIMILAR TO '[0-9eE.+-]*[0-9.]' AND isfinite(try_cast(s.quantity AS DOUBLE)),
               try_cast(s.quantity AS DOUBLE), 0) AS p
     FROM forecast_submissions s JOIN forecast_actuals a USING (id))"""

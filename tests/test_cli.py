@@ -9,7 +9,8 @@ from demandloom.cli import main
 from demandloom.plans.analysis import SECTIONS
 from demandloom.plans.ingest import DeliveredDemand
 from demandloom.queries import demand, dimensions, lifecycle, overview, quality, quantities, temporal
-from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, TEMPLATE
+from demandloom.queries.planning import FORECAST_VALUE_ADDED_SQL
+from demandloom.sources.schemas import ACTUALS, DELIVERY_KINDS, PRODUCTS, SALES, SUBMISSIONS, TEMPLATE
 from demandloom.sources.sinks import OutputFolder
 from demandloom.sources.tables import load, read_table, table_path
 from demandloom.streaming.sales import CategoryFeatureStream, MonthlyDemandStream
@@ -78,6 +79,23 @@ def test_a_forecast_with_chosen_settings_can_be_scored(sample_dir, inputs, tmp_p
     assert 0 < json.loads(capsys.readouterr().out)["group_error"] < 1.2
 
 
+def test_scoring_takes_other_columns_and_constants(tmp_path, capsys):
+    (tmp_path / "sold.csv").write_text('cell,shop,units\n1,"a\nb",10\n2,"a\nb",10\n3,c,4\n')
+    (tmp_path / "plan.csv").write_text("cell,units\n1,14\n2,8\n3,4\n")
+    options = "--id-column cell --target units --group-columns shop --forecast-weight 0 --bias-weight 1 --epsilon 0"
+    run("score", *options.split(), "--baseline=1", actuals=tmp_path / "sold.csv", submission=tmp_path / "plan.csv")
+    assert json.loads(capsys.readouterr().out) == {"pairs": 3, "scored_groups": 2, "group_error": 0.2, "score": 5}
+
+
+def test_converted_inputs_serve_the_comparison_with_the_rules(sample_dir, inputs, tmp_path):
+    run("convert", **{kind: inputs / kind for kind in DELIVERY_KINDS}, output=tmp_path)
+    paths = {kind: table_path(str(tmp_path), table) for kind, table in DELIVERY_KINDS.items()}
+    scored = {"actuals": table_path(sample_dir, ACTUALS), "submissions": table_path(sample_dir, SUBMISSIONS)}
+    run("value-added", **paths, **scored, output=tmp_path)
+    wins = sum(int(record["wins"]) for record in csv_records(tmp_path / "value_added"))
+    assert wins == sum(run_sql(FORECAST_VALUE_ADDED_SQL, sample_dir)["wins"].to_pylist()) > 0
+
+
 def test_deliveries_are_loaded_and_merged_from_a_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("market,product_code,date,quantity\nM,P,2022-01-05,1\n")
