@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from demandloom.llm.neighbour_graph import build_neighbour_graph
+from demandloom.llm.neighbour_recall import exact_neighbours, recall
 from demandloom.llm.neighbour_search import nearest_neighbours
 from demandloom.llm.queries import nearest_embeddings
 from tests.llm.corpus import data_folder, with_clashing_columns
@@ -20,7 +21,7 @@ def cosines(queries, vectors):
     return queries @ vectors.T / np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1))
 
 
-def recall(found, exact, k):
+def share_found(found, exact, k):
     """Checks the scores, and gives the share of the `k` best ones of each query that were found."""
     assert [row.score for row in found] == pytest.approx([exact[row.query_id][row.vec_id] for row in found], abs=1e-12)
     hits = sum(row.score >= np.sort(exact[row.query_id])[-k] - 1e-12 for row in found)
@@ -37,12 +38,12 @@ def test_the_query_finds_the_true_neighbours_among_noise_near_copies_and_copies(
         scores[query_id] = -2
     found = nearest_embeddings(spark, data_folder(tmp_path, embeddings=embeddings(enumerate(vectors)))).collect()
     assert sorted(row[:2] for row in found) == [(query_id, rank) for query_id in exact for rank in range(1, 6)]
-    assert recall(found, exact, 5) >= 0.97
+    assert share_found(found, exact, 5) >= 0.97
 
 
 def test_descent_finds_the_neighbours_and_new_queries_reach_their_cluster(spread_spark):
     draws = np.random.default_rng(1)
-    points = (draws.normal(size=(25, 12))[draws.integers(25, size=2540)] + 0.1 * draws.normal(size=(2540, 12)))
+    points = draws.normal(size=(25, 12))[draws.integers(25, size=2540)] + 0.1 * draws.normal(size=(2540, 12))
     queries, vectors = np.split(points.astype(np.float32), [40])
     graph = build_neighbour_graph(spread_spark.createDataFrame(embeddings(enumerate(vectors))), degree=12)
     nearest = np.argsort(-cosines(vectors, vectors), axis=1)[:, 1]
@@ -50,7 +51,19 @@ def test_descent_finds_the_neighbours_and_new_queries_reach_their_cluster(spread
 
     asked = spread_spark.createDataFrame(embeddings(enumerate(queries)))
     found = nearest_neighbours(graph, asked, k=10, beam=40, exclude_own_id=False).collect()
-    assert recall(found, dict(enumerate(cosines(queries, vectors))), 10) >= 0.95
+    assert share_found(found, dict(enumerate(cosines(queries, vectors))), 10) >= 0.95
+
+
+def test_recall_is_measured_against_all_rows_in_blocks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("demandloom.llm.neighbour_recall.QUERIES_PER_BLOCK", 2)
+    monkeypatch.setattr("demandloom.llm.neighbour_recall.ROWS_PER_BLOCK", 90)
+    rows = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
+    graph, asked = build_neighbour_graph(rows), rows.where("vec_id % 50 = 0")
+    vectors = np.array([row.embedding for row in rows.orderBy("vec_id").collect()])
+    exact, found = exact_neighbours(graph, asked, 5), nearest_neighbours(graph, asked, 5)
+    expected = np.argsort(-cosines(vectors[::50], vectors), axis=1)[:, 1:6]
+    assert [row.vec_id for row in exact.orderBy("query_id", "rank").collect()] == expected.ravel().tolist()
+    assert (recall(found, exact), recall(found.where("rank > 1 AND query_id > 0"), exact)) == (1, 0.72)
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
