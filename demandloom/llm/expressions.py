@@ -1,7 +1,6 @@
 """Column expressions that several corpus operators share."""
 
 import json
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -20,14 +19,6 @@ def lower_ascii(text: Column | str) -> Column:
     return F.when(is_ascii, F.lower(whole)).otherwise(F.translate(whole, ascii_uppercase, ascii_lowercase))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often the body and its lambdas use it.
-
-    A named column gives no such promise: the optimizer may copy its expression into a loop.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def constant(value: object, schema: str) -> Column:
     """Nested lists and dicts as a single literal of the given SQL type."""
     return F.from_json(F.lit(json.dumps(value)), schema)

@@ -36,14 +36,17 @@ def example_snippets(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
     rows = spark.range(count, numPartitions=4).withColumn("hex", digests)
     rows = rows.withColumn("base64", F.regexp_replace(F.base64(F.unhex("hex")), r"[\s=]", ""))
     kinds = [
-        F.struct(value.alias("planted"), _pick(places, 1).alias("place"), _pick(paths, 2).alias("path"), F.lit(label))
-        for label, values, places, paths in _kinds()
-        for value in [F.array(*values)[_draw(len(values), 3)]]
+        F.struct(
+            F.array(*values)[_draw(len(values), "value")].alias("planted"),
+            _pick(places, "place").alias("place"),
+            _pick(paths, "path").alias("path"),
+            F.lit(is_secret).alias("is_secret"),
+        )
+        for is_secret, values, places, paths in _kinds()
     ]
-    chosen = rows.select("hex", F.inline(F.array(F.array(*kinds)[_draw(len(kinds), 4)])))
-    snippet = F.concat(_pick(_FILLERS, 5), F.printf("place", "planted"), _pick(_FILLERS[:-1], 6))
-    named = chosen.toDF("hex", "planted", "place", "path", "is_secret")
-    return named.select(snippet.alias("text"), "planted", "path", "is_secret")
+    chosen = rows.select("hex", F.inline(F.array(F.array(*kinds)[_draw(len(kinds), "kind")])))
+    snippet = F.concat(_pick(_FILLERS, "before"), F.printf("place", "planted"), _pick(_FILLERS[:-1], "after"))
+    return chosen.select(snippet.alias("text"), "planted", "path", "is_secret")
 
 
 def _kinds() -> list[tuple[bool, Sequence[Column], Sequence[str], Sequence[str | None]]]:
@@ -52,7 +55,7 @@ def _kinds() -> list[tuple[bool, Sequence[Column], Sequence[str], Sequence[str |
     mixed, digits = F.translate(base64, "+/", ""), F.translate(hexadecimal, "abcdef", "")
 
     def some(characters: Column, least: int, most: int, prefix: str = "", suffix: str = "") -> Column:
-        return F.concat(F.lit(prefix), F.left(characters, least + _draw(most - least + 1, 7)), F.lit(suffix))
+        return F.concat(F.lit(prefix), F.left(characters, least + _draw(most - least + 1, "length")), F.lit(suffix))
 
     hashes = [some(hexadecimal, 16, 64), some(hexadecimal, 40, 40), some(F.upper(hexadecimal), 16, 40)]
     uuid = F.regexp_replace(F.left(hexadecimal, F.lit(32)), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
@@ -69,12 +72,12 @@ def _kinds() -> list[tuple[bool, Sequence[Column], Sequence[str], Sequence[str |
         some(mixed, 40, 80, "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxIn0."),
         some(base64, 64, 170, "-----BEGIN PRIVATE KEY-----\n", "\n-----END PRIVATE KEY-----"),
     ]
-    weak = [F.concat(_pick(_WEAK_STEMS, 8), some(digits, 1, 4))]
+    weak = [F.concat(_pick(_WEAK_STEMS, "word"), some(digits, 1, 4))]
     passwords = [some(mixed, 8, 20), some(mixed, 8, 16, "#", "!"), some(hexadecimal, 10, 24, suffix="$%")]
-    stand_ins = [_pick(names, 8) for names in (_PLACEHOLDERS, _REFERENCES, _WORDS)]
+    stand_ins = [_pick(names, "word") for names in (_PLACEHOLDERS, _REFERENCES, _WORDS)]
     masked = [some(F.upper(mixed), 9, 9, "AKIA", "EXAMPLE"), some(F.lit("x" * 36), 24, 36, "ghp_")]
     mail = some(digits, 1, 3, "ann.", "@mail.example.org")
-    harmless = [some(digits, 6, 19), some(digits, 16, 16), _pick(_PROSE, 8), _pick(_NAMES, 8), mail]
+    harmless = [some(digits, 6, 19), some(digits, 16, 16), _pick(_PROSE, "word"), _pick(_NAMES, "word"), mail]
 
     secret_places = _assigned((*_SECRET_KEYS, *_MORE_SECRET_KEYS))
     mentions = ("Authorization: Bearer %s", "the token is %s", "my api key %s", 'secret | "%s"', "--password %s")
@@ -103,9 +106,9 @@ def _assigned(keys: Sequence[str]) -> list[str]:
     return [form.format(key) for key in keys for form in _ASSIGNMENTS]
 
 
-def _draw(options: int, salt: int) -> Column:
-    return F.pmod(F.hash("hex", F.lit(salt)), F.lit(options))
+def _draw(options: int, purpose: str) -> Column:
+    return F.pmod(F.hash("hex", F.lit(purpose)), F.lit(options))
 
 
-def _pick(options: Sequence[str | None], salt: int) -> Column:
-    return constant(options, "array<string>")[_draw(len(options), salt)]
+def _pick(options: Sequence[str | None], purpose: str) -> Column:
+    return constant(options, "array<string>")[_draw(len(options), purpose)]

@@ -4,7 +4,6 @@ Patterns propose candidates generously, and a random forest that was trained on
 positives. The forest becomes an expression, so every text is scanned and masked within its row, without a shuffle.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -14,58 +13,46 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.llm.expressions import constant, let
+from demandloom.functions.binding import let
+from demandloom.llm.expressions import constant
 from demandloom.llm.secret_examples import example_snippets
 from demandloom.llm.secret_features import features, kind, segments
+from demandloom.models.forest import TreeArrays
 from demandloom.workspace import materialize
 
 MASK = "[SECRET]"
 
 _FINDING = ("value", "before", "after", "path")
-_NODE = "struct<feature: int, threshold: double, low: int, high: int, vote: double>"
-_DESCRIBED_STEP = re.compile(r"^ *(?:(Tree) |If \(feature (\d+) <= (\S+)\)|(Else) |Predict: (\S+))", re.MULTILINE)
+_TREE = "struct<feature: array<int>, threshold: array<double>, low: array<int>, high: array<int>, value: array<double>>"
 
 
 @dataclass(frozen=True)
 class SecretFilter:
-    """The nodes of a forest. A node sends a row to `low` or `high`; a leaf sends it to itself, and has a `vote`."""
+    """The trees of a forest. A leaf's value is its vote: 1 for a secret, 0 for a false positive."""
 
-    roots: Sequence[int]
-    nodes: Sequence[dict[str, float]]
+    trees: Sequence[TreeArrays]
     depth: int
 
     @classmethod
     def of(cls, forest: RandomForestClassificationModel) -> Self:
-        """Read the trees from MLlib's description, which lists each node before its low and then its high side."""
-        roots, nodes, unfinished = [], [], []
-        for tree, feature, threshold, other_side, vote in _DESCRIBED_STEP.findall(forest.toDebugString):
-            place = len(nodes)
-            if tree:
-                roots.append(place)
-            elif feature:
-                nodes.append({"feature": int(feature), "threshold": float(threshold), "low": place + 1})
-                unfinished.append(nodes[-1])
-            elif other_side:
-                unfinished.pop()["high"] = place
-            else:
-                nodes.append({"feature": 0, "threshold": 0.0, "low": place, "high": place, "vote": float(vote)})
-        return cls(roots, nodes, forest.getMaxDepth())
+        return cls([TreeArrays.parse(tree.toDebugString) for tree in forest.trees], forest.getMaxDepth())
 
     def probability(self, value: Column, before: Column, after: Column, path: Column) -> Column:
         """The share of the trees that take a candidate for a secret."""
+        as_lists = [{name: array.tolist() for name, array in tree._asdict().items()} for tree in self.trees]
 
-        def votes(nodes: Column, numbers: Column) -> Column:
-            def descend(at: Column, _: Column) -> Column:
-                node = nodes[at]
-                return F.when(numbers[node.feature] <= node.threshold, node.low).otherwise(node.high)
+        def vote(tree: Column, numbers: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                is_low = numbers[tree.feature[node]] <= tree.threshold[node]
+                return F.when(is_low, tree.low[node]).otherwise(tree.high[node])
 
-            def add_vote(total: Column, root: Column) -> Column:
-                return total + nodes[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)].vote
+            return tree.value[F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)]
 
-            return F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_vote)
+        def votes(numbers: Column) -> Column:
+            forest = constant(as_lists, f"array<{_TREE}>")
+            return F.aggregate(forest, F.lit(0.0), lambda total, tree: total + vote(tree, numbers))
 
-        forest, described = constant(self.nodes, f"array<{_NODE}>"), features(value, before, after, path)
-        return let(forest, lambda nodes: let(described, lambda numbers: votes(nodes, numbers))) / len(self.roots)
+        return let(features(value, before, after, path), votes) / len(self.trees)
 
 
 def starter_findings(spark: SparkSession, seed: int = 0) -> DataFrame:
