@@ -1,12 +1,13 @@
 """Audits that apply to any flat table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from demandloom.functions.numeric import percent
+from demandloom.functions.numeric import percent, total
 from demandloom.operators.combining import stack
-from demandloom.operators.distributions import describe, value_counts
+from demandloom.operators.distributions import describe
+from demandloom.workspace import materialize
 
 _STATISTICS = {
     "mean_value": "double",
@@ -22,16 +23,25 @@ _STATISTICS = {
 
 
 def profile_table(table: DataFrame) -> DataFrame:
-    """One row per column: its type and counts, the statistics of a numeric one, or else its commonest value."""
-    names_by_type: dict[str, list[str]] = {}
-    for name, data_type in table.dtypes:
-        names_by_type.setdefault(data_type, []).append(name)
-    details = stack(_profile_columns_of_one_type(table.select(*names)) for names in names_by_type.values())
+    """One row per column: its type and counts, the statistics of a numeric one, or else its commonest value.
+
+    The values of all columns are counted in one pass, each in the field for its type.
+    """
+    fields = {kind: f"value_{place}" for place, kind in enumerate(dict.fromkeys(kind for _, kind in table.dtypes))}
+
+    def cell(name: str, own_kind: str) -> Column:
+        typed = (F.lit(F.col(name) if kind == own_kind else None).cast(kind).alias(fields[kind]) for kind in fields)
+        return F.struct(F.lit(name).alias("column_name"), *typed)
+
+    cells = materialize(count_copies(table.select(F.inline(F.array(*(cell(*column) for column in table.dtypes))))))
+    details = stack(_profile_values(cells.withColumnRenamed(field, "value")) for field in fields.values())
     absent = {name: F.lit(None).cast(kind) for name, kind in _STATISTICS.items() if name not in details.columns}
-    counts = _column_counts(table)
-    return counts.join(details.withColumns(absent), "column_name", "left").select(
-        *counts.columns, F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), *_STATISTICS
-    )
+    rows = cells.agg((total("copies") / len(table.columns)).cast("long")).scalar()
+    names, kinds = map(F.lit, map(list, zip(*table.dtypes, strict=True)))
+    columns = table.sparkSession.tvf.explode(F.map_from_arrays(names, kinds)).toDF("column_name", "data_type")
+    counts = ["non_null", "distinct_values"]
+    profile = columns.join(details.withColumns(absent), "column_name", "left").fillna(0, counts)
+    return profile.select(*columns.columns, rows.alias("row_count"), *counts, *_STATISTICS)
 
 
 def missing_values(table: DataFrame) -> DataFrame:
@@ -66,12 +76,13 @@ def _column_counts(table: DataFrame) -> DataFrame:
     return counted.select("row_count", F.inline("columns")).select("column_name", "data_type", "row_count", "non_null")
 
 
-def _profile_columns_of_one_type(table: DataFrame) -> DataFrame:
-    counts = value_counts(table.unpivot([], table.columns, "column_name", "cell"), "cell", ["column_name"])
-    if isinstance(table.schema[0].dataType, NumericType):
-        described = describe(counts, ["column_name"])
+def _profile_values(cells: DataFrame) -> DataFrame:
+    counts = cells.select("column_name", "value", F.col("copies").alias("frequency")).where(F.isnotnull("value"))
+    if isinstance(counts.schema["value"].dataType, NumericType):
+        described = describe(counts, ["column_name"]).withColumnRenamed("value_count", "non_null")
         return described.withColumnsRenamed({name: f"{name}_value" for name in ("mean", "std", "min", "max")})
     return counts.groupBy("column_name").agg(
+        F.sum("frequency").alias("non_null"),
         F.count("*").alias("distinct_values"),
         F.min_by("value", F.struct(-F.col("frequency"), "value")).cast("string").alias("top_value"),
         F.max("frequency").alias("top_count"),

@@ -55,6 +55,7 @@ def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, plan_of):
     [
         "market_summary",
         "coverage_summary",
+        "profile_columns",
         "sku_demand_classes",
         "sku_features",
         "class_mix",
