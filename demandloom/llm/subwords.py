@@ -5,29 +5,35 @@ word here, and the documents' ids are gathered from its answers.
 """
 
 import os
-import struct
+import re
+from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from demandloom.llm.arrays import TOKEN_ID, from_buffers, to_buffers
 
-# What a Python worker remembers: about 100 MB. Frequent words come early, so nothing is ever evicted.
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 24
-
-_WORDS_PER_CALL = 2048
+# What a Python worker remembers of words and their ids. Frequent words come early, so nothing is ever evicted.
+REMEMBERED_BYTES = 48 * 1024**2
+_MOST_CHUNKS = 32
 
 # Whether a UTF-8 byte surely begins a character that is not white space.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([chr(byte) in ascii_letters for byte in range(256)])
+
+# The letters of Latin-1, which no normalizer changes by their context.
+_LETTERS = ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
+_PLAIN_WORD = re.compile(f" [{_LETTERS}]+")
 
-_PROBE = "It's one of the  2 words,\n in a   row. Él dijo: 12 000 (ok) \t"
+_PROBE = "It's one of the  2 words,\n in a   Row... Él dijo.\nSo: 12 000 (ok) größer \t"
 
 
 class Encoder(Protocol):
@@ -68,46 +74,71 @@ def encode_with_end(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.
 
 
 class _WordEncoder:
-    """Encodes word by word, unless a probe shows that this tokenizer's ids depend on the neighbouring words."""
+    """Encodes word by word, unless this tokenizer has added words or a probe shows that context changes its ids."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._words_stand_alone = self._by_words(pa.array([_PROBE])).to_pylist() == self._ask([_PROBE])
+        self._known = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
+        lead = self._as_model_input(" a")[:-1]
+        spellings = {letter: self._as_model_input(f" {letter}").removeprefix(lead) for letter in _LETTERS}
+        self._spellings = str.maketrans(spellings | {" ": lead})
+        only_special = all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.goes_by_words = only_special and self._by_words(pa.array([_PROBE])).equals(self._ask([_PROBE]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._by_words(texts) if self._words_stand_alone else pa.array(self._ask(texts.to_pylist()), pa.binary())
+        return self._by_words(texts) if self.goes_by_words else self._ask(texts.to_pylist())
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        """A word begins with its text, or at the last space before a character that is not white space."""
         content, offsets = to_buffers(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut[spaces] = _BEGINS_WORD[content[spaces + 1]]
-        is_cut[offsets - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_starts(content, offsets)
         words = from_buffers(content, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = to_buffers(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, word_offsets = to_buffers(self._look_up(words.dictionary).take(words.indices))
         return from_buffers(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            unknown = [words[place] for place in places]
-            for place, word, ids in zip(places, unknown, self._ask(unknown), strict=True):
-                found[place] = ids
-                if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-                    self._known[word] = ids
-        return found
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        lists = (encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in lists]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The remembered ones are looked up among them, which keeps the hash table small."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        unknown = words.take(missing)
+        answers = self._ask(unknown.view(pa.large_string()).to_numpy(zero_copy_only=False), are_words=True)
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, answers])
+        if self._known.nbytes + unknown.nbytes + answers.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": unknown, "ids": answers})])
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _ask(self, texts: Iterable[str], are_words: bool = False) -> pa.Array:
+        """A word of plain letters goes straight to the library's model, which takes a third of the time."""
+        ids, offsets, tokenize = array("I"), [0], self.tokenizer.model.tokenize
+        for text in texts:
+            if are_words and _PLAIN_WORD.fullmatch(text):
+                ids.fromlist([token.id for token in tokenize(text.translate(self._spellings))])
+            else:
+                ids.fromlist(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            offsets.append(len(ids))
+        return from_buffers(np.array(ids, TOKEN_ID), np.array(offsets))
+
+    def _as_model_input(self, word: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(word) if normalizer else word
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normalized)) if splitter else normalized
+
+
+def _word_starts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A word begins with its text, at the last space before another character, or at a stop or comma after a letter."""
+    is_start = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_start[spaces] = _BEGINS_WORD[content[spaces + 1]]
+    is_start[offsets - 1] = False
+    marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    is_start[marks] = _IS_LETTER[content[marks - 1]]
+    is_start[offsets] = True
+    return np.flatnonzero(is_start)
 
 
 @lru_cache(maxsize=1)
