@@ -101,13 +101,14 @@ def filter_urls(
     one or one with a null id. Other columns are ignored, and an empty table gives no rows.
     """
     urls = apply_lists(pages, listed, id_column, url_column)
-    matches = _matching_rules(urls.select("host", "path", _tokens().alias("tokens")), mined)
+    tokenized = urls.withColumn("tokens", _tokens())
+    matches = _matching_rules(tokenized.select("tokens").distinct(), mined)
     name, confidence = F.array_join("mined.tokens", " "), F.col("mined.confidence")
-    best = matches.groupBy("host", "path").agg(
+    best = matches.groupBy("tokens").agg(
         F.min_by(name, F.struct(-confidence, name)).alias("mined_rule"), F.max(confidence).alias("confidence")
     )
     verdict = F.coalesce("verdict", F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK))
-    judged = lookup_join(urls, materialize(best), ["host", "path"]).withColumn("verdict", verdict)
+    judged = lookup_join(tokenized, materialize(best), ["tokens"]).withColumn("verdict", verdict)
     return judged.select(*urls.columns, "mined_rule", "confidence")
 
 
