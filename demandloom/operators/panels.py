@@ -117,15 +117,20 @@ class Scaling:
         return rows.withColumns({name: (F.col(name) - mean) / deviation for name, mean, deviation in scales})
 
 
-def _with_features(months: DataFrame, settings: FeatureSettings) -> DataFrame:
+def feature_definitions(columns: Sequence[str], settings: FeatureSettings) -> list[dict[str, str]]:
+    """SQL by name for the earlier months, the features stated on those, and the features derived from these."""
     direct = features.lag_features(settings.lags) | features.rolling_means(settings.windows)
-    if TARGET in months.columns:
+    if TARGET in columns:
         direct[ZERO_FLAG] = f"int({TARGET} = 0)"
     direct |= features.zero_count() | features.sale_probability() | features.season_features()
     derived = features.momentum_ratios(direct)
-    if "start_production_date" in months.columns:
+    if "start_production_date" in columns:
         derived |= features.months_since_launch()
-    featured = months
-    for expressions in (features.earlier_months(settings.lookback), direct, derived):
+    return [features.earlier_months(settings.lookback), direct, derived]
+
+
+def _with_features(months: DataFrame, settings: FeatureSettings) -> DataFrame:
+    featured, (earlier, direct, derived) = months, feature_definitions(months.columns, settings)
+    for expressions in (earlier, direct, derived):
         featured = featured.selectExpr("*", *(f"{sql} AS {name}" for name, sql in expressions.items()))
     return featured.selectExpr(*months.columns, *direct, *derived)
