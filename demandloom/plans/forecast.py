@@ -178,9 +178,13 @@ def run_forecast(
     if review_inputs:
         _write_input_review(SalesRollups(sales, master), config, output)
     with backtested(sales, master, config) as forecaster:
-        output.write_parquet("out_of_fold", forecaster.out_of_fold_predictions())
-        output.write_csv("weights", forecaster.weights())
-        return output.write_forecast(forecaster.fill(template))
+
+        def write_forecast() -> DataFrame:
+            output.write_csv("weights", forecaster.weights())
+            return output.write_forecast(forecaster.fill(template))
+
+        write_backtest = partial(output.write_parquet, "out_of_fold", forecaster.out_of_fold_predictions())
+        return run_concurrently(spark, {"backtest": write_backtest, "forecast": write_forecast})["forecast"]
 
 
 def _model_series(level: Level, demand: DataFrame, master: DataFrame, config: ForecastConfig) -> DataFrame:
