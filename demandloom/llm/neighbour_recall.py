@@ -1,14 +1,24 @@
-"""Exact neighbours for a stated set of queries, to measure how many of them the graph search finds."""
+"""Graph search that holds its recall: exact neighbours of some queries show whether the beam is wide enough.
 
+The beam that a given recall needs grows with the number of vectors and with their intrinsic dimension, so no fixed
+width suits every table.
+"""
+
+import logging
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.llm.neighbour_graph import NeighbourGraph, usable_vectors
+from demandloom.llm.neighbour_graph import NeighbourGraph
+from demandloom.llm.neighbour_search import BEAM, nearest_neighbours, usable_queries
 from demandloom.operators.ordering import top_k
+from demandloom.workspace import settle
+
+log = logging.getLogger(__name__)
 
 QUERIES_PER_BLOCK = 1024
 ROWS_PER_BLOCK = 4096
@@ -19,24 +29,63 @@ _ROUNDING = 1e-12
 _SCORED = "query_id long, vec_id long, score double"
 
 
-def exact_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 10) -> DataFrame:
-    """What `nearest_neighbours` would give if it missed nothing, for queries with `vec_id` and `embedding`.
+class MeasuredSearch(NamedTuple):
+    """The `neighbours` that a `beam` found, and their `recall`; None if no query has a neighbour."""
+
+    neighbours: DataFrame
+    beam: int
+    recall: float | None
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 10,
+    min_recall: float = 0.95,
+    probes: int = 256,
+    beam: int = BEAM,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> MeasuredSearch:
+    """`nearest_neighbours` for all queries, with the `beam` doubled until the recall is at least `min_recall`.
+
+    Recall is measured on `probes` queries, drawn by the hash of their ids, in one pass over all indexed rows. Their
+    exact neighbours only judge the search and never enter its result. The doubling ends, since a beam as wide as
+    the graph visits every node. Odd rows and empty tables are treated as by `nearest_neighbours`.
+    """
+    if not 0 <= min_recall <= 1 or min(probes, beam) < 1:
+        raise ValueError("The recall must be from 0 to 1, and the probes and the beam at least 1")
+    asked, columns = usable_queries(graph, queries, id_column, vector_column), ("query_id", "query")
+    drawn = asked.orderBy(F.xxhash64("query_id"), "query_id").limit(probes)
+    exact = settle(exact_neighbours(graph, drawn, k, *columns))
+    while True:
+        found = settle(nearest_neighbours(graph, asked, k, beam, *columns))
+        reached = recall(found, exact)
+        log.info("A beam of %d among %d vectors has a recall of %s", beam, graph.size, reached)
+        if reached is None or reached >= min_recall or beam >= graph.size:
+            return MeasuredSearch(found, beam, reached)
+        beam *= 2
+
+
+def exact_neighbours(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
+    """What `nearest_neighbours` would give if it missed nothing.
 
     Every block of queries meets every block of indexed rows, so the work is the product of their numbers.
     """
-    rows = graph.rows.distinct()
-    asked = usable_vectors(queries, "vec_id", "embedding").where(F.size("vector") == graph.dimensions).distinct()
+    rows, asked = graph.rows.distinct(), usable_queries(graph, queries, id_column, vector_column)
     blocks = {
         "query_block": math.ceil((asked.count() + 1) / QUERIES_PER_BLOCK),
-        "row_block": math.ceil((rows.count() + 1) / ROWS_PER_BLOCK),
+        "row_block": math.ceil((graph.rows.count() + 1) / ROWS_PER_BLOCK),
     }
 
-    def tiled(vectors: DataFrame, own: str, other: str) -> DataFrame:
-        home = vectors.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
+    def tiled(vectors: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        home = vectors.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own])))
         return home.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
 
-    left = tiled(asked, "query_block", "row_block").withColumnsRenamed({"vec_id": "query_id", "vector": "query"})
-    tiles = left.groupBy(*blocks).cogroup(tiled(rows, "row_block", "query_block").groupBy(*blocks))
+    left = tiled(asked, "query_id", "query_block", "row_block")
+    tiles = left.groupBy(*blocks).cogroup(tiled(rows, "vec_id", "row_block", "query_block").groupBy(*blocks))
     best = tiles.applyInArrow(lambda some, others: _best_of_tile(k, some, others), _SCORED)
     ranked = top_k(best.where("vec_id != query_id"), k, [F.desc("score"), "vec_id"], by=["query_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -27,6 +27,8 @@ from demandloom.operators.combining import stack
 from demandloom.operators.ordering import top_k
 from demandloom.workspace import settle
 
+BEAM = 160
+
 _NODES = pa.list_(pa.int64())
 _BEAMS = pa.schema({"query_id": pa.int64(), "direction": pa.binary(), "members": _NODES, "newcomers": _NODES})
 
@@ -35,7 +37,7 @@ def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 10,
-    beam: int = 160,
+    beam: int = BEAM,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     exclude_own_id: bool = True,
@@ -46,8 +48,7 @@ def nearest_neighbours(
     `beam` finds more of the true neighbours. Queries that the graph would not index give no rows; of several with
     one id, the smallest vector counts. Other columns are ignored.
     """
-    usable = usable_vectors(queries, id_column, vector_column).where(F.size("vector") == graph.dimensions)
-    asked = settle(usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query")))
+    asked = usable_queries(graph, queries, id_column, vector_column)
     found = _search(graph, asked, max(beam, k + 1)).join(asked, "query_id")
 
     # Of equal vectors only the smallest ids can be among the nearest, and one of them may be the query's own.
@@ -61,6 +62,12 @@ def nearest_neighbours(
     return top_k(scored, k, [F.desc("score"), "vec_id"], by=["query_id"]).select("query_id", "rank", "vec_id", "score")
 
 
+def usable_queries(graph: NeighbourGraph, queries: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """One stored row per `query_id` that can be searched for, with its smallest vector as `query`."""
+    usable = usable_vectors(queries, id_column, vector_column).where(F.size("vector") == graph.dimensions)
+    return settle(usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query")))
+
+
 def _search(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
     """Each `query_id` with every `node` of its final beam. It sets out from random nodes, and its own if it has one."""
     located = asked.join(graph.nodes.select("node", F.col("vector").alias("query")), "query", "left")

@@ -17,7 +17,7 @@ from demandloom.llm.language_id import identify_languages, train_language_model
 from demandloom.llm.license_scan import scan_licenses
 from demandloom.llm.near_dedup import find_near_duplicates
 from demandloom.llm.neighbour_graph import build_neighbour_graph
-from demandloom.llm.neighbour_search import nearest_neighbours
+from demandloom.llm.neighbour_recall import search_to_recall
 from demandloom.llm.packing import pack_documents
 from demandloom.llm.secret_scan import scan_secrets, starter_findings, train_secret_filter
 from demandloom.llm.subwords import SubwordTokenizer
@@ -123,9 +123,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Among all embeddings, the five nearest to each whose id is divisible by 50."""
+    """Among all embeddings, the five nearest to each whose id is divisible by 50, at a measured recall of 0.95."""
     embeddings = load(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_neighbour_graph(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+    return search_to_recall(build_neighbour_graph(embeddings), embeddings.where("vec_id % 50 = 0"), k=5).neighbours
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from demandloom.llm.neighbour_graph import build_neighbour_graph
-from demandloom.llm.neighbour_recall import exact_neighbours, recall
+from demandloom.llm.neighbour_recall import exact_neighbours, recall, search_to_recall
 from demandloom.llm.neighbour_search import nearest_neighbours
 from demandloom.llm.queries import nearest_embeddings
 from tests.llm.corpus import data_folder, with_clashing_columns
@@ -66,6 +66,19 @@ def test_recall_is_measured_against_all_rows_in_blocks(spark, sample_dir, monkey
     assert (recall(found, exact), recall(found.where("rank > 1 AND query_id > 0"), exact)) == (1, 0.72)
 
 
+def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_holds(spark):
+    vectors = np.random.default_rng(2).normal(size=(1200, 32)).astype(np.float32)
+    exact = dict(zip(range(0, 1200, 6), cosines(vectors[::6], vectors), strict=True))
+    for query_id, scores in exact.items():
+        scores[query_id] = -2
+    rows = spark.createDataFrame(embeddings(enumerate(vectors)))
+    graph = build_neighbour_graph(rows, degree=6, min_change=0.6)
+    search = search_to_recall(graph, rows.where("vec_id % 6 = 0"), k=5, min_recall=0.93, probes=100, beam=16)
+    assert search.beam > 16
+    assert search.recall >= 0.93
+    assert share_found(search.neighbours.collect(), exact, 5) == pytest.approx(search.recall, abs=0.03)
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 0, 0]]
     usable = [(0, [1, 0]), (7, [1, 0]), (3, [2, 0]), (3, [2, 0]), (4, [0, 1]), (5, [-1, 0])]
