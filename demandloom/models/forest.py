@@ -1,8 +1,10 @@
 """MLlib's random forest as an ensemble member."""
 
+import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,9 @@ from demandloom.models.training import MatrixModel, Member, TrainingData, Trial
 
 _DESCRIBED_STEP = re.compile(r"If \(feature (\d+) <= (\S+)\)|Else |Predict: (\S+)")
 
+# MLlib adds a partition's number to the seed, so the seeds of two groves must lie further apart than that.
+_SEED_STRIDE = 2**32
+
 
 class TreeArrays(NamedTuple):
     """Node 0 is the root. A node sends a row to `low` up to its threshold, else to `high`; a leaf, to itself."""
@@ -63,25 +68,33 @@ class RandomForest(Member):
 
     Each split chooses among the `features_per_split`, as MLlib names them. MLlib bounds the size of the children
     rather than of the node, so each child must get half of `min_split_rows`, rounded up.
+
+    The trees are fitted as several `groves` side by side, each on all rows with a seed of its own. Unlike more
+    tasks for one fit, that keeps more cores busy without shuffling more node statistics.
     """
 
     trees: int = 100
     max_depth: int = 15
     min_split_rows: int = 5
     features_per_split: str = "onethird"
+    groves: int = 4
 
     def fit(self, data: TrainingData, trials: Sequence[Trial]) -> list[ForestModel]:
         if not data.size:
             return [ForestModel(data.features, [], 0)] * len(trials)
+        grove_trees = math.ceil(self.trees / self.groves)
         regressor = RandomForestRegressor(
-            numTrees=self.trees,
+            numTrees=grove_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=(self.min_split_rows + 1) // 2,
             featureSubsetStrategy=self.features_per_split,
             # Otherwise every task of every level receives all trees so far.
             cacheNodeIds=True,
-            maxMemoryInMB=128,
+            maxMemoryInMB=48,
         )
-        forests = (fitted.regressor for fitted in MLlibMember(regressor).fit(data, trials))
-        described = ([TreeArrays.parse(tree.toDebugString) for tree in forest.trees] for forest in forests)
-        return [ForestModel(data.features, trees, self.max_depth) for trees in described]
+        offsets = range(0, self.groves * _SEED_STRIDE, _SEED_STRIDE)
+        seeded = [replace(trial, seed=trial.seed + offset) for trial in trials for offset in offsets]
+        groves = (fitted.regressor for fitted in MLlibMember(regressor).fit(data, seeded))
+        described = (TreeArrays.parse(tree.toDebugString) for grove in groves for tree in grove.trees)
+        forests = batched(described, self.groves * grove_trees)
+        return [ForestModel(data.features, trees[: self.trees], self.max_depth) for trees in forests]
