@@ -21,6 +21,9 @@ class SharedPath:
         """The path with its file system's scheme, for interfaces that would take a bare one as local."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -52,10 +55,10 @@ class SharedPath:
     def publish_text(self, text: str, draft: "SharedPath") -> None:
         """Create this file by writing `draft` and renaming it, so that readers see all of it or nothing."""
         draft.create(text.encode())
-        self._files.mkdirs(self._path.getParent())
-        if self._files.exists(self._path) or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(f"{self} was written by someone else")
+        draft.move_to(self)
 
-    def remove(self) -> None:
-        """Delete a folder. Only for folders that the caller itself created in this run."""
-        self._files.delete(self._path, True)
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename a file or folder; it is an error if `target` exists."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{target} was written by someone else")

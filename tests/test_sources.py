@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from demandloom.plans.ingest import convert_inputs
 from demandloom.sources.schemas import PRODUCTS, SALES, TEMPLATE
-from demandloom.sources.sinks import OutputFolder
+from demandloom.sources.sinks import SUPERSEDED, OutputFolder
 from demandloom.sources.tables import MalformedRecordError, load, read_table
 from demandloom.workspace import shared_folder
 from tests.datasets import product
@@ -85,6 +85,18 @@ def test_a_rerun_replaces_its_own_table_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes" / "keep.txt").read_text() == "mine"
 
 
+def test_earlier_output_outlasts_a_failed_rerun_and_is_kept_after_a_good_one(spark, tmp_path):
+    output = OutputFolder(str(tmp_path))
+    output.write_parquet("ids", spark.range(2))
+    with pytest.raises(Exception, match="broken input"):
+        output.write_parquet("ids", spark.range(1).selectExpr("bigint(raise_error('broken input')) AS id"))
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "ids"))) == [(0,), (1,)]
+
+    assert sorted_rows(output.write_parquet("ids", spark.range(7, 8))) == [(7,)]
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert sorted_rows(spark.read.parquet(str(earlier))) == [(0,), (1,)]
+
+
 def session_without_checkpoint_folder(master):
     answers = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
     return Mock(**answers, **{"sparkContext.master": master})
