@@ -1,15 +1,15 @@
 """URL filtering by explicit lists, and by association rules that FP-growth mines from labelled URLs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.llm.expressions import constant, lower_ascii
-from demandloom.operators.combining import fits_broadcast, lookup_join
+from demandloom.llm.expressions import lower_ascii
+from demandloom.operators.combining import fits_broadcast, lookup_join, stack
 from demandloom.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -17,6 +17,9 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _BLOCKED_ITEM = "label:blocked"
 
+# FP-growth lists all subsets of a frequent URL, so URLs with more items than this are searched level by level.
+_SHORT_URL = 8
+
 
 class ListedRule(NamedTuple):
     """Fits a lower-case host and all its subdomains, for the paths that start with `path`."""
@@ -53,12 +56,7 @@ def apply_lists(
 
 
 def mine_block_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_confidence: float = 0.9,
-    min_count: int = 10,
-    tokens_per_url: int = 8,
-    vocabulary: int = 10_000,
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.9, min_count: int = 10
 ) -> DataFrame:
     """Learn which token combinations mark a URL as bad, from `host`, `path` and the boolean `blocked`.
 
@@ -66,25 +64,38 @@ def mine_block_rules(
     its tokens and be blocked, and it is dropped if some of its tokens are a rule already. Null labels are ignored,
     repeated rows count each time, and without labels there are no rules.
 
-    Itemsets double with every token of a URL. So a URL takes part with the `tokens_per_url` most often blocked of
-    its frequent tokens, of which `vocabulary` are known. That leaves at most 2^tokens_per_url / min_support rules.
+    Every token of every URL counts. Itemsets double with each, so the search spares what cannot change its result:
+    a token that is a rule alone joins no combination, and tokens that always occur together are one item.
     """
     examples = materialize(labelled.dropna(subset="blocked").select(_tokens().alias("tokens"), "blocked"))
     total = examples.count()
     needed = max(min_count, math.ceil(min_support * total), 1)
-    counts = examples.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
-    frequent = counts.agg(F.count_if("blocked").alias("bad"), F.count("*").alias("all")).where(F.col("bad") >= needed)
-    worst_first = frequent.orderBy((F.col("bad") / F.col("all")).desc(), "token").limit(vocabulary)
-    telling = constant([row.token for row in worst_first.collect()], "array<string>")
-
-    items = F.slice(F.array_intersect(telling, "tokens"), 1, tokens_per_url)
-    with_label = F.when(F.col("blocked"), F.array_append(items, _BLOCKED_ITEM)).otherwise(items)
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(total, needed), minConfidence=min_confidence)
-    mined = miner.fit(examples.select(with_label.alias("items"))).associationRules
-    blocking = mined.where(F.col("consequent")[0] == _BLOCKED_ITEM)
-    rules = materialize(blocking.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
+    is_frequent, confidence = F.col("bad") >= needed, F.col("bad") / F.col("all")
+    is_confident = confidence >= min_confidence
+
+    urls = materialize(examples.groupBy("tokens").agg(F.count_if("blocked").alias("bad"), F.count("*").alias("all")))
+    singles = materialize(_token_counts(urls).where(is_frequent))
+    together = singles.where(~is_confident).groupBy("occurrences")
+    items = materialize(together.agg(F.min("token").alias("item"), F.collect_list("token").alias("members")))
+    itemized = materialize(_with_items(urls, items))
+    baskets = materialize(itemized.groupBy(F.col("items").alias("tokens")).agg(*_sums()))
+
+    # A rule that fits no long blocked URL has its whole support, and at least its confidence, among the short ones.
+    short = lookup_join(examples, itemized, ["tokens"]).where(F.size("items").between(2, _SHORT_URL))
+    with_label = F.when(F.col("blocked"), F.array_append("items", _BLOCKED_ITEM)).otherwise(F.col("items"))
+    transactions = materialize(short.select(with_label.alias("items")))
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(transactions.count(), needed), minConfidence=min_confidence)
+    blocking = miner.fit(transactions).associationRules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
+    in_short = blocking.select(F.array_sort("antecedent").alias("tokens"))
+    proposed = materialize(stack([in_short, *_rules_in_long_urls(baskets, is_frequent, is_confident)]).distinct())
+
+    recounted = _matching_rules(baskets, proposed).groupBy(F.col("mined.tokens").alias("tokens")).agg(*_sums())
+    rules = materialize(recounted.where(is_frequent & is_confident))
     redundant = _matching_rules(rules.select("tokens"), rules).where(F.col("tokens") != F.col("mined.tokens"))
-    return materialize(rules.join(redundant, "tokens", "left_anti"))
+    combined = _spelled_out(rules.join(redundant, "tokens", "left_anti"), items)
+    alone = singles.where(is_confident).select(F.array("token").alias("tokens"), "bad", "all")
+    measures = confidence.alias("confidence"), (F.col("bad") / max(total, 1)).alias("support")
+    return materialize(stack([alone, combined]).select("tokens", *measures))
 
 
 def filter_urls(
@@ -122,6 +133,66 @@ def _tokens() -> Column:
     return F.array_union(words("host"), words("path"))
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("bad", "all")]
+
+
+def _token_counts(urls: DataFrame) -> DataFrame:
+    """Per `token`: `bad`, `all`, and as `occurrences` a 128-bit digest of the set of distinct URLs that have it."""
+    digests = {half: F.xxhash64(F.lit(half), "tokens") for half in ("low", "high")}
+    postings = urls.withColumns(digests).withColumn("token", F.explode("tokens"))
+    return postings.groupBy("token").agg(*_sums(), F.array(*map(F.bit_xor, digests)).alias("occurrences"))
+
+
+def _with_items(urls: DataFrame, items: DataFrame) -> DataFrame:
+    """The URLs with the sorted `items` among their tokens."""
+    named = items.select(F.col("item").alias("token"), "item")
+    postings = lookup_join(urls.withColumn("token", F.explode("tokens")), named, ["token"])
+    return postings.groupBy(*urls.columns).agg(F.array_sort(F.collect_list("item")).alias("items"))
+
+
+def _rules_in_long_urls(baskets: DataFrame, is_frequent: Column, is_confident: Column) -> Iterator[DataFrame]:
+    """For each length, the `tokens` of the smallest rules that fit a long blocked URL, counted on all `baskets`.
+
+    A set grows only while it can become such a rule. It must lie in a basket that is confident itself, hold no
+    rule, and with each of its items exclude an allowed URL that the other items let in.
+    """
+    is_long = (F.size("basket") > _SHORT_URL) & (F.col("bad") > 0)
+    allowed = F.col("all") - F.col("bad")
+    grown = baskets.withColumnRenamed("tokens", "basket")
+    if grown.where(is_long).isEmpty():
+        return
+    grown, growing = grown.withColumns({"tokens": F.array().cast("array<string>"), "last": F.lit("")}), None
+    while growing is None or not growing.isEmpty():
+        grown = grown.withColumn("last", F.explode(F.filter("basket", lambda item: item > F.col("last"))))
+        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("last")))
+        is_promising = (F.bool_or(is_long) & F.bool_or(is_confident)).alias("promising")
+        level = grown.groupBy("tokens").agg(is_promising, *_sums()).where(is_frequent & F.col("promising"))
+        if growing is not None:
+            subsets = F.transform("tokens", lambda item: F.array_remove("tokens", item))
+            before = growing.toDF("subset", "allowed_before")
+            compared = level.withColumn("subset", F.explode(subsets)).join(before, "subset")
+            narrower = compared.where(allowed < F.col("allowed_before")).groupBy("tokens", "bad", "all").count()
+            level = narrower.where(F.col("count") == F.size("tokens"))
+        level = materialize(level)
+        yield level.where(is_confident).select("tokens")
+        growing = level.where(~is_confident).select("tokens", allowed.alias("allowed"))
+        grown = grown.join(F.broadcast(growing) if fits_broadcast(growing) else growing, "tokens", "left_semi")
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule over items once for every choice of one token from each item."""
+    parts = lookup_join(rules.withColumn("item", F.explode("tokens")), items, ["item"])
+    grouped = parts.groupBy(*rules.columns).agg(F.collect_list("members").alias("choices"))
+
+    def extend(chosen: Column, members: Column) -> Column:
+        return F.flatten(F.transform(chosen, lambda start: F.transform(members, lambda m: F.array_append(start, m))))
+
+    choices = F.aggregate("choices", F.array(F.array()).cast("array<array<string>>"), extend)
+    spelled = grouped.select(F.explode(choices).alias("tokens"), "bad", "all")
+    return spelled.withColumn("tokens", F.array_sort("tokens"))
+
+
 def _matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once for every rule, as the struct `mined`, whose tokens are all among its `tokens`.
 

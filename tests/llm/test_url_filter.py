@@ -72,7 +72,47 @@ def test_rules_without_enough_support_are_pruned(spark, reviewed):
 def test_a_frequent_url_of_many_words_does_not_explode_the_itemsets(spark):
     path = "/" + "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rules = mine_block_rules(spark.createDataFrame([("x", path, True), ("x", "/", False)] * 20, LABELLED))
-    assert [len(row.tokens) for row in rules.collect()] == [1] * 8
+    assert [len(row.tokens) for row in rules.collect()] == [1] * 64
+
+
+def rules_of(spark, paths, **settings):
+    """The rules for made-up URLs whose words are the given letters, with their confidence and support."""
+    rows = [("", "/".join(letters), blocked) for letters, blocked in paths]
+    rules = mine_block_rules(spark.createDataFrame(rows, LABELLED), **settings).collect()
+    return sorted(("".join(token[-1] for token in row.tokens), row.confidence, row.support) for row in rules)
+
+
+def test_a_pair_is_found_behind_a_long_template(spark):
+    paths = [("abcdefghxy", True)] * 40 + [("abcdefghx", False), ("abcdefghy", False)] * 30
+    paths += [("x", False), ("y", False)] * 150
+    assert rules_of(spark, paths) == [("xy", 1.0, 0.1)]
+
+
+def test_long_allowed_urls_count_against_a_rule(spark):
+    paths = [("x", True)] * 10 + [("abcdefghx", False)] * 90 + [("abcdefgh", True)] * 60
+    assert rules_of(spark, paths) == []
+
+
+def test_every_frequent_token_can_be_a_rule(spark):
+    rows = [("", "".join(word), True) for word in combinations("abcdefghijklmnopqrstuvwx", 4)]
+    assert mine_block_rules(spark.createDataFrame(rows, LABELLED), 0, min_count=1).count() == len(rows) > 10_000
+
+
+def test_the_rules_of_short_and_long_urls_are_those_of_an_exhaustive_search(spark):
+    draws, paths, seen, bad = random.Random(1), [], Counter(), Counter()
+    for _ in range(300):
+        letters = "".join(sorted(draws.sample("acdefghijklm", draws.randint(1, 11)))).replace("a", "ab")
+        blocked = {*"ac"} <= {*letters} or {*"def"} <= {*letters} or draws.random() < 0.1
+        paths.append((letters, blocked))
+    paths += [("xy", True)] * 12 + [("x", False), ("y", False)] * 9 + [("cdefghijxy", False)]
+    for letters, blocked in paths:
+        subsets = [frozenset(subset) for size in range(len(letters)) for subset in combinations(letters, size + 1)]
+        seen.update(subsets)
+        bad.update(subsets * blocked)
+    rules = sorted((rule for rule, n in bad.items() if n >= 10 and n / seen[rule] >= 0.9), key=len)
+    smallest = [rule for rule in rules if not any(other < rule for other in rules)]
+    expected = [("".join(sorted(rule)), bad[rule] / seen[rule], bad[rule] / len(paths)) for rule in smallest]
+    assert rules_of(spark, paths) == sorted(expected)
 
 
 def test_mined_rules_judge_what_the_lists_leave_open(spark, mined):
