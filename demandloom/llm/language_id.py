@@ -5,12 +5,12 @@ longest known n-grams. A text belongs to the language in which its words score b
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,7 @@ from demandloom.llm.arrays import (
     to_buffers,
 )
 from demandloom.llm.expressions import text_or_empty
+from demandloom.operators.combining import stack
 from demandloom.operators.ordering import running_totals
 from demandloom.shipping import ship_package
 from demandloom.workspace import settle
@@ -45,20 +46,25 @@ class LanguageModel:
     """The known features of each order, and per language the numbers of those that it has, with their gains.
 
     Features are numbered through all orders. A gain is the log of a feature's frequency over that of an unseen one.
+
+    A model that is too large for one task holds only its most frequent words in that way. Its `table` then has every
+    `order` and `feature`, with a column of gains per language, and lasts as long as the Spark session.
     """
 
     languages: Sequence[str]
     features: Sequence[pa.Array]
     gains: Sequence[tuple[np.ndarray, np.ndarray]]
+    table: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """`lang_pred`, `score` and `n_words` for each text."""
+        if self.table is not None:
+            raise ValueError("Part of this model is in a table: use identify_languages")
         text, word, spellings = words_of(texts)
         owner, feature = self._evidence(spellings)
         pieces = np.bincount(owner, minlength=len(spellings))
         totals = np.zeros((len(self.languages) or 1, len(texts)))
-        for total, (known, gains) in zip(totals, self.gains, strict=False):
-            gain = np.bincount(known, gains, sum(map(len, self.features)))
+        for total, gain in zip(totals, self._dense_gains(), strict=False):
             word_gains = np.bincount(owner, gain[feature], len(spellings)) / np.maximum(pieces, 1)
             total += np.bincount(text, word_gains[word], len(texts))
 
@@ -69,6 +75,24 @@ class LanguageModel:
         columns = [pa.array([*self.languages, UNDETERMINED]).take(best), pa.array(score), pa.array(n_words)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_words"])
 
+    def tally(self, texts: pa.Array) -> pa.StructArray:
+        """For each text: `n_words`, each language's `totals` over the words held here, and the `leftover` words."""
+        text, word, spellings = words_of(texts)
+        feature = pc.index_in(spellings, self.features[0]).fill_null(-1).to_numpy()[word]
+        is_held = feature >= 0
+        holder, held = text[is_held], feature[is_held]
+        totals = np.array([np.bincount(holder, gain[held], len(texts)) for gain in self._dense_gains()], float)
+        n_leftover = np.bincount(text[~is_held], minlength=len(texts))
+        columns = [
+            pa.array(np.bincount(text, minlength=len(texts))),
+            pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(totals), totals.T.ravel()),
+            pa.ListArray.from_arrays(offsets_of(n_leftover), spellings.take(word[~is_held]).cast(pa.string())),
+        ]
+        return pa.StructArray.from_arrays(columns, ["n_words", "totals", "leftover"])
+
+    def _dense_gains(self) -> Iterator[np.ndarray]:
+        return (np.bincount(known, gains, sum(map(len, self.features))) for known, gains in self.gains)
+
     def _evidence(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word and a known feature, of the first order in which the word has any."""
         is_open, first, owners, features = np.ones(len(spellings), bool), 0, [], []
@@ -88,21 +112,39 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of every whole text that has a language. Repeated rows count each time.
 
-    The model goes to every executor, so it keeps only `max_features`: an equal share of the most frequent for each
-    language and order, ties going by spelling. Without a labelled word it knows no language.
+    Every feature is kept, so `max_features` changes no result. A model with at most that many pairs of language and
+    feature goes to every executor whole. Of a larger one only the most frequent words do, up to one order's share,
+    and the rest is looked up by joins. Without a labelled word it knows no language.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(lang_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text"))
     words = _summed(texts.dropna(subset="lang").mapInArrow(_count_words, from_arrow_schema(_COUNTS)))
     grams = _summed(words.mapInArrow(_count_grams, words.schema))
-    share = max_features // (len(ORDERS) * max(grams.select("lang").distinct().count(), 1))
-    if not share:
-        raise ValueError(f"{lang_column} has too many values for a model of {max_features} features")
-
     counts = words.where(F.length("feature") <= LONGEST_WORD).union(grams)
-    amounts = {"n": F.col("n"), "features": F.lit(1)}
-    ranked = running_totals(counts, [F.desc("n"), "feature"], amounts, by=["lang", "order"])
-    return _model(ranked.where(F.col("running_features") <= share).select(*counts.columns, "overall_n").toArrow())
+    sizes = settle(counts.groupBy("lang", "order").agg(F.sum("n").alias("total"), F.count("*").alias("features")))
+    if len(ORDERS) * max(sizes.select("lang").distinct().count(), 1) > max_features:
+        raise ValueError(f"{lang_column} has too many values for a model of {max_features} features")
+    features = dict(sizes.groupBy("lang").sum("features").collect())
+    languages = sorted(features)
+
+    # An unseen feature counts as a tenth of one occurrence in the language with the most text.
+    scales = sizes.join(sizes.groupBy("order").agg(F.max("total").alias("most")), "order")
+    gain = F.log(F.col("n") / F.col("total") * 10 * F.col("most")).cast("float").alias("gain")
+    gains = counts.join(F.broadcast(scales), ["lang", "order"]).select("lang", "order", "feature", gain)
+    if sum(features.values()) <= max_features:
+        return _model(languages, gains.toArrow())
+
+    names = dict(zip(languages, _gain_columns(languages), strict=True))
+    wide = (F.max(F.when(F.col("lang") == lang, F.col("gain"))).alias(name) for lang, name in names.items())
+    table = settle(gains.groupBy("order", "feature").agg(*wide))
+    entries = F.array(*(F.struct(F.lit(lang).alias("lang"), F.col(name).alias("gain")) for lang, name in names.items()))
+    known = table.where(F.col("order") == WORDS).select(
+        "order", "feature", F.filter(entries, lambda entry: entry.gain.isNotNull()).alias("entries")
+    )
+    ranked = running_totals(known, [F.array_max("entries.gain").desc(), "feature"], {"features": F.size("entries")})
+    frequent = ranked.where(F.col("running_features") <= max_features // len(ORDERS))
+    held = _model(languages, frequent.select("order", "feature", F.inline("entries")).toArrow())
+    return replace(held, table=table.fillna(0.0, list(names.values())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -111,10 +153,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     The score is the probability of that language, times the share of the words that the model has any evidence
     for; so a text in an unknown script scores 0. Ties go to the first language by name. A text that is null or has
     no letter is `und` with score 0, as is every text if the model knows no language. Rows, repeated or not, and all
-    other columns pass through without a shuffle.
+    other columns pass through, without a shuffle unless the model has a `table`.
     """
+    text = text_or_empty(text_column)
+    if model.table is not None:
+        verdicts = _verdicts_by_joins(docs.select(text.alias("text")), model)
+        keyed = docs.withColumn("_text_key", _text_key(text)).drop("lang_pred", "score", "n_words")
+        return keyed.join(verdicts.hint("shuffle_hash"), "_text_key", "left").drop("_text_key")
     returns = "lang_pred string, score double, n_words long"
-    verdict = by_slices(docs.sparkSession, model.predict, text_or_empty(text_column), returns)
+    verdict = by_slices(docs.sparkSession, model.predict, text, returns)
     others = docs.drop("lang_pred", "score", "n_words")
     return docs.select(others["*"], F.inline(F.array(verdict)))
 
@@ -200,16 +247,68 @@ def _summed(counts: DataFrame) -> DataFrame:
     return settle(counts.groupBy("lang", "order", "feature").agg(F.sum("n").alias("n")))
 
 
-def _model(counts: pa.Table) -> LanguageModel:
-    """An unseen feature counts as a tenth of one occurrence in the language with the most text."""
-    features, numbers, gains = [], np.zeros(len(counts), np.int32), np.zeros(len(counts), np.float32)
+def _model(languages: Sequence[str], entries: pa.Table) -> LanguageModel:
+    features, numbers, gains = [], np.zeros(len(entries), np.int32), entries["gain"].to_numpy()
     for order in ORDERS:
-        chosen = counts["order"].to_numpy() == order
-        own = counts.filter(chosen)
-        spelled, totals = own["feature"].combine_chunks().dictionary_encode(), own["overall_n"].to_numpy()
+        chosen = entries["order"].to_numpy() == order
+        spelled = entries.filter(chosen)["feature"].combine_chunks().dictionary_encode()
         numbers[chosen] = sum(map(len, features)) + spelled.indices.to_numpy()
-        gains[chosen] = np.log(own["n"].to_numpy() / totals * 10 * totals.max(initial=1))
         features.append(spelled.dictionary)
-    languages = sorted(counts["lang"].unique().to_pylist())
-    of_language = (pc.equal(counts["lang"], language).to_numpy() for language in languages)
+    of_language = (pc.equal(entries["lang"], language).to_numpy() for language in languages)
     return LanguageModel(languages, features, [(numbers[own], gains[own]) for own in of_language])
+
+
+def _gain_columns(languages: Sequence[str]) -> list[str]:
+    return [f"gain_{place}" for place in range(len(languages))]
+
+
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _verdicts_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """What `predict` would give with the whole model in memory, for each distinct `text` by its `_text_key`."""
+    names, returns = _gain_columns(model.languages), "n_words long, totals array<double>, leftover array<string>"
+    tally = by_slices(texts.sparkSession, replace(model, table=None).tally, F.col("text"), returns)
+    keyed = texts.select(_text_key(F.col("text")).alias("_text_key"), F.inline(F.array(tally)))
+    tallies = settle(keyed.withColumn("number", F.monotonically_increasing_id()))
+
+    leftover = tallies.select("number", F.explode("leftover").alias("word"))
+    scored = leftover.join(_word_gains(leftover.select("word").distinct(), model).hint("merge"), "word")
+    sums = scored.groupBy("number").agg(F.count("*").alias("found"), *(F.sum(name).alias(name) for name in names))
+    counted = tallies.withColumn("held", F.col("n_words") - F.size("leftover")).drop("leftover")
+    totals = F.array(*(F.col("totals")[place] + F.col(name) for place, name in enumerate(names)))
+    whole = counted.join(sums.hint("merge"), "number", "left").fillna(0).withColumn("totals", totals)
+
+    best, n_words = F.array_max("totals"), F.greatest("n_words", F.lit(1))
+    language = F.lit(list(model.languages))[F.array_position("totals", best) - 1]
+    odds = F.aggregate("totals", F.lit(0.0), lambda summed, total: summed + F.exp(total - best))
+    verdicts = whole.select(
+        "_text_key",
+        F.when(F.col("n_words") > 0, language).otherwise(UNDETERMINED).alias("lang_pred"),
+        ((F.col("held") + F.col("found")) / n_words / odds).alias("score"),
+        "n_words",
+    )
+    return settle(verdicts.dropDuplicates(["_text_key"]))
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The mean gains of each `word`'s features in the table, of the first order in which it has any."""
+    names, word, found = _gain_columns(model.languages), F.col("word"), []
+    means = [F.avg(name).alias(name) for name in names]
+
+    def features(order: int) -> Column:
+        padded = F.concat(F.lit(" "), word, F.lit(" ")) if order > 1 else word
+        spelled = F.array(word) if order == WORDS else F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}}))."), 1)
+        return F.transform(spelled, lambda feature: F.struct(F.lit(order).alias("order"), feature.alias("feature")))
+
+    # Few words get past the longest n-grams, so all shorter ones share a join.
+    for orders in (ORDERS[:1], ORDERS[1:2], ORDERS[2:]):
+        words = settle(words.join(found[-1].hint("merge"), "word", "left_anti") if found else words)
+        pieces = words.select("word", F.inline(F.concat(*map(features, orders))))
+        known = pieces.join(model.table.where(F.col("order").isin(*orders)).hint("merge"), ["order", "feature"])
+        by_order = known.groupBy("word", "order").agg(F.struct(*means).alias("gains"))
+        if len(orders) > 1:
+            by_order = by_order.groupBy("word").agg(F.max_by("gains", "order").alias("gains"))
+        found.append(settle(by_order.select("word", "gains.*")))
+    return stack(found)

@@ -84,6 +84,17 @@ def test_the_model_is_cut_to_the_most_frequent_features(spark):
     assert sorted(small.features[0].to_pylist()) == ["die", "the", "это"]
 
 
+def test_a_model_too_large_for_one_task_still_scores_by_all_its_features(spark, model):
+    small = train_language_model(documents(spark, LABELLED), max_features=3 * len(ORDERS))
+    rows = odd_rows("is ist", "Bedeutung", "the thinking, die!", "хорошо", "e", "xq 日本 und und", "𐐨ing")
+    docs = with_clashing_columns(documents(spark, rows))
+    judged = identify_languages(docs, small)
+    assert bag(judged.drop("lang_pred", "score", "n_words")) == bag(docs.drop("score"))
+    for row in judged.collect():
+        (whole,) = model.predict(pa.array([row.text or ""])).to_pylist()
+        assert row[-3:] == (whole["lang_pred"], pytest.approx(whole["score"]), whole["n_words"])
+
+
 def test_without_labels_nothing_is_identified_and_only_texts_without_letters_go(spark, model):
     blank, docs = train_language_model(documents(spark, [])), documents(spark, [(1, "words"), (2, "42")])
     assert bag(identify_languages(docs, blank).select("lang_pred", "score")) == {("und", 0.0): 2}
