@@ -67,7 +67,8 @@ class RandomForest(Member):
     """Trees under squared error, each grown on a bootstrap sample of its own.
 
     Each split chooses among the `features_per_split`, as MLlib names them. MLlib bounds the size of the children
-    rather than of the node, so each child must get half of `min_split_rows`, rounded up.
+    rather than of the node, so each child must get half of `min_split_rows`, rounded down so that a node of that
+    size can split.
 
     The trees are fitted as several `groves` side by side, each on all rows with a seed of its own. Unlike more
     tasks for one fit, that keeps more cores busy without shuffling more node statistics.
@@ -76,7 +77,7 @@ class RandomForest(Member):
     trees: int = 100
     max_depth: int = 15
     min_split_rows: int = 5
-    features_per_split: str = "onethird"
+    features_per_split: str = "all"
     groves: int = 4
 
     def fit(self, data: TrainingData, trials: Sequence[Trial]) -> list[ForestModel]:
@@ -86,7 +87,7 @@ class RandomForest(Member):
         regressor = RandomForestRegressor(
             numTrees=grove_trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=(self.min_split_rows + 1) // 2,
+            minInstancesPerNode=max(self.min_split_rows // 2, 1),
             featureSubsetStrategy=self.features_per_split,
             # Otherwise every task of every level receives all trees so far.
             cacheNodeIds=True,
