@@ -18,7 +18,8 @@ from demandloom.workspace import scratch_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a `lang`, and drop texts that are not clearly in one.
 
-    Null texts and those without a letter go. If no document has a `lang`, all others stay.
+    Null texts and those without a letter go, as do those in which most words are unfamiliar. If no document has a
+    `lang`, all texts with a letter stay.
     """
     return filter_by_language(docs, train_language_model(docs))
 

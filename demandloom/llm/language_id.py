@@ -38,6 +38,9 @@ ORDERS = (WORDS, 5, 4, 3, 2, 1)
 # Longer words are only known through their n-grams, which bounds the size of a feature.
 LONGEST_WORD = 40
 
+# Shorter n-grams occur in any text of a script. Counting bytes lets two ideographs tell as much as five Latin letters.
+TELLING_BYTES = 5
+
 _COUNTS = pa.schema({"lang": pa.string(), "order": pa.int32(), "feature": pa.string(), "n": pa.int64()})
 
 
@@ -57,11 +60,11 @@ class LanguageModel:
     table: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """`lang_pred`, `score` and `n_words` for each text."""
+        """`lang_pred`, `score`, `n_words` and the share of `familiar` words for each text."""
         if self.table is not None:
             raise ValueError("Part of this model is in a table: use identify_languages")
         text, word, spellings = words_of(texts)
-        owner, feature = self._evidence(spellings)
+        owner, feature, is_familiar = self._evidence(spellings)
         pieces = np.bincount(owner, minlength=len(spellings))
         totals = np.zeros((len(self.languages) or 1, len(texts)))
         for total, gain in zip(totals, self._dense_gains(), strict=False):
@@ -73,7 +76,8 @@ class LanguageModel:
         score = coverage / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         best = np.where(n_words > 0, totals.argmax(axis=0), len(self.languages))
         columns = [pa.array([*self.languages, UNDETERMINED]).take(best), pa.array(score), pa.array(n_words)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_words"])
+        familiar = pa.array(np.bincount(text, is_familiar[word], len(texts)) / np.maximum(n_words, 1))
+        return pa.StructArray.from_arrays([*columns, familiar], ["lang_pred", "score", "n_words", "familiar"])
 
     def tally(self, texts: pa.Array) -> pa.StructArray:
         """For each text: `n_words`, each language's `totals` over the words held here, and the `leftover` words."""
@@ -93,8 +97,9 @@ class LanguageModel:
     def _dense_gains(self) -> Iterator[np.ndarray]:
         return (np.bincount(known, gains, sum(map(len, self.features))) for known, gains in self.gains)
 
-    def _evidence(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word and a known feature, of the first order in which the word has any."""
+    def _evidence(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a word and a known feature, of the first order in which it has any; and which words are familiar."""
+        is_familiar = np.zeros(len(spellings), bool)
         is_open, first, owners, features = np.ones(len(spellings), bool), 0, [], []
         for order, known in zip(ORDERS, self.features, strict=True):
             waiting = np.flatnonzero(is_open)
@@ -103,8 +108,10 @@ class LanguageModel:
             owners.append(waiting[owner[places >= 0]])
             features.append(first + places[places >= 0])
             is_open[owners[-1]] = False
+            is_telling = (pc.binary_length(pieces).to_numpy() >= TELLING_BYTES) | (order == WORDS)
+            is_familiar[waiting[owner[is_telling & (places >= 0)]]] = True
             first += len(known)
-        return np.concatenate(owners), np.concatenate(features)
+        return np.concatenate(owners), np.concatenate(features), is_familiar
 
 
 def train_language_model(
@@ -155,15 +162,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     no letter is `und` with score 0, as is every text if the model knows no language. Rows, repeated or not, and all
     other columns pass through, without a shuffle unless the model has a `table`.
     """
-    text = text_or_empty(text_column)
-    if model.table is not None:
-        verdicts = _verdicts_by_joins(docs.select(text.alias("text")), model)
-        keyed = docs.withColumn("_text_key", _text_key(text)).drop("lang_pred", "score", "n_words")
-        return keyed.join(verdicts.hint("shuffle_hash"), "_text_key", "left").drop("_text_key")
-    returns = "lang_pred string, score double, n_words long"
-    verdict = by_slices(docs.sparkSession, model.predict, text, returns)
-    others = docs.drop("lang_pred", "score", "n_words")
-    return docs.select(others["*"], F.inline(F.array(verdict)))
+    judged = _with_verdict(docs, model, text_column).drop("lang_pred", "score", "n_words")
+    return judged.select("*", "_verdict.lang_pred", "_verdict.score", "_verdict.n_words").drop("_verdict")
 
 
 def filter_by_language(
@@ -172,16 +172,21 @@ def filter_by_language(
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
     text_column: str = "text",
+    min_familiar: float = 0.5,
 ) -> DataFrame:
     """The unchanged rows whose text is in one of `languages`, by default any known one, with at least `min_score`.
 
+    The score only compares the known languages, so gibberish in their script scores well. Hence a share of
+    `min_familiar` of the words must also be familiar: known whole, or by an n-gram of at least `TELLING_BYTES`.
+
     Texts without a letter always go. A model that knows no language cannot judge the others, and keeps them.
     """
     rows = docs.select(F.col(text_column).alias("text"), F.struct("*").alias("row"))
-    judged = identify_languages(rows, model).where("n_words > 0")
+    judged = _with_verdict(rows, model, "text").select("row", "_verdict.*").where("n_words > 0")
     if model.languages:
         wanted = model.languages if languages is None else languages
-        judged = judged.where(F.col("lang_pred").isin(*wanted) & (F.col("score") >= min_score))
+        is_clear = (F.col("score") >= min_score) & (F.col("familiar") >= min_familiar)
+        judged = judged.where(F.col("lang_pred").isin(*wanted) & is_clear)
     return judged.select("row.*")
 
 
@@ -266,6 +271,17 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _with_verdict(docs: DataFrame, model: LanguageModel, text_column: str) -> DataFrame:
+    """Add the struct `_verdict`, with the fields of `predict`."""
+    text = text_or_empty(text_column)
+    if model.table is None:
+        returns = "lang_pred string, score double, n_words long, familiar double"
+        return docs.withColumn("_verdict", by_slices(docs.sparkSession, model.predict, text, returns))
+    verdicts = _verdicts_by_joins(docs.select(text.alias("text")), model)
+    packed = verdicts.select("_text_key", F.struct(*verdicts.columns[1:]).alias("_verdict")).hint("shuffle_hash")
+    return docs.withColumn("_text_key", _text_key(text)).join(packed, "_text_key", "left").drop("_text_key")
+
+
 def _verdicts_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """What `predict` would give with the whole model in memory, for each distinct `text` by its `_text_key`."""
     names, returns = _gain_columns(model.languages), "n_words long, totals array<double>, leftover array<string>"
@@ -275,7 +291,8 @@ def _verdicts_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     leftover = tallies.select("number", F.explode("leftover").alias("word"))
     scored = leftover.join(_word_gains(leftover.select("word").distinct(), model).hint("merge"), "word")
-    sums = scored.groupBy("number").agg(F.count("*").alias("found"), *(F.sum(name).alias(name) for name in names))
+    counts = F.count("*").alias("found"), F.count_if("is_familiar").alias("n_familiar")
+    sums = scored.groupBy("number").agg(*counts, *(F.sum(name).alias(name) for name in names))
     counted = tallies.withColumn("held", F.col("n_words") - F.size("leftover")).drop("leftover")
     totals = F.array(*(F.col("totals")[place] + F.col(name) for place, name in enumerate(names)))
     whole = counted.join(sums.hint("merge"), "number", "left").fillna(0).withColumn("totals", totals)
@@ -288,6 +305,7 @@ def _verdicts_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
         F.when(F.col("n_words") > 0, language).otherwise(UNDETERMINED).alias("lang_pred"),
         ((F.col("held") + F.col("found")) / n_words / odds).alias("score"),
         "n_words",
+        ((F.col("held") + F.col("n_familiar")) / n_words).alias("familiar"),
     )
     return settle(verdicts.dropDuplicates(["_text_key"]))
 
@@ -296,6 +314,7 @@ def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
     """The mean gains of each `word`'s features in the table, of the first order in which it has any."""
     names, word, found = _gain_columns(model.languages), F.col("word"), []
     means = [F.avg(name).alias(name) for name in names]
+    is_familiar = F.bool_or((F.col("order") == WORDS) | (F.octet_length("feature") >= TELLING_BYTES))
 
     def features(order: int) -> Column:
         padded = F.concat(F.lit(" "), word, F.lit(" ")) if order > 1 else word
@@ -307,7 +326,7 @@ def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
         words = settle(words.join(found[-1].hint("merge"), "word", "left_anti") if found else words)
         pieces = words.select("word", F.inline(F.concat(*map(features, orders))))
         known = pieces.join(model.table.where(F.col("order").isin(*orders)).hint("merge"), ["order", "feature"])
-        by_order = known.groupBy("word", "order").agg(F.struct(*means).alias("gains"))
+        by_order = known.groupBy("word", "order").agg(F.struct(*means, is_familiar.alias("is_familiar")).alias("gains"))
         if len(orders) > 1:
             by_order = by_order.groupBy("word").agg(F.max_by("gains", "order").alias("gains"))
         found.append(settle(by_order.select("word", "gains.*")))

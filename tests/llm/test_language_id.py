@@ -79,6 +79,16 @@ def test_the_filter_keeps_whole_rows_in_the_wanted_languages(spark, model):
     assert bag(filter_by_language(docs, model, ["de"])) == bag(docs.where("doc_id = 2"))
 
 
+@pytest.mark.parametrize("max_features", [600_000, 4 * len(ORDERS)])
+def test_gibberish_and_unlearnt_languages_in_a_known_script_go(spark, max_features):
+    # The gibberish is made up for the test.
+    unwanted = [(20, "xkqzv wrtplm jhgfd qwrtz bnmvc plokij"), (21, "Huomenna menemme kauppaan ostamaan maitoa")]
+    clean = [(10, "Others are thinking about the weather"), (11, "Die Bedeutung ist schwer"), (12, "明天天气很好")]
+    docs = documents(spark, [*LABELLED[:3], (4, "今天天气不错", "zh"), *clean, *unwanted])
+    kept = filter_by_language(docs, train_language_model(docs, max_features=max_features))
+    assert bag(kept) == bag(docs.where("doc_id < 20"))
+
+
 def test_the_model_is_cut_to_the_most_frequent_features(spark):
     small = train_language_model(documents(spark, LABELLED), max_features=3 * len(ORDERS))
     assert sorted(small.features[0].to_pylist()) == ["die", "the", "это"]
