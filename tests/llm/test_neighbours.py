@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,16 @@ def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_holds(spark):
     assert share_found(search.neighbours.collect(), exact, 5) == pytest.approx(search.recall, abs=0.03)
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark, capsys):
+    vectors = np.random.default_rng(3).normal(size=(150, 4)).astype(np.float32)
+    rows = spark.createDataFrame(embeddings(enumerate(vectors)))
+    graph = build_neighbour_graph(rows, degree=4)
+    for result in (graph.circles, nearest_neighbours(graph, rows.where("vec_id < 5"), k=2, beam=4)):
+        result.explain("cost")
+        estimates = re.findall(r"sizeInBytes=(\S+)", capsys.readouterr().out)
+        assert max(map(float, estimates)) < 1e100
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 0, 0]]
     usable = [(0, [1, 0]), (7, [1, 0]), (3, [2, 0]), (3, [2, 0]), (4, [0, 1]), (5, [-1, 0])]
