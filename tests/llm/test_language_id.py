@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -8,6 +9,7 @@ import regex
 
 from demandloom.llm.language_id import ORDERS, filter_by_language, identify_languages, train_language_model
 from demandloom.llm.queries import document_languages
+from demandloom.workspace import shared_folder
 from tests.llm.corpus import bag, data_folder, document_table, documents, odd_rows, with_clashing_columns
 
 LABELLED = [
@@ -105,6 +107,24 @@ def test_a_model_too_large_for_one_task_still_scores_by_all_its_features(spark,
         assert row[-3:] == (whole["lang_pred"], pytest.approx(whole["score"]), whole["n_words"])
 
 
+def test_many_rare_words_are_scored_in_little_space(spark, tmp_path, monkeypatch):
+    # The words are made up for the test.
+    draws = random.Random(0)
+    texts = [" ".join("".join(draws.choices("abcd", k=12)) for _ in range(100)) for _ in range(1000)]
+    docs = documents(spark, [(n, text, ["xx", "yy", None][n % 3]) for n, text in enumerate(texts)])
+    monkeypatch.setattr("demandloom.workspace.shared_folder", lambda _: str(tmp_path))
+    usual_folder = shared_folder(spark)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        found = identify_languages(docs, train_language_model(docs, max_features=600)).orderBy("doc_id").collect()
+    finally:
+        spark.sparkContext.setCheckpointDir(usual_folder)
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+    assert 0 < stored < 3 * sum(map(len, texts))
+    whole = train_language_model(docs).predict(pa.array(texts)).to_pylist()
+    assert [(row.lang_pred, row.score) for row in found] == [(w["lang_pred"], pytest.approx(w["score"])) for w in whole]
+
+
 def test_without_labels_nothing_is_identified_and_only_texts_without_letters_go(spark, model):
     blank, docs = train_language_model(documents(spark, [])), documents(spark, [(1, "words"), (2, "42")])
     assert bag(identify_languages(docs, blank).select("lang_pred", "score")) == {("und", 0.0): 2}
