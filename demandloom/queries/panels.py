@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from demandloom.operators import panels, preparation, timeseries
 from demandloom.operators.ordering import sample_rows
-from demandloom.operators.series import CATEGORY, PRODUCT, Level, all_series, demand_series, label_codes, level_series
+from demandloom.operators.series import (
+    CATEGORY,
+    PRODUCT,
+    Level,
+    all_series,
+    demand_series,
+    label_codes,
+    series_from_sales,
+)
 from demandloom.queries.common import (
     ENRICHED_SQL,
     MONTH_SQL,
@@ -21,7 +29,7 @@ from demandloom.sources.tables import load
 
 def load_series(spark: SparkSession, data_dir: str, level: Level) -> DataFrame:
     """The demand series of a level over the default calendar."""
-    return level_series(level, demand_series(load(spark, data_dir, SALES)), load(spark, data_dir, PRODUCTS))
+    return series_from_sales(level, load(spark, data_dir, SALES), load(spark, data_dir, PRODUCTS))
 
 
 def clean_enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:

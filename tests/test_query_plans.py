@@ -32,6 +32,12 @@ def test_the_feature_panel_takes_one_pre_aggregated_shuffle_and_no_sort(spread_s
     assert not re.search("Sort|Window", plan)
 
 
+def test_a_task_that_reads_sales_holds_no_series(spread_spark, sample_dir, plan_of):
+    after_shuffle, before_shuffle = plan_of(demand_series(load(spread_spark, sample_dir, SALES))).split("Exchange")
+    assert "HashAggregate" in after_shuffle
+    assert "Aggregate" not in before_shuffle
+
+
 def test_a_single_report_reads_only_the_columns_it_needs(spread_spark, sample_dir, plan_of):
     plan = plan_of(dimensions.hierarchy_rollup(spread_spark, sample_dir))
     scanned = {re.sub(r"#\d+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)}
