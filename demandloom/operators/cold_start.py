@@ -1,13 +1,14 @@
 """Forecasts for products without a history in their market, from what similar products sold at the same age."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import horizon_step, months_from
-from demandloom.operators.combining import lookup_join
-from demandloom.operators.panels import unfold_months
+from demandloom.operators.combining import attach, lookup_join
 from demandloom.operators.preparation import distinct_products
-from demandloom.operators.series import PRODUCT
+from demandloom.operators.series import PRODUCT, sum_by_month
 from demandloom.settings import Calendar
 from demandloom.workspace import materialize
 
@@ -23,22 +24,33 @@ def cold_start_forecast(
     Peers are the months of other series at the same age, in calendar months since the start of production.
     `basis` names the set that was used; it is 'none', with zeros, without peers or outside the horizon.
     """
-    demand, products = materialize(demand), distinct_products(master, ["category", "start_production_date"])
-    age = months_from("start_production_date", "date")
-    months = unfold_months(demand.join(products.dropna(subset="start_production_date"), "product_code"), calendar)
-    finest = months.groupBy("market", "category", age.alias("age"))
-    peers = materialize(finest.agg(F.count("*").alias("peer_rows"), F.sum("quantity").alias("sold")))
-
+    demand, launch = materialize(demand), "start_production_date"
+    products = materialize(distinct_products(master, ["category", launch]))
     wanted = routed.where(F.col("level") == PRODUCT.name).withColumnRenamed("item", "product_code")
-    unknown = wanted.join(demand, PRODUCT.keys, "left_anti").join(materialize(products), "product_code", "left")
-    cells = unknown.withColumn("age", F.when(horizon_step("date", calendar).isNotNull(), age))
+    unknown = wanted.join(demand, PRODUCT.keys, "left_anti").join(products, "product_code", "left")
+    age = F.when(horizon_step("date", calendar).isNotNull(), months_from(launch, "date"))
+    cells = aged = materialize(unknown.withColumn("age", age))
+
+    first_age = months_from(launch, F.lit(calendar.start)).alias("first_age")
+    dated = demand.join(products.dropna(subset=launch), "product_code")
+    cohorts = dated.select("market", "category", first_age, F.lit(1).alias("series"), "history")
     for basis, shared in PEER_SETS.items():
+        sums = F.sum("series").alias("series"), sum_by_month("history[{}]", calendar)
+        cohorts = materialize(cohorts.groupBy(*shared, "first_age").agg(*sums))
         estimate = F.struct(
             F.lit(basis).alias("basis"),
-            F.sum("peer_rows").alias("peer_rows"),
-            (F.sum("sold") / F.sum("peer_rows")).alias("peer_mean"),
+            F.sum("series").alias("peer_rows"),
+            (F.sum("sold") / F.sum("series")).alias("peer_mean"),
         )
-        cells = lookup_join(cells, peers.groupBy(*shared, "age").agg(estimate.alias(f"by_{basis}")), [*shared, "age"])
+        peers = _sold_at_ages(cohorts, aged, shared).groupBy(*shared, "age").agg(estimate.alias(f"by_{basis}"))
+        cells = lookup_join(cells, materialize(peers), [*shared, "age"])
     no_peers = F.expr("named_struct('basis', 'none', 'peer_rows', 0L, 'peer_mean', 0D)")
     closest = cells.withColumn("peers", F.coalesce(*(f"by_{basis}" for basis in PEER_SETS), no_peers))
     return closest.select("id", "unique_code", "date", "peers.*").withColumn("quantity", F.rint("peer_mean"))
+
+
+def _sold_at_ages(cohorts: DataFrame, cells: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """What the `series` launched in one month `sold` at each `age` that a cell with their `shared` columns has."""
+    asked = attach(cohorts, cells.groupBy(*shared).agg(F.collect_set("age").alias("ages")), shared)
+    sold = F.get("history", F.col("age") - F.col("first_age")).alias("sold")
+    return asked.withColumn("age", F.explode("ages")).select(*shared, "age", "series", sold).where("sold IS NOT NULL")

@@ -45,6 +45,27 @@ def test_a_new_product_takes_the_closest_peers_of_its_age(spark):
     ]
 
 
+def test_a_cold_start_reads_the_template_once_also_with_many_peers(spark, monkeypatch):
+    monkeypatch.setattr("demandloom.operators.combining.fits_broadcast", lambda peers, _: "market" not in peers.columns)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    master = [product(code, category="X", start_production_date=month(n)) for code, n in (("A", 0), ("NEW", 2))]
+    template = spark.createDataFrame([(0, "M-NEW", month(3)), (1, "M-A", month(3))], TEMPLATE.schema).coalesce(1)
+    found = cold_start_forecast(
+        route_template(template.mapInArrow(counted, template.schema)),
+        demand_series(spark.createDataFrame([("M", "A", month(1), 2.0)], SALES.schema), CALENDAR),
+        spark.createDataFrame(master, PRODUCTS.schema),
+        CALENDAR,
+    )
+    assert [tuple(row) for row in found.drop("unique_code", "date").collect()] == [(0, "market_category", 1, 2, 2)]
+    assert rows_read.value == 2
+
+
 def test_croston_and_adida_on_two_sales(spark):
     series = spark.createDataFrame([([0.0, 4.0, 0.0, 0.0, 14.0, 0.0, 0.0],)], "history array<double>")
     adida, croston = sorted_rows(intermittent_forecasts(series, backtest_months=1))
