@@ -95,7 +95,9 @@ class StoredTable(ABC):
     def _combined(self, rows: DataFrame, segments: Collection[str]) -> DataFrame:
         if len(segments) > 1:
             values = (name for name in self._schema.names if name not in self._keys)
-            rows = rows.groupBy(*self._keys).agg(*(self._combine(name).alias(name) for name in values))
+            # A segment has each key once, so there is nothing to combine before the shuffle.
+            gathered = rows.repartition(*self._keys).groupBy(*self._keys)
+            rows = gathered.agg(*(self._combine(name).alias(name) for name in values))
         return rows.select(*self._schema.names)
 
     def _scan(self, segments: Collection[str], buckets: Sequence[int] | None = None) -> DataFrame:

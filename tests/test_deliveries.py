@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from demandloom.operators.preparation import monthly_demand
 from demandloom.plans.ingest import DeliveredDemand, load_deliveries
 from demandloom.queries import ingest
 from demandloom.sources.deliveries import (
@@ -21,6 +22,7 @@ from demandloom.sources.deliveries import (
 )
 from demandloom.sources.filesystem import SharedPath
 from demandloom.sources.schemas import DELIVERY_KINDS, PRODUCTS, SALES
+from demandloom.sources.tables import load
 from tests.datasets import month
 from tests.support import run_sql, sorted_rows
 
@@ -176,3 +178,11 @@ def test_a_merge_that_stops_before_its_commit_leaves_no_trace(spark, demand, mon
     assert sorted_rows(demand.table.read())[0][3:] == (6, 1, 1)
     unused = demand.table.unused_folders()
     assert unused and not any(folder in file for folder in unused for file in demand.table.read().inputFiles())
+
+
+def test_tasks_that_read_sales_or_stored_months_hold_none_of_them(spark, sample_dir, capsys):
+    for months in (monthly_demand(load(spark, sample_dir, SALES)), ingest.merge_sales_deliveries(spark, sample_dir)):
+        months.explain()
+        after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+        assert "HashAggregate" in after_shuffle
+        assert "Aggregate" not in before_shuffle
