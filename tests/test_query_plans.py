@@ -6,13 +6,14 @@ from collections import ChainMap
 import pytest
 
 from demandloom.operators.panels import feature_panel
+from demandloom.operators.scoring import value_added
 from demandloom.operators.series import PRODUCT, demand_series
 from demandloom.plans.analysis import SECTIONS
 from demandloom.queries import dimensions, lifecycle, temporal
 from demandloom.queries.common import rollups
 from demandloom.reports.rollups import SalesRollups
 from demandloom.session import run_concurrently
-from demandloom.sources.schemas import PRODUCTS, SALES
+from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, SUBMISSIONS
 from demandloom.sources.tables import load
 
 
@@ -38,6 +39,14 @@ def test_a_task_that_reads_sales_holds_no_series(spread_spark, sample_dir, plan_
     assert "Aggregate" not in before_shuffle
 
 
+def test_value_added_shuffles_each_input_once_and_sums_whole_series(spread_spark, sample_dir, plan_of):
+    actuals, submissions = (load(spread_spark, sample_dir, table) for table in (ACTUALS, SUBMISSIONS))
+    plan = plan_of(value_added(actuals, submissions, baseline=actuals))
+    assert "ExistingRDD" not in plan
+    assert plan.count("Exchange hashpartitioning(id") == 3
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning(submission_name")[-1]
+
+
 def test_a_single_report_reads_only_the_columns_it_needs(spread_spark, sample_dir, plan_of):
     plan = plan_of(dimensions.hierarchy_rollup(spread_spark, sample_dir))
     scanned = {re.sub(r"#\d+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)}
