@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.numeric import percent, total, two_places
+from demandloom.functions.numeric import percent, two_places
 from demandloom.operators.combining import overall_and_by, stack_labelled
 from demandloom.operators.matrices import complete_matrix
 from demandloom.operators.ordering import running_totals, top_k, with_rank
-from demandloom.reports.rollups import SalesRollups, largest_first, regroup
+from demandloom.reports.rollups import SalesRollups, largest_first, mean_quantity, regroup
 from demandloom.workspace import materialize
 
 HIERARCHY = ("business_line_code", "sector", "category")
@@ -130,12 +130,13 @@ def approx_distinct_skus(data: SalesRollups, log2_registers: int = 14) -> DataFr
 
 def _summarize(data: SalesRollups, dimension: str) -> DataFrame:
     if dimension == "market":
-        return data.sales.groupBy("market").agg(
-            two_places(total("quantity")).alias("total_qty"),
-            two_places(F.avg("quantity")).alias("mean_qty"),
-            F.count("quantity").alias("transactions"),
-            two_places(F.stddev_samp("quantity")).alias("std_qty"),
-            F.count_distinct("product_code").alias("skus"),
+        return data.markets.select(
+            "market",
+            two_places(F.col("total_qty")).alias("total_qty"),
+            two_places(mean_quantity()).alias("mean_qty"),
+            F.col("records").alias("transactions"),
+            two_places(F.col("std_qty")).alias("std_qty"),
+            "skus",
         )
     counted = {"skus": "product_code", **SUMMARY_COUNTS[dimension]}
     rollup = data.with_attributes(data.market_products if "markets" in counted else data.skus)

@@ -85,18 +85,10 @@ def coverage_summary(data: SalesRollups) -> DataFrame:
 
 
 def panel_sparsity(data: SalesRollups) -> DataFrame:
-    """Per level, how many market-by-month cells lack a sales record. The full grid is counted, not built.
-
-    Distinct dates are counted as bits: the same day of 64 consecutive months shares one integer. Since sales
-    are mostly dated on the first, about one row per series is shuffled instead of one per series and month.
-    """
-    dated = data.sales.selectExpr("*", "day(date) AS day", "year(date) * 12 + month(date) AS month")
-    calendars = dated.groupBy("market", "product_code", "day", F.shiftright("month", 6).alias("era")).agg(
-        F.expr("bit_or(shiftleft(1L, month & 63))").alias("months")
-    )
+    """Per level, how many market-by-month cells lack a sales record. The full grid is counted, not built."""
     members = [F.col(column).alias(level) for level, column in SPARSITY_LEVELS.items()]
     observed = (
-        data.with_attributes(calendars)
+        data.with_attributes(data.calendars)
         .unpivot(["market", "day", "era", "months"], members, "level", "member")
         .dropna(subset="member")
         .groupBy("level", "market", "member", "day", "era")

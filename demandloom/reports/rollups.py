@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import month_start
@@ -16,7 +16,10 @@ from demandloom.workspace import materialize
 
 # Sums that every rollup carries, and that can be summed again to any coarser grain.
 MEASURES = ("row_count", "records", "zero_rows", "total_qty", "demand_qty")
-ROLLUPS = ("products", "market_months", "market_quantities", "market_products", "product_months", "skus")
+ROLLUPS = ("products", "calendars", "market_months", "market_quantities", "market_products", "product_months", "skus")
+
+# The rollups that follow from a shared `calendars` without another pass over sales.
+_FROM_CALENDARS = ("market_products", "skus")
 
 
 def regroup(rollup: DataFrame, *keys: Column | str) -> DataFrame:
@@ -52,9 +55,11 @@ class SalesRollups:
     def share(self, names: Sequence[str] = ROLLUPS) -> Self:
         """Compute the named rollups once, so that later reports read them instead of the sales table."""
         tasks = {name: lambda name=name: materialize(getattr(self, name)) for name in names if name not in self._shared}
-        for name, stored in run_concurrently(self.sales.sparkSession, tasks).items():
-            setattr(self, name, stored)
-            self._shared.add(name)
+        later = {name: tasks.pop(name) for name in _FROM_CALENDARS if name in tasks and "calendars" in tasks}
+        for wave in (tasks, later):
+            for name, stored in run_concurrently(self.sales.sparkSession, wave).items():
+                setattr(self, name, stored)
+                self._shared.add(name)
         return self
 
     @cached_property
@@ -69,9 +74,36 @@ class SalesRollups:
                 return getattr(self, name).selectExpr("min(first_sale) AS first_date", "max(last_sale) AS last_date")
         return self.sales.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
+    @cached_property
+    def calendars(self) -> DataFrame:
+        """The measures per market, product, `day` of the month and `era` of 64 months, with a bit for each of `months`.
+
+        Since sales are mostly dated on the first, this keeps every distinct date in about one row per series.
+        """
+        # Any file may touch nearly all series, so summing before the shuffle would hold them all in each task.
+        gathered = self.sales.repartition("market", "product_code")
+        dated = gathered.selectExpr("*", "day(date) AS day", "year(date) * 12 + month(date) AS month")
+        return _roll_up(
+            dated,
+            ["market", "product_code", "day", F.shiftright("month", 6).alias("era")],
+            F.expr("bit_or(shiftleft(1L, month & 63))").alias("months"),
+            F.var_pop("quantity").alias("variance"),
+            F.min("quantity").alias("min_qty"),
+            F.max("quantity").alias("max_qty"),
+        )
+
+    @property
+    def markets(self) -> DataFrame:
+        spread = F.stddev_samp("quantity").alias("std_qty")
+        if "market_products" not in self._shared:
+            return _roll_up(self.sales, ["market"], spread, F.count_distinct("product_code").alias("skus"))
+        variety = self.market_products.groupBy("market").agg(F.count("product_code")).toDF("member", "skus")
+        same_market = F.col("market").eqNullSafe(F.col("member"))
+        return _roll_up(self.sales, ["market"], spread).join(variety, same_market).drop("member")
+
     @cached_property
     def market_months(self) -> DataFrame:
-        return self._roll_up(["market", month_start("date").alias("month_start")])
+        return _roll_up(self.sales, ["market", month_start("date").alias("month_start")])
 
     @cached_property
     def market_quantities(self) -> DataFrame:
@@ -79,15 +111,19 @@ class SalesRollups:
 
     @cached_property
     def market_products(self) -> DataFrame:
-        return self._roll_up(["market", "product_code"])
+        keys = ["market", "product_code"]
+        return _merge(self.calendars, keys) if "calendars" in self._shared else _roll_up(self.sales, keys)
 
     @cached_property
     def product_months(self) -> DataFrame:
-        return self._roll_up(["product_code", month_start("date").alias("month_start")])
+        return _roll_up(self.sales, ["product_code", month_start("date").alias("month_start")])
 
     @cached_property
     def skus(self) -> DataFrame:
-        return self._roll_up(
+        if "calendars" in self._shared:
+            return _skus_from(self.calendars)
+        return _roll_up(
+            self.sales,
             ["product_code"],
             sample_std("quantity").alias("std_qty"),
             F.min("quantity").alias("min_qty"),
@@ -118,15 +154,48 @@ class SalesRollups:
         members = stack(rollup.unpivot([*period, *MEASURES], names, "dimension", "member") for rollup, names in sources)
         return regroup(members.dropna(subset="member"), "dimension", "member", *period)
 
-    def _roll_up(self, keys: Sequence[Column | str], *more: Column) -> DataFrame:
-        quantity = F.col("quantity")
-        return self.sales.groupBy(*keys).agg(
-            F.count("*").alias("row_count"),
-            F.count(quantity).alias("records"),
-            F.count_if(quantity == 0).alias("zero_rows"),
-            total(quantity).alias("total_qty"),
-            total(without_returns(quantity)).alias("demand_qty"),
-            F.min("date").alias("first_sale"),
-            F.max("date").alias("last_sale"),
-            *more,
-        )
+
+def _roll_up(sales: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
+    quantity = F.col("quantity")
+    return sales.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count(quantity).alias("records"),
+        F.count_if(quantity == 0).alias("zero_rows"),
+        total(quantity).alias("total_qty"),
+        total(without_returns(quantity)).alias("demand_qty"),
+        F.min("date").alias("first_sale"),
+        F.max("date").alias("last_sale"),
+        *more,
+    )
+
+
+def _merge(rollup: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """`regroup`, keeping the first and the last sale."""
+    dates = F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")
+    return rollup.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MEASURES), *dates, *more)
+
+
+def _skus_from(calendars: DataFrame) -> DataFrame:
+    """Squares are taken around the product's mean, so a small spread of large quantities keeps its digits."""
+    product = Window.partitionBy("product_code").orderBy("market")
+    whole = product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offset = mean_quantity() - F.try_divide(F.sum("total_qty").over(whole), F.sum("records").over(whole))
+    parts = calendars.withColumns(
+        {
+            "squares": F.col("records") * (F.col("variance") + offset**2),
+            "opens_market": ~F.col("market").eqNullSafe(F.lag("market").over(product)),
+        }
+    )
+    extremes = F.min("min_qty").alias("min_qty"), F.max("max_qty").alias("max_qty")
+    days = _merge(
+        parts,
+        ["product_code", "day", "era"],
+        F.sum("squares").alias("squares"),
+        *extremes,
+        F.bit_count(F.bit_or("months")).alias("sale_dates"),
+        F.count_if("opens_market").alias("markets"),
+    )
+    freedom = F.sum("records") - 1
+    std = F.when(F.min("min_qty") < F.max("max_qty"), F.sqrt(F.sum("squares") / freedom)).when(freedom > 0, 0.0)
+    counts = (total(name).alias(name) for name in ("sale_dates", "markets"))
+    return _merge(days, ["product_code"], std.alias("std_qty"), *extremes, *counts)

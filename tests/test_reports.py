@@ -8,7 +8,7 @@ from demandloom.reports import dimensions, lifecycle, overview, quality, tempora
 from demandloom.reports.rollups import SalesRollups
 from demandloom.sources.schemas import PRODUCTS, SALES
 from tests.datasets import month, product
-from tests.support import sorted_rows
+from tests.support import assert_same_rows, sorted_rows
 
 
 @pytest.fixture
@@ -114,6 +114,27 @@ def test_sparsity_counts_days_as_cells_and_month_starts_as_periods(rollups):
     )
 
 
+def test_one_pass_over_sales_gives_the_rollups_of_products_and_the_sparsity(spark, rollups):
+    days = list(enumerate([month(0), month(0), date(2022, 1, 15), month(1), month(64), None], start=-2))
+    sales = [(market, code, day, n) for market in ("M", "N", None) for code in ("A", None) for n, day in days]
+    by_market = {"LARGE": (1e9, 1e9 + 1, 1e9 + 2), "EVEN": (0.1,) * 3, "ONCE": (4, None, None), "NEVER": (None,) * 3}
+    sales += [("MNO"[place], code, month(2), n) for code, sold in by_market.items() for place, n in enumerate(sold)]
+    direct, rows_read = rollups(sales, [product("A", category="X")]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    shared = SalesRollups(direct.sales.mapInArrow(counted, direct.sales.schema), direct.master)
+    shared.share(["skus", "market_products", "calendars"])
+    assert_same_rows(shared.skus, direct.skus.toArrow())
+    assert_same_rows(shared.market_products, direct.market_products.toArrow())
+    assert_same_rows(quality.panel_sparsity(shared), quality.panel_sparsity(direct).toArrow())
+    assert rows_read.value == len(sales)
+    assert_same_rows(shared.markets, direct.markets.toArrow())
+
+
 @pytest.fixture
 def portfolio(rollups):
     master = [
