@@ -1,7 +1,7 @@
 """The few aggregates of the sales table from which nearly every report is derived."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,10 +51,11 @@ class SalesRollups:
         self.sales = sales
         self.master = master
         self._shared: set[str] = set()
+        self._needed_whole: set[str] = set()
 
     def share(self, names: Sequence[str] = ROLLUPS) -> Self:
         """Compute the named rollups once, so that later reports read them instead of the sales table."""
-        tasks = {name: lambda name=name: materialize(getattr(self, name)) for name in names if name not in self._shared}
+        tasks = {name: partial(self._store, name) for name in names if name not in self._shared}
         later = {name: tasks.pop(name) for name in _FROM_CALENDARS if name in tasks and "calendars" in tasks}
         for wave in (tasks, later):
             for name, stored in run_concurrently(self.sales.sparkSession, wave).items():
@@ -62,6 +63,12 @@ class SalesRollups:
                 self._shared.add(name)
         return self
 
+    def _store(self, name: str) -> DataFrame:
+        """Plan a rollup anew, now that all its columns are needed, and compute it."""
+        self._needed_whole.add(name)
+        vars(self).pop(name, None)
+        return materialize(getattr(self, name))
+
     @cached_property
     def products(self) -> DataFrame:
         return distinct_products(self.master)
@@ -87,9 +94,7 @@ class SalesRollups:
             dated,
             ["market", "product_code", "day", F.shiftright("month", 6).alias("era")],
             F.expr("bit_or(shiftleft(1L, month & 63))").alias("months"),
-            F.var_pop("quantity").alias("variance"),
-            F.min("quantity").alias("min_qty"),
-            F.max("quantity").alias("max_qty"),
+            *_spread(),
         )
 
     @property
@@ -120,14 +125,17 @@ class SalesRollups:
 
     @cached_property
     def skus(self) -> DataFrame:
-        if "calendars" in self._shared:
+        """The measures per product, with the spread of its quantities and its numbers of sale dates and markets.
+
+        Counting those straight from sales makes each task that reads them hold every product's dates and markets.
+        That way is for reports that use only the other columns, where Spark drops the counts.
+        """
+        if "skus" in self._needed_whole or "calendars" in self._shared:
             return _skus_from(self.calendars)
         return _roll_up(
             self.sales,
             ["product_code"],
-            sample_std("quantity").alias("std_qty"),
-            F.min("quantity").alias("min_qty"),
-            F.max("quantity").alias("max_qty"),
+            *_spread(),
             F.count_distinct("date").alias("sale_dates"),
             F.count_distinct("market").alias("markets"),
         )
@@ -169,6 +177,11 @@ def _roll_up(sales: DataFrame, keys: Sequence[Column | str], *more: Column) -> D
     )
 
 
+def _spread() -> list[Column]:
+    extremes = F.min("quantity").alias("min_qty"), F.max("quantity").alias("max_qty")
+    return [sample_std("quantity").alias("std_qty"), *extremes]
+
+
 def _merge(rollup: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """`regroup`, keeping the first and the last sale."""
     dates = F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")
@@ -180,9 +193,10 @@ def _skus_from(calendars: DataFrame) -> DataFrame:
     product = Window.partitionBy("product_code").orderBy("market")
     whole = product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offset = mean_quantity() - F.try_divide(F.sum("total_qty").over(whole), F.sum("records").over(whole))
+    own_squares = (F.col("records") - 1) * F.coalesce("std_qty", F.lit(0.0)) ** 2
     parts = calendars.withColumns(
         {
-            "squares": F.col("records") * (F.col("variance") + offset**2),
+            "squares": own_squares + F.col("records") * offset**2,
             "opens_market": ~F.col("market").eqNullSafe(F.lag("market").over(product)),
         }
     )

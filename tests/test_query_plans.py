@@ -9,12 +9,13 @@ from demandloom.operators.panels import feature_panel
 from demandloom.operators.scoring import value_added
 from demandloom.operators.series import PRODUCT, demand_series
 from demandloom.plans.analysis import SECTIONS
-from demandloom.queries import dimensions, lifecycle, temporal
+from demandloom.queries import dimensions, lifecycle, planning, temporal
 from demandloom.queries.common import rollups
 from demandloom.reports.rollups import SalesRollups
 from demandloom.session import run_concurrently
 from demandloom.sources.schemas import ACTUALS, PRODUCTS, SALES, SUBMISSIONS
 from demandloom.sources.tables import load
+from demandloom.workspace import materialize
 
 
 @pytest.fixture
@@ -26,6 +27,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_rollups(monkeypatch):
+    """The rollups that are shared during a test, as they were planned before their checkpoints."""
+    planned = []
+
+    def store(rows):
+        planned.append(rows.select("*"))
+        return materialize(rows)
+
+    monkeypatch.setattr("demandloom.reports.rollups.materialize", store)
+    return planned
+
+
 def test_the_feature_panel_takes_one_pre_aggregated_shuffle_and_no_sort(spread_spark, sample_dir, plan_of):
     plan = plan_of(feature_panel(demand_series(load(spread_spark, sample_dir, SALES)), PRODUCT))
     assert plan.count("Exchange") == 1
@@ -39,6 +53,22 @@ def test_a_task_that_reads_sales_holds_no_series(spread_spark, sample_dir, plan_
     assert "Aggregate" not in before_shuffle
 
 
+def test_a_task_that_reads_sales_holds_no_dates_or_markets_of_products(spark, sample_dir, plan_of, stored_rollups):
+    planning.intermittent_demand_forecast(spark, sample_dir)
+    (plan,) = map(plan_of, stored_rollups)
+    assert "Aggregate" not in plan.split("Exchange")[-1]
+    assert "Expand" not in plan
+    assert plan.count("Exchange") == 2
+
+
+def test_product_totals_are_summed_before_the_shuffle_until_they_are_shared(spark, sample_dir, plan_of, stored_rollups):
+    data = rollups(spark, sample_dir)
+    _, before_shuffle = plan_of(data.skus.select("product_code", "total_qty")).split("Exchange")
+    assert "partial_sum" in before_shuffle
+    data.share(["skus"])
+    assert "Aggregate" not in plan_of(*stored_rollups).split("Exchange")[-1]
+
+
 def test_value_added_shuffles_each_input_once_and_sums_whole_series(spread_spark, sample_dir, plan_of):
     actuals, submissions = (load(spread_spark, sample_dir, table) for table in (ACTUALS, SUBMISSIONS))
     plan = plan_of(value_added(actuals, submissions, baseline=actuals))

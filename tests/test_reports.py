@@ -135,6 +135,17 @@ def test_one_pass_over_sales_gives_the_rollups_of_products_and_the_sparsity(spar
     assert_same_rows(shared.markets, direct.markets.toArrow())
 
 
+def test_sharing_products_alone_keeps_nulls_repeats_and_far_dates(rollups):
+    days = [month(0), month(0), date(2022, 1, 31), month(64), date(1900, 1, 1), date(9999, 12, 31), None]
+    series = [(market, code) for market in ("M", "", None) for code in ("A", "", None)]
+    sales = [(*keys, day, n) for keys in series for n, day in enumerate(days, start=-2)]
+    by_product = {"EVEN": (0.1,) * 4, "ONCE": (4, None), "NEVER": (None,), "NAN": ("nan", 1), "INF": ("inf", 1, 2)}
+    sales += [("MN"[at % 2], code, month(2), n) for code, sold in by_product.items() for at, n in enumerate(sold)]
+    sales += [(None, "NOWHERE", None, 1), *(("M", "LONG", month(n), n) for n in range(130))]
+    for rows in (sales, sales * 2, []):
+        assert_same_rows(rollups(rows).share(["skus"]).skus, rollups(rows).skus.toArrow())
+
+
 @pytest.fixture
 def portfolio(rollups):
     master = [
