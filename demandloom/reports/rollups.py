product_measure_histograms: size the product rollup's tasks by the sales table

Symptom: The per-product rollup behind the histograms spills to disk on large sales tables.
Evidence: Its window sorts every series in about one task per core, the query's largest (8 tasks, 88 MB on 0.05 GB). In the event log of a larger copy it is the only stage that spills.
Fix: The rollup's two shuffles take their number of partitions from the size of sales, so a task holds about as many series when the table grows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1116 -> 617 s, shuffle 2.13 -> 2.04 GB, spill 1.44 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 59 -> 14 s, peak JVM execution memory of a task 1040 -> 174 MB; at 6 GB of input CPU 7157 -> 2224 s, shuffle 18.95 -> 12.40 GB, spill 14.63 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 71 -> 12 s, peak JVM execution memory of a task 1409 -> 174 MB; with hot keys, at 1 GB of input CPU 1077 -> 650 s, shuffle 2.01 -> 1.86 GB, spill 1.10 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 885 -> 174 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import month_start
 from demandloom.functions.numeric import sample_std, total, without_returns
 from demandloom.operators.combining import stack
+from demandloom.operators.partitioning import gather, partitions_for
 from demandloom.operators.preparation import distinct_products
 from demandloom.session import run_concurrently
 from demandloom.workspace import materialize
@@ -88,7 +89,7 @@ class SalesRollups:
         Since sales are mostly dated on the first, this keeps every distinct date in about one row per series.
         """
         # Any file may touch nearly all series, so summing before the shuffle would hold them all in each task.
-        gathered = self.sales.repartition("market", "product_code")
+        gathered = gather(self.sales, ["market", "product_code"])
         dated = gathered.selectExpr("*", "day(date) AS day", "year(date) * 12 + month(date) AS month")
         return _roll_up(
             dated,
@@ -131,7 +132,8 @@ class SalesRollups:
         That way is for reports that use only the other columns, where Spark drops the counts.
         """
         if "skus" in self._needed_whole or "calendars" in self._shared:
-            return _skus_from(self.calendars)
+            # Each task sorts its products' calendars, so there must be more tasks as sales grow.
+            return _skus_from(self.calendars.repartition(partitions_for(self.sales), "product_code"))
         return _roll_up(
             self.sales,
             ["product_code"],
