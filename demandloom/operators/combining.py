intermittent_demand_forecast: hold fewer histories in each task

Symptom: Tasks hold the monthly histories of ever more series as sales grow, which leads to spill.
Evidence: Picking the irregular products sorted all 444,957 histories (53 MB in a task on 0.04 GB), and the histories were summed in a number of tasks that did not follow the table.
Fix: Histories are summed in partitions sized by the sales table, and then stream past a hash of the irregular product codes without a sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1770 -> 1157 s, shuffle 4.13 -> 4.04 GB, spill 1.44 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 1040 -> 174 MB; at 6 GB of input CPU 10300 -> 5628 s, shuffle 31.12 -> 24.55 GB, spill 14.63 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 72 -> 50 s, peak JVM execution memory of a task 1376 -> 174 MB; with hot keys, at 1 GB of input CPU 1468 -> 1148 s, shuffle 3.80 -> 3.65 GB, spill 1.10 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 885 -> 185 MB.

@@ -53,6 +53,16 @@ def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool
     return (size or 0) <= limit_bytes
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of the stored table `keys`. They stream past the keys, and are never sorted.
+
+    Keys within the session's broadcast limit go to every task. Of more, a task holds only its own share.
+    """
+    is_small = fits_broadcast(keys, keys.sparkSession._jconf.autoBroadcastJoinThreshold())
+    held = F.broadcast(keys) if is_small else keys.hint("shuffle_hash")
+    return rows.join(held, keys.columns, "left_semi").select(*rows.columns)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

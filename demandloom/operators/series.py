@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import months_from
 from demandloom.operators.combining import fits_broadcast, stack_labelled
 from demandloom.operators.ordering import with_rank
+from demandloom.operators.partitioning import gather
 from demandloom.operators.preparation import distinct_products
 from demandloom.settings import Calendar
 from demandloom.workspace import materialize
@@ -41,10 +42,13 @@ CATEGORY = Level("category", "category", ("cat_product_count", "cat_brand_divers
 LEVELS = (PRODUCT, CATEGORY)
 
 
-def demand_series(sales: DataFrame, calendar: Calendar = Calendar(), level: Level = PRODUCT) -> DataFrame:
+def demand_series(
+    sales: DataFrame, calendar: Calendar = Calendar(), level: Level = PRODUCT, by_size: bool = False
+) -> DataFrame:
     """The level's keys and `history` for every series that has a row, given rows with those keys.
 
     Returns and nulls count 0 row by row. Sales outside the calendar add a series but no quantity.
+    `by_size` is for sales read straight from files: the larger these are, the more tasks share the series.
     """
     rows = sales.select(
         *level.keys,
@@ -52,7 +56,7 @@ def demand_series(sales: DataFrame, calendar: Calendar = Calendar(), level: Leve
         F.greatest("quantity", F.lit(0.0)).alias("demand"),
     )
     # Any file may touch nearly all series, so summing before the shuffle would hold them all in each task.
-    gathered = rows.repartition(*level.keys)
+    gathered = gather(rows, level.keys) if by_size else rows.repartition(*level.keys)
     return gathered.groupBy(*level.keys).agg(sum_by_month("if(position = {}, demand, 0D)", calendar))
 
 

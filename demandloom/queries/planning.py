@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.operators import cold_start, scoring
+from demandloom.operators.combining import semi_join
 from demandloom.operators.intermittent import intermittent_forecasts
 from demandloom.operators.reconciliation import reconcile
 from demandloom.operators.series import demand_series
@@ -51,8 +52,8 @@ COLD_START_FORECAST_SQL = f"""
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the intermittent and sporadic products in every market by Croston's method and ADIDA."""
     irregular = sku_demand_classes(spark, data_dir).where(F.col("demand_class").isin("Intermittent", "Sporadic"))
-    series = demand_series(load(spark, data_dir, SALES))
-    return intermittent_forecasts(series.join(irregular, "product_code", "left_semi").select(*series.columns))
+    series = demand_series(load(spark, data_dir, SALES), by_size=True)
+    return intermittent_forecasts(semi_join(series, irregular.select("product_code")))
 
 
 def reconcile_forecast_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from demandloom.operators.cold_start import cold_start_forecast
+from demandloom.operators.combining import semi_join
 from demandloom.operators.intermittent import intermittent_forecasts
 from demandloom.operators.reconciliation import reconcile
 from demandloom.operators.scoring import value_added
@@ -106,6 +107,32 @@ def test_every_irregular_series_is_forecast_like_month_by_month(request, spark,
         assert row[3:] == pytest.approx((month_by_month(row.method, history), np.mean(misses)), abs=1e-9)
 
 
+def test_irregular_series_are_picked_without_sorting_their_histories(spread_spark, sample_dir, capsys):
+    intermittent_demand_forecast(spread_spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_picking_series_keeps_repeats_and_matches_no_null_key(request, session):
+    spark = request.getfixturevalue(session)
+    kept = [(None, "A"), ("M", ""), ("M", "A"), ("M", "A")]
+    rows = spark.createDataFrame([*kept, ("M", None), ("M", "B")], "market string, product_code string")
+    keys = spark.createDataFrame([("A",), ("A",), ("",), (None,), ("C",)], "product_code string")
+    assert sorted_rows(semi_join(rows, keys)) == kept
+    assert sorted_rows(semi_join(rows, keys.limit(0))) == sorted_rows(semi_join(rows.limit(0), keys)) == []
+
+
+def test_series_of_many_splits_are_shared_by_as_many_tasks(spark):
+    rows = [(market, code, day, 2.0) for market in ("M", None) for code in ("A", None) for day in (month(1), None)]
+    sales = spark.createDataFrame(rows * 2, SALES.schema).repartition(20)
+    series = demand_series(sales, CALENDAR, by_size=True)
+    assert series.rdd.getNumPartitions() >= 20
+    assert sorted_rows(series) == sorted_rows(demand_series(sales, CALENDAR))
+
+
 def test_parents_equal_their_children_both_ways(spark):
     master = [product("A", category="X"), product("B", category="X")]
     bases = {"A": [1.0, 0.0], "B": [3.0, 0.0], "UNLISTED": [5.0, 5.0]}
