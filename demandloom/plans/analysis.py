export_summaries: take the sums per market and product from the calendars

Symptom: The export spills to disk while it reads a large sales table.
Evidence: A scan of its own summed by market and product before the shuffle, so each task held every series in its files: 3,780,340 entries for 444,957 series, and 67 MB in a task, on 0.05 GB.
Fix: The export stores the calendars that the product rollup needs anyway, and sums them in partitions sized by the sales table. That scan and its shuffle are gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1493 -> 772 s, shuffle 3.43 -> 2.27 GB, spill 1.44 -> 0.00 GB, read 1.20 -> 0.74 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 1040 -> 242 MB; at 6 GB of input CPU 10020 -> 2742 s, shuffle 30.13 -> 14.05 GB, spill 21.44 -> 0.00 GB, read 7.27 -> 4.51 GB, longest task 62 -> 14 s, peak JVM execution memory of a task 885 -> 180 MB; with hot keys, at 1 GB of input CPU 1343 -> 754 s, shuffle 3.17 -> 2.08 GB, spill 1.10 -> 0.00 GB, read 1.16 -> 0.73 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 885 -> 242 MB.

@@ -134,7 +134,8 @@ def run_analysis(
 
 def export_summaries(spark: SparkSession, sales_path: str, products_path: str, output_dir: str) -> dict[str, DataFrame]:
     """Write the four `EXPORTS` as CSV, replacing earlier ones, and return them as they read back."""
-    data = _read(spark, sales_path, products_path).share(["market_products", "skus"])
+    # Sums per market and product follow from the calendars, so no task that reads sales has to hold them.
+    data = _read(spark, sales_path, products_path).share(["calendars", "skus"])
     return write_reports(data, EXPORTS, OutputFolder(output_dir).write_csv)
 
 

@@ -98,10 +98,15 @@ class SalesRollups:
             *_spread(),
         )
 
+    @property
+    def _calendars_by_product(self) -> DataFrame:
+        """Each task sorts or sums its products' calendars in memory, so there are more tasks as sales grow."""
+        return self.calendars.repartition(partitions_for(self.sales), "product_code")
+
     @property
     def markets(self) -> DataFrame:
         spread = F.stddev_samp("quantity").alias("std_qty")
-        if "market_products" not in self._shared:
+        if self._shared.isdisjoint({"market_products", "calendars"}):
             return _roll_up(self.sales, ["market"], spread, F.count_distinct("product_code").alias("skus"))
         variety = self.market_products.groupBy("market").agg(F.count("product_code")).toDF("member", "skus")
         same_market = F.col("market").eqNullSafe(F.col("member"))
@@ -118,7 +123,7 @@ class SalesRollups:
     @cached_property
     def market_products(self) -> DataFrame:
         keys = ["market", "product_code"]
-        return _merge(self.calendars, keys) if "calendars" in self._shared else _roll_up(self.sales, keys)
+        return _merge(self._calendars_by_product, keys) if "calendars" in self._shared else _roll_up(self.sales, keys)
 
     @cached_property
     def product_months(self) -> DataFrame:
@@ -132,8 +137,7 @@ class SalesRollups:
         That way is for reports that use only the other columns, where Spark drops the counts.
         """
         if "skus" in self._needed_whole or "calendars" in self._shared:
-            # Each task sorts its products' calendars, so there must be more tasks as sales grow.
-            return _skus_from(self.calendars.repartition(partitions_for(self.sales), "product_code"))
+            return _skus_from(self._calendars_by_product)
         return _roll_up(
             self.sales,
             ["product_code"],

@@ -9,7 +9,7 @@ from demandloom.operators.panels import feature_panel
 from demandloom.operators.scoring import value_added
 from demandloom.operators.series import PRODUCT, demand_series
 from demandloom.plans.analysis import SECTIONS
-from demandloom.queries import dimensions, lifecycle, planning, temporal
+from demandloom.queries import dimensions, lifecycle, overview, planning, temporal
 from demandloom.queries.common import rollups
 from demandloom.reports.rollups import SalesRollups
 from demandloom.session import run_concurrently
@@ -61,6 +61,19 @@ def test_a_task_that_reads_sales_holds_no_dates_or_markets_of_products(spark, sa
     assert plan.count("Exchange") == 2
 
 
+def test_a_task_that_reads_sales_for_the_exports_holds_no_products(spark, sample_dir, plan_of, stored_rollups):
+    overview.export_summaries(spark, sample_dir)
+    scans = [plan for plan in map(plan_of, stored_rollups) if "FileScan" in plan]
+    assert len(scans) == 1
+    assert "Aggregate" not in scans[0].split("Exchange")[-1]
+
+
+def test_markets_count_their_products_from_shared_calendars(spark, sample_dir, plan_of):
+    plan = plan_of(rollups(spark, sample_dir).share(["calendars"]).markets)
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert "product_code" not in scanned
+
+
 def test_product_totals_are_summed_before_the_shuffle_until_they_are_shared(spark, sample_dir, plan_of, stored_rollups):
     data = rollups(spark, sample_dir)
     _, before_shuffle = plan_of(data.skus.select("product_code", "total_qty")).split("Exchange")

@@ -135,6 +135,15 @@ def test_one_pass_over_sales_gives_the_rollups_of_products_and_the_sparsity(spar
     assert_same_rows(shared.markets, direct.markets.toArrow())
 
 
+def test_market_rollups_from_calendars_keep_nulls_repeats_and_empty_sales(rollups):
+    days = {month(0): -2, date(2022, 1, 31): 0, month(64): None, None: 5}
+    sales = [(market, code, *sale) for market in ("M", "", None) for code in ("A", "", None) for sale in days.items()]
+    for rows in (sales * 2, []):
+        shared, direct = rollups(rows).share(["calendars"]), rollups(rows)
+        assert_same_rows(shared.market_products, direct.market_products.toArrow())
+        assert_same_rows(shared.markets, direct.markets.toArrow())
+
+
 def test_sharing_products_alone_keeps_nulls_repeats_and_far_dates(rollups):
     days = [month(0), month(0), date(2022, 1, 31), month(64), date(1900, 1, 1), date(9999, 12, 31), None]
     series = [(market, code) for market in ("M", "", None) for code in ("A", "", None)]
